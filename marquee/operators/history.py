@@ -75,7 +75,7 @@ def price_changes(raw: DataFrame) -> DataFrame:
 
 def latest_by_key(df: DataFrame, key: str, order: Column, payload_cols) -> DataFrame:
     """Per key, the payload of the row with the greatest ``order`` (one partial aggregate)."""
-    payload = F.struct(*[F.col(f"`{c}`") for c in payload_cols])
+    payload = F.struct(*[F.col(f"`{c}`") for c in payload_cols if c != key])
     return df.groupBy(key).agg(F.max_by(payload, order).alias("__p"), F.max(order).alias("__order")) \
         .select(key, "__order", "__p.*")
 

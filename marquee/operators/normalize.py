@@ -102,10 +102,8 @@ def raw_events(records: DataFrame, extra=()) -> DataFrame:
 
     Columns of ``extra`` are carried through unchanged after the raw columns.
     """
-    carried = [F.col(c) for c in extra]
-    body = records.drop(*extra)
-    flat = lowercase_nested_keys(drop_unstable_columns(sanitize_column_names(flatten_structs(keep_fields(body)))))
-    flat = flat.select("*", *carried) if carried else flat
+    kept = keep_fields(records, list(RECORD_KEYS) + [c for c in extra if c not in RECORD_KEYS])
+    flat = lowercase_nested_keys(drop_unstable_columns(sanitize_column_names(flatten_structs(kept))))
     out = []
     present = set(flat.columns)
     for name in schemas.column_names(schemas.RAW_EVENT_COLUMNS):

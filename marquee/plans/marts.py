@@ -78,3 +78,65 @@ def build_marts(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
         ),
         "prod_event_attractions": prod_event_attractions(staging["stg_event_attractions"]),
     }
+
+
+def _staging_ctes() -> str:
+    from marquee.plans import staging as stg
+
+    return (f"WITH e AS ({stg.STG_EVENT_SQL}), p AS ({stg.STG_EVENT_PRICES_SQL}), "
+            f"c AS ({stg.STG_EVENT_CLASSIFICATIONS_SQL}), s AS ({stg.STG_EVENT_PRESALES_SQL}), "
+            f"v AS ({stg.STG_EVENT_VENUES_SQL}), a AS ({stg.STG_EVENT_ATTRACTIONS_SQL})")
+
+
+# Reference SQL (DuckDB) for the presale summary and both marts, built on the
+# staging statements; tests compare the builders above with them.
+PRESALE_SUMMARY_SQL = _staging_ctes() + """
+SELECT event_id, count(*) AS presales, min(event_presale_startdatetime) AS first_start,
+  max(event_presale_enddatetime) AS last_end,
+  date_diff('day', CAST(timezone('UTC', min(event_presale_startdatetime)) AS DATE),
+                   CAST(timezone('UTC', max(event_presale_enddatetime)) AS DATE)) AS window_days
+FROM s GROUP BY event_id
+"""
+
+PROD_EVENT_DETAILS_SQL = _staging_ctes() + """
+, ps AS (
+  SELECT event_id, count(*) AS n, min(event_presale_startdatetime) AS fs, max(event_presale_enddatetime) AS le
+  FROM s GROUP BY event_id
+), h AS (
+  SELECT *, hour(timezone('America/Chicago', event_start_datetime)) AS chicago_hour,
+    month(timezone('UTC', event_start_datetime)) AS m
+  FROM e
+)
+SELECT h.event_id, event_name, event_type, event_locale, event_ticketing_id, event_info, event_description,
+  event_start_datetime, event_end_local_date, event_end_datetime, event_timezone, event_status_code,
+  event_span_multiple_days, event_legal_age_enforced, event_safeTix_enabled, event_sales_start_datetime,
+  event_sales_end_datetime, event_start_local_date, event_promoter, event_place_city_name,
+  event_place_country_name, event_place_state_name, event_place_location_longitude,
+  event_place_location_latitude,
+  CAST(year(timezone('UTC', event_start_datetime)) AS BIGINT) AS event_year,
+  CASE WHEN m IN (12, 1, 2) THEN 'Winter' WHEN m IN (3, 4, 5) THEN 'Spring'
+       WHEN m IN (6, 7, 8) THEN 'Summer' WHEN m IN (9, 10, 11) THEN 'Fall' END AS event_season,
+  CASE WHEN chicago_hour BETWEEN 5 AND 11 THEN 'Morning' WHEN chicago_hour BETWEEN 12 AND 16 THEN 'Afternoon'
+       WHEN chicago_hour BETWEEN 17 AND 20 THEN 'Evening' ELSE 'Night' END AS event_part_of_day,
+  event_place_region AS event_place_country_region,
+  c.event_classification_family, c.event_classification_genre, c.event_classification_primary,
+  p.event_price_min, p.event_price_max, p.event_price_type,
+  (p.event_price_min + p.event_price_max) / 2 AS event_price_avg_midpoint_price,
+  ps.n AS presale_total_presales, ps.fs AS presale_first_presale_start, ps.le AS presale_last_presale_end,
+  date_diff('day', CAST(timezone('UTC', ps.fs) AS DATE), CAST(timezone('UTC', ps.le) AS DATE))
+    AS presale_total_presale_window_days,
+  v.venue_id, v.venue_name, v.venue_postal_code, v.venue_city, v.venue_state, v.venue_state_code,
+  v.venue_country, v.venue_country_code, v.venue_latitude, v.venue_longitude, v.venue_locale,
+  v.venue_timezone, v.venue_type
+FROM h LEFT JOIN p ON p.event_id = h.event_id LEFT JOIN c ON c.event_id = h.event_id
+  LEFT JOIN ps ON ps.event_id = h.event_id LEFT JOIN v ON v.event_id = h.event_id
+"""
+
+PROD_EVENT_ATTRACTIONS_SQL = _staging_ctes() + """
+SELECT event_id, attraction_id, max(attraction_test) AS attraction_artist,
+  string_agg(attraction_segment, ',' ORDER BY attraction_segment) AS attraction_segments,
+  max(attraction_sub_genre) AS attraction_sub_genre, max(attraction_genre) AS attraction_genre,
+  max(attraction_subtype) AS attraction_subtype, max(attraction_type) AS attraction_type,
+  max(attraction_type_name) AS attraction_type_name
+FROM a GROUP BY event_id, attraction_id
+"""

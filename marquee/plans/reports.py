@@ -359,3 +359,207 @@ def top_attractions_per_segment(catalog: DataFrame, attractions: DataFrame, k: i
     ranked = rel.top_k_per_group(scored, ["segment"], [F.col("events").desc(), F.col("attraction_id").asc()],
                                  k, salt_col="attraction_id")
     return ranked.select("segment", "attraction_id", "events", F.col("rank").cast("int"))
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+# Statements over the tables registered by name; ``e``, ``p``, ``c``, ``s``, ``v``
+# and ``a`` are the staging tables as common table expressions. Tests compare
+# the reports above with these.
+
+def _with_staging(body: str) -> str:
+    from marquee.plans.marts import _staging_ctes
+
+    return _staging_ctes() + ", " + body if body.lstrip().startswith("x AS") else _staging_ctes() + body
+
+
+_UTC_YEAR = "CAST(year(timezone('UTC', event_start_datetime)) AS BIGINT)"
+_SEASON = ("CASE WHEN month(timezone('UTC', event_start_datetime)) IN (12, 1, 2) THEN 'Winter' "
+           "WHEN month(timezone('UTC', event_start_datetime)) IN (3, 4, 5) THEN 'Spring' "
+           "WHEN month(timezone('UTC', event_start_datetime)) IN (6, 7, 8) THEN 'Summer' "
+           "WHEN month(timezone('UTC', event_start_datetime)) IN (9, 10, 11) THEN 'Fall' END")
+_PART = ("CASE WHEN hour(timezone('America/Chicago', event_start_datetime)) BETWEEN 5 AND 11 THEN 'Morning' "
+         "WHEN hour(timezone('America/Chicago', event_start_datetime)) BETWEEN 12 AND 16 THEN 'Afternoon' "
+         "WHEN hour(timezone('America/Chicago', event_start_datetime)) BETWEEN 17 AND 20 THEN 'Evening' "
+         "ELSE 'Night' END")
+_LANDING_HOUR = "make_timestamptz(year, month, day, hour, 0, 0, 'UTC')"
+
+EVENTS_BY_REGION_SQL = _with_staging(f"""
+SELECT event_place_region, {_UTC_YEAR} AS event_year, count(DISTINCT event_id) AS events
+FROM e GROUP BY ALL
+""")
+
+EVENTS_BY_SEASON_PART_OF_DAY_SQL = _with_staging(f"""
+SELECT {_SEASON} AS event_season, {_PART} AS event_part_of_day, count(DISTINCT event_id) AS events
+FROM e GROUP BY ALL
+""")
+
+EVENT_TIME_ATTRIBUTES_SQL = _with_staging(f"""
+SELECT event_id, event_start_datetime, {_UTC_YEAR} AS event_year, {_SEASON} AS event_season,
+  {_PART} AS event_part_of_day FROM e
+""")
+
+ONSALE_LEAD_TIME_SQL = _with_staging("""
+SELECT event_place_region, count(*) AS versions,
+  avg((epoch_us(event_start_datetime) - epoch_us(event_sales_start_datetime)) / 86400e6) AS avg_lead_days
+FROM e WHERE event_sales_start_datetime IS NOT NULL AND event_start_datetime IS NOT NULL
+GROUP BY event_place_region
+""")
+
+PROMOTER_EVENT_COUNTS_SQL = _with_staging("""
+SELECT promoter, events, CAST(row_number() OVER (ORDER BY events DESC, promoter) AS INTEGER) AS rank
+FROM (SELECT event_promoter AS promoter, count(DISTINCT event_id) AS events FROM e
+      WHERE event_promoter IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10
+""")
+
+START_TIME_QUALITY_SQL = _with_staging("""
+SELECT category, count(*) AS rows, count(DISTINCT id) AS events FROM (
+  SELECT id, CASE
+    WHEN regexp_full_match(dates_start_dateTime, '^\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?)?$')
+         AND try_cast(dates_start_dateTime AS TIMESTAMPTZ) IS NOT NULL THEN 'datetime'
+    WHEN regexp_full_match(dates_start_localDate, '^\\d{4}-\\d{2}-\\d{2}$')
+         AND try_cast(dates_start_localDate AS DATE) IS NOT NULL THEN 'date_only'
+    WHEN coalesce(dates_start_dateTime, '') = '' AND coalesce(dates_start_localDate, '') = '' THEN 'missing'
+    ELSE 'invalid' END AS category
+  FROM landed_events)
+GROUP BY category
+""")
+
+UNMAPPED_STATES_SQL = """
+SELECT n.state_name, n.rows, n.events, k.region AS suggested_region FROM (
+  SELECT place_state_name AS state_name, count(*) AS rows, count(DISTINCT id) AS events FROM landed_events
+  WHERE place_state_name IS NOT NULL AND place_state_name NOT IN (SELECT state_name FROM state_regions)
+  GROUP BY 1) n
+LEFT JOIN (SELECT lower(trim(state_name)) AS k, min(region) AS region FROM state_regions GROUP BY 1) k
+  ON k.k = lower(trim(n.state_name))
+"""
+
+LANDING_HOUR_COUNTS_SQL = f"""
+SELECT {_LANDING_HOUR} AS landing_hour, count(DISTINCT landed_file) AS files, count(*) AS rows,
+  count(DISTINCT id) AS events
+FROM landed_events GROUP BY ALL
+"""
+
+CURRENCY_MIX_SQL = """
+SELECT p.currency AS currency, count(*) AS items, count(DISTINCT id) AS events,
+  coalesce(p.currency = 'CAD', false) AS converted
+FROM (SELECT id, unnest(priceRanges) AS p FROM landed_events) GROUP BY p.currency
+"""
+
+PRICE_FILTER_AUDIT_SQL = """
+SELECT outcome, count(*) AS items, count(DISTINCT id) AS events FROM (
+  SELECT id, CASE WHEN p.min IS NULL OR p.max IS NULL THEN 'null_value'
+    WHEN isnan(p.min) OR isnan(p.max) THEN 'nan_value'
+    WHEN NOT (p.min + p.max > 0) OR isnan(p.min + p.max) THEN 'not_positive' ELSE 'kept' END AS outcome
+  FROM (SELECT id, unnest(priceRanges) AS p FROM landed_events))
+GROUP BY outcome
+"""
+
+PRICE_STATS_BY_REGION_SQL = _with_staging("""
+, r AS (SELECT DISTINCT event_id, event_place_region AS region FROM e WHERE event_place_region IS NOT NULL)
+SELECT r.region, p.event_price_type, count(DISTINCT p.event_id) AS events, count(*) AS price_rows,
+  min(event_price_min) AS min_price, max(event_price_max) AS max_price,
+  avg((event_price_min + event_price_max) / 2) AS avg_midpoint
+FROM p LEFT JOIN r ON r.event_id = p.event_id GROUP BY ALL
+""")
+
+PRICE_BY_GENRE_YEAR_SQL = _with_staging(f"""
+, g AS (SELECT DISTINCT event_id, event_classification_genre AS genre FROM c
+        WHERE event_classification_genre IS NOT NULL),
+  y AS (SELECT DISTINCT event_id, {_UTC_YEAR} AS event_year FROM e)
+SELECT genre, event_year, count(DISTINCT p.event_id) AS events,
+  avg((event_price_min + event_price_max) / 2) AS avg_midpoint
+FROM p JOIN g ON g.event_id = p.event_id JOIN y ON y.event_id = p.event_id
+WHERE event_price_min IS NOT NULL AND event_price_max IS NOT NULL
+GROUP BY ALL
+""")
+
+GENRE_MIX_BY_YEAR_SQL = _with_staging(f"""
+SELECT {_UTC_YEAR} AS event_year, c.event_classification_genre, count(DISTINCT e.event_id) AS events
+FROM e JOIN c ON c.event_id = e.event_id GROUP BY ALL
+""")
+
+PRESALES_OPEN_AT_SQL = _with_staging("""
+SELECT DISTINCT * FROM s
+WHERE event_presale_startdatetime <= TIMESTAMPTZ '2025-06-01 12:00:00+00'
+  AND event_presale_enddatetime > TIMESTAMPTZ '2025-06-01 12:00:00+00'
+""")
+
+PRESALE_WINDOW_DISTRIBUTION_SQL = _with_staging("""
+, w AS (SELECT event_id, date_diff('day', CAST(timezone('UTC', min(event_presale_startdatetime)) AS DATE),
+                 CAST(timezone('UTC', max(event_presale_enddatetime)) AS DATE)) AS window_days
+        FROM s GROUP BY event_id)
+SELECT window_days, count(*) AS events, count(*) / sum(count(*)) OVER () AS share FROM w GROUP BY window_days
+""")
+
+EVENT_FANOUT_AUDIT_SQL = _with_staging("""
+, ev AS (SELECT event_id, count(*) AS versions FROM e GROUP BY 1),
+  pc AS (SELECT event_id, count(*) AS n FROM p GROUP BY 1),
+  cc AS (SELECT event_id, count(*) AS n FROM c GROUP BY 1),
+  vc AS (SELECT event_id, count(*) AS n FROM v GROUP BY 1)
+SELECT ev.event_id, versions, coalesce(pc.n, 0) AS prices, coalesce(cc.n, 0) AS classifications,
+  coalesce(vc.n, 0) AS venues,
+  versions * greatest(1, coalesce(pc.n, 0)) * greatest(1, coalesce(cc.n, 0)) * greatest(1, coalesce(vc.n, 0))
+    AS detail_rows
+FROM ev LEFT JOIN pc USING (event_id) LEFT JOIN cc USING (event_id) LEFT JOIN vc USING (event_id)
+""")
+
+VENUE_EVENT_COUNTS_SQL = _with_staging("""
+, st AS (SELECT event_id, min(event_start_datetime) AS lo, max(event_start_datetime) AS hi FROM e GROUP BY 1)
+SELECT venue_id, count(DISTINCT v.event_id) AS events, count(DISTINCT venue_name) AS names,
+  min(lo) AS first_start, max(hi) AS last_start
+FROM v LEFT JOIN st ON st.event_id = v.event_id WHERE venue_id IS NOT NULL GROUP BY venue_id
+""")
+
+TOP_VENUES_SQL = _with_staging("""
+SELECT venue_id, venue_name, events, CAST(row_number() OVER (ORDER BY events DESC, venue_id) AS INTEGER) AS rank
+FROM (SELECT venue_id, max(venue_name) AS venue_name, count(DISTINCT event_id) AS events FROM v
+      WHERE venue_id IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10
+""")
+
+ATTRACTION_EVENT_COUNTS_SQL = _with_staging("""
+SELECT attraction_id, count(DISTINCT event_id) AS events, max(attraction_test) AS name,
+  coalesce(list_sort(list_distinct(list(attraction_segment) FILTER (WHERE attraction_segment IS NOT NULL))),
+           CAST([] AS VARCHAR[])) AS segments
+FROM a WHERE attraction_id IS NOT NULL GROUP BY 1
+""")
+
+ATTRACTION_CLASS_CATALOG_SQL = """
+SELECT DISTINCT i.a.id AS attraction_id, c.segment.name AS segment, c.genre.name AS genre,
+  c.subgenre.name AS subgenre, c.type.name AS type_name, c.subtype.name AS subtype
+FROM (SELECT a, unnest(a.classifications) AS c FROM (SELECT unnest(_embedded_attractions) AS a FROM landed_events)) i
+WHERE i.a.id IS NOT NULL AND c."primary"
+"""
+
+EVENT_VERSIONS_SQL = _with_staging(f"""
+, vs AS (SELECT event_id, count(*) AS n FROM e GROUP BY 1)
+SELECT id AS event_id, count(*) AS landed_rows, count(DISTINCT landed_file) AS files, coalesce(max(vs.n), 0) AS versions,
+  min({_LANDING_HOUR}) AS first_landed, max({_LANDING_HOUR}) AS last_landed,
+  coalesce(list_sort(list_distinct(list(dates_status_code) FILTER (WHERE dates_status_code IS NOT NULL))),
+           CAST([] AS VARCHAR[])) AS statuses
+FROM landed_events LEFT JOIN vs ON vs.event_id = id GROUP BY id
+""")
+
+STATUS_CHANGES_SQL = f"""
+WITH f AS (SELECT DISTINCT id, landed_file, year, month, day, hour, dates_status_code FROM landed_events),
+o AS (SELECT *, lag(dates_status_code) OVER w AS prev, row_number() OVER w AS n FROM f
+      WINDOW w AS (PARTITION BY id ORDER BY year, month, day, hour, landed_file))
+SELECT id AS event_id, landed_file, {_LANDING_HOUR} AS landed_hour, prev AS previous_status,
+  dates_status_code AS new_status
+FROM o WHERE n > 1 AND dates_status_code IS DISTINCT FROM prev
+"""
+
+RECORDS_SINCE_BOOKMARK_SQL = f"""
+WITH b AS (SELECT coalesce((SELECT cursor FROM feed_state WHERE feed = 'events'),
+                           TIMESTAMPTZ '2020-01-01 00:00:00+00') AS bookmark),
+r AS (SELECT id, landed_file,
+        coalesce(CASE WHEN regexp_full_match(dates_start_dateTime,
+                   '^\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?)?$')
+                   THEN try_cast(dates_start_dateTime AS TIMESTAMPTZ) END,
+                 CASE WHEN regexp_full_match(dates_start_localDate, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+                   THEN CAST(try_cast(dates_start_localDate AS DATE) AS TIMESTAMPTZ) END) AS start,
+        dates_start_dateTime
+      FROM landed_events)
+SELECT r.* FROM r, b WHERE r.start IS NULL OR r.start >= b.bookmark
+"""

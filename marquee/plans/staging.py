@@ -192,3 +192,94 @@ def build_staging(raw: DataFrame, regions: DataFrame | None = None) -> dict[str,
 def to_schema(df: DataFrame, ddl: str, keep=()) -> DataFrame:
     """Select a table's fixed columns in order and type, then ``keep`` columns."""
     return _to_schema(df, ddl, keep)
+
+
+# Reference SQL (DuckDB dialect) for the staging tables, over the raw table
+# registered as ``landed_events`` and the lookup as ``state_regions``. Tests
+# compare the builders above with these statements.
+TIMESTAMP_TEXT_SQL = r"'^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$'"
+NUMBER_TEXT_SQL = r"'^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'"
+
+
+def _ts_sql(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match({expr}, {TIMESTAMP_TEXT_SQL}) "
+            f"THEN try_cast({expr} AS TIMESTAMPTZ) END")
+
+
+def _date_sql(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_cast({expr} AS DATE) END"
+
+
+def _num_sql(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, {NUMBER_TEXT_SQL}) THEN try_cast({expr} AS DOUBLE) END"
+
+
+STG_EVENT_SQL = f"""
+SELECT DISTINCT id AS event_id, name AS event_name, type AS event_type, locale AS event_locale,
+  ticketing_id AS event_ticketing_id, info AS event_info, description AS event_description,
+  coalesce({_ts_sql('dates_start_dateTime')},
+           CAST({_date_sql('dates_start_localDate')} AS TIMESTAMPTZ)) AS event_start_datetime,
+  {_date_sql('dates_end_localDate')} AS event_end_local_date,
+  {_ts_sql('dates_end_dateTime')} AS event_end_datetime,
+  dates_timezone AS event_timezone, dates_status_code AS event_status_code,
+  dates_spanMultipleDays AS event_span_multiple_days,
+  ageRestrictions_legalAgeEnforced AS event_legal_age_enforced,
+  ticketing_safeTix_enabled AS event_safeTix_enabled,
+  {_ts_sql('sales_public_startDateTime')} AS event_sales_start_datetime,
+  {_ts_sql('sales_public_endDateTime')} AS event_sales_end_datetime,
+  {_date_sql('dates_start_localDate')} AS event_start_local_date,
+  promoter_name AS event_promoter, place_city_name AS event_place_city_name,
+  place_country_name AS event_place_country_name, place_state_name AS event_place_state_name,
+  place_location_longitude AS event_place_location_longitude,
+  place_location_latitude AS event_place_location_latitude,
+  r.region AS event_place_region
+FROM landed_events LEFT JOIN state_regions r ON r.state_name = place_state_name
+"""
+
+STG_EVENT_PRICES_SQL = """
+SELECT DISTINCT event_id,
+  CASE WHEN p.currency = 'CAD' THEN p.min * CAST(0.73 AS DOUBLE) ELSE p.min END AS event_price_min,
+  CASE WHEN p.currency = 'CAD' THEN p.max * CAST(0.73 AS DOUBLE) ELSE p.max END AS event_price_max,
+  p.type AS event_price_type
+FROM (SELECT id AS event_id, unnest(priceRanges) AS p FROM landed_events)
+WHERE p.min IS NOT NULL AND p.max IS NOT NULL AND NOT isnan(p.min) AND NOT isnan(p.max)
+  AND p.min + p.max > 0
+"""
+
+STG_EVENT_CLASSIFICATIONS_SQL = """
+SELECT DISTINCT event_id, c.family AS event_classification_family,
+  c.genre.name AS event_classification_genre, c."primary" AS event_classification_primary
+FROM (SELECT id AS event_id, unnest(classifications) AS c FROM landed_events)
+WHERE c."primary"
+"""
+
+STG_EVENT_PRESALES_SQL = f"""
+SELECT DISTINCT event_id, {_ts_sql('p.startdatetime')} AS event_presale_startdatetime,
+  {_ts_sql('p.enddatetime')} AS event_presale_enddatetime, p.name AS event_presale_name
+FROM (SELECT id AS event_id, unnest(sales_presales) AS p FROM landed_events)
+"""
+
+STG_EVENT_VENUES_SQL = f"""
+SELECT DISTINCT event_id, v.id AS venue_id, v.name AS venue_name, v.postalcode AS venue_postal_code,
+  v.city.name AS venue_city, v.state.name AS venue_state, v.state.statecode AS venue_state_code,
+  v.country.name AS venue_country, v.country.countrycode AS venue_country_code,
+  {_num_sql('v.location.latitude')} AS venue_latitude, {_num_sql('v.location.longitude')} AS venue_longitude,
+  v.locale AS venue_locale, v.timezone AS venue_timezone, v.type AS venue_type
+FROM (SELECT id AS event_id, unnest(_embedded_venues) AS v FROM landed_events)
+"""
+
+STG_EVENT_ATTRACTIONS_SQL = """
+WITH items AS (
+  SELECT id AS event_id, unnest(_embedded_attractions) AS a FROM landed_events
+), classes AS (
+  SELECT DISTINCT a.id AS attraction_id, c.segment.name AS attraction_segment, c.genre.name AS attraction_genre,
+    c.subgenre.name AS attraction_sub_genre, c.type.name AS attraction_type_name,
+    c.subtype.name AS attraction_subtype
+  FROM (SELECT a, unnest(a.classifications) AS c FROM items)
+  WHERE a.id IS NOT NULL AND c."primary"
+)
+SELECT DISTINCT i.event_id, i.a.id AS attraction_id, i.a.locale AS attraction_locale,
+  i.a.name AS attraction_test, i.a.type AS attraction_type, i.a.url AS attraction_url,
+  k.attraction_segment, k.attraction_genre, k.attraction_sub_genre, k.attraction_type_name, k.attraction_subtype
+FROM items i LEFT JOIN classes k ON k.attraction_id = i.a.id
+"""

@@ -39,9 +39,13 @@ PAGES_DDL = ("page_id bigint, crawl_id bigint, feed string, request_start string
              "fetched_at timestamp, http_status int, body string")
 
 
+NO_BODY = object()
+
+
 def page_row(page_id=1, crawl_id=10, body=None, start="2024-01-01T00:00:00Z", page=0, status=200,
              fetched=FETCHED, feed="events"):
-    text = json.dumps(SAMPLE_PAGE) if body is None else body
+    """A stored response; ``body=None`` means the sample page, ``NO_BODY`` a NULL body."""
+    text = json.dumps(SAMPLE_PAGE) if body is None else (None if body is NO_BODY else body)
     return (page_id, crawl_id, feed, start, page, fetched, status, text)
 
 

@@ -71,6 +71,11 @@ def new_marker() -> str:
     return "end-" + uuid.uuid4().hex
 
 
+def _first_char(text: Column) -> Column:
+    """The first character after JSON white space (space, tab, line feed, return)."""
+    return F.substring(F.ltrim(text, F.lit(" \t\n\r")), 1, 1)
+
+
 def _wrapped(text: Column, marker: str) -> Column:
     # try_parse_json tolerates trailing text after one complete value; wrapping the
     # text as the first item of a two-item array with a random end marker makes
@@ -97,7 +102,10 @@ def is_json_text(text, marker: str | None = None) -> Column:
     t = _col(text)
     marker = marker or new_marker()
     w = _wrapped(t, marker)
-    return F.when(t.isNotNull(), F.coalesce(_single_value(w, marker), F.lit(False)))
+    # A JSON text starts with one of these characters (after white space); the
+    # cheap check spares parsing ordinary prose.
+    may_be_json = _first_char(t).rlike(r'[\[{"\-0-9tfn]')
+    return F.when(t.isNotNull(), F.coalesce(may_be_json & _single_value(w, marker), F.lit(False)))
 
 
 def is_json_object_text(text, marker: str | None = None) -> Column:
@@ -106,5 +114,5 @@ def is_json_object_text(text, marker: str | None = None) -> Column:
     marker = marker or new_marker()
     w = _wrapped(t, marker)
     # One complete value that starts with '{' is an object.
-    starts_object = t.rlike(r"^[ \t\n\r]*\{")
+    starts_object = _first_char(t) == "{"
     return F.coalesce(starts_object & _single_value(w, marker), F.lit(False))

@@ -49,12 +49,38 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+class _NotExact(ValueError):
+    """A number that has no exact int or float twin; the page takes the slow path."""
+
+
+def _exact_number(text: str):
+    # One Python value per JSON number: integral values become ints, others the
+    # float whose shortest repr is that number; anything else is not exact.
+    d = Decimal(text)
+    if d == d.to_integral_value():
+        return int(d)
+    f = float(d)
+    if Decimal(repr(f)) != d:
+        raise _NotExact(text)
+    return f
+
+
 def canonical_items_digest(body: str | None, feed: str | None) -> str | None:
-    """SHA-256 of the canonical JSON of a page's record list, or None without records."""
+    """SHA-256 of the canonical JSON of a page's record list, or None without records.
+
+    The common path parses numbers straight to exact ints and floats and lets
+    the C encoder sort keys; a page with a number no float can hold exactly is
+    canonicalized by the exact (slower) path.
+    """
     if body is None or feed is None:
         return None
     try:
-        page = json.loads(body, parse_float=Decimal, parse_int=Decimal, parse_constant=_reject_constant)
+        try:
+            page = json.loads(body, parse_constant=_reject_constant, parse_float=_exact_number)
+            exact = None
+        except _NotExact:
+            page = json.loads(body, parse_constant=_reject_constant, parse_float=Decimal, parse_int=Decimal)
+            exact = True
     except ValueError:
         return None
     if not isinstance(page, dict):
@@ -63,7 +89,10 @@ def canonical_items_digest(body: str | None, feed: str | None) -> str | None:
     items = embedded.get(feed) if isinstance(embedded, dict) else None
     if not isinstance(items, list) or not items:
         return None
-    text = canonical_json([feed, items])
+    if exact:
+        text = canonical_json([feed, items])
+    else:
+        text = json.dumps([feed, items], sort_keys=True, ensure_ascii=False, separators=(",", ":"))
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 

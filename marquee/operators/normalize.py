@@ -127,26 +127,30 @@ def string_columns(df: DataFrame, exclude=()) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.typeName() == "string" and f.name not in exclude]
 
 
+def _long_text_values(df: DataFrame, columns) -> DataFrame:
+    """(column_name, v) rows: every text column of every row, NULLs included."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("v")) for c in columns
+    ])).alias("p")
+    return df.select(pairs).select("p.*")
+
+
 def json_column_profile(df: DataFrame, columns=None, exclude=("landed_file",)) -> DataFrame:
     """Per text column: non-NULL values, values that are one complete JSON text, and
-    whether the whole column may be decoded. One aggregate pass over all rows."""
+    whether the whole column may be decoded.
+
+    The columns are unpivoted into (column, value) rows and aggregated by
+    column with partial aggregation, one JSON check per value; the decision is
+    over all rows, never per file or page.
+    """
     columns = columns or string_columns(df, exclude)
     marker = parsing.new_marker()
-    aggs = []
-    for i, c in enumerate(columns):
-        ref = F.col(f"`{c}`")
-        aggs += [
-            F.count(ref).alias(f"n{i}"),
-            F.count(F.when(parsing.is_json_text(ref, marker), 1)).alias(f"j{i}"),
-        ]
-    counts = df.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("non_null"), F.col(f"j{i}").alias("json_values"))
-        for i, c in enumerate(columns)
-    ])).alias("p")
-    return counts.select(stacked).select("p.*").withColumn(
-        "decodable", F.col("json_values") == F.col("non_null")
+    long = _long_text_values(df, columns)
+    counts = long.groupBy("column_name").agg(
+        F.count("v").alias("non_null"),
+        F.count(F.when(parsing.is_json_text(F.col("v"), marker), 1)).alias("json_values"),
     )
+    return counts.withColumn("decodable", F.col("json_values") == F.col("non_null"))
 
 
 def _spark_type_of_variant_schema(text: str) -> str | None:
@@ -169,23 +173,27 @@ def decode_json_columns(df: DataFrame, columns=None, exclude=("landed_file",)) -
     """
     columns = columns or string_columns(df, exclude)
     marker = parsing.new_marker()
-    aggs = []
-    for i, c in enumerate(columns):
-        ref = F.col(f"`{c}`")
-        aggs += [
-            F.count(ref).alias(f"n{i}"),
-            F.count(F.when(parsing.is_json_text(ref, marker), 1)).alias(f"j{i}"),
-            F.schema_of_variant_agg(F.try_parse_json(ref)).alias(f"s{i}"),
-        ]
-    stats = df.agg(*aggs).first()
+    # The checks run in a projection ahead of the aggregate, so they stay in
+    # generated code; the schema aggregate only sees the parsed JSON values.
+    long = _long_text_values(df, columns).select(
+        "column_name", "v", parsing.is_json_text(F.col("v"), marker).alias("ok"))
+    checked = long.select("column_name", "v", "ok",
+                          F.when(F.col("ok"), F.try_parse_json(F.col("v"))).alias("pv"))
+    stats = {
+        r["column_name"]: r
+        for r in checked.groupBy("column_name").agg(
+            F.count("v").alias("n"), F.count_if("ok").alias("j"),
+            F.schema_of_variant_agg("pv").alias("s"),
+        ).collect()
+    }
     out = []
     for i, c in enumerate(df.columns):
         ref = F.col(f"`{c}`")
         if c not in columns:
             out.append(ref)
             continue
-        k = columns.index(c)
-        n, j, schema = stats[f"n{k}"], stats[f"j{k}"], stats[f"s{k}"]
+        row = stats.get(c)
+        n, j, schema = (row["n"], row["j"], row["s"]) if row is not None else (0, 0, None)
         target = _spark_type_of_variant_schema(schema) if (n and n == j and schema) else None
         if target is None:
             out.append(ref)

@@ -46,7 +46,7 @@ def classify_responses(pages: DataFrame, marker: str | None = None) -> DataFrame
     is_object = parsing.is_json_object_text(body, marker)
     reason = (
         F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("http_error"))
-        .when(body.isNull() | (F.regexp_replace(body, r"[\s\p{Z}]+", "") == ""), F.lit("no_body"))
+        .when(body.isNull() | ~body.rlike(r"[^\s\p{Z}]"), F.lit("no_body"))
         .when(~is_object, F.lit("unparsable"))
     )
     return pages.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull())

@@ -79,7 +79,14 @@ def refresh_one(spark: SparkSession, name: str, raw: DataFrame, regions: DataFra
         table = marts.prod_event_attractions(spark.read.schema(schemas.STG_EVENT_ATTRACTIONS).parquet(stg))
         return publish.publish_table(table, f"{root}/{name}", ddl=schemas.PROD_EVENT_ATTRACTIONS)
     if name == "prod_event_details":
-        return refresh_all_tables(spark, raw, regions, root)[name]
+        children = [n for n in STAGING_TABLES if n != "stg_event_attractions"]
+        built = staging.build_staging(raw, regions)
+        version = publish.new_version_name()
+        written = publish.publish_tables(spark, root, {n: built[n] for n in children},
+                                         {n: schemas.TABLE_SCHEMAS[n] for n in children}, version=version)
+        staged = {n: spark.read.schema(schemas.TABLE_SCHEMAS[n]).parquet(p) for n, p in written.items()}
+        table = marts.prod_event_details(*[staged[n] for n in children])
+        return publish.publish_table(table, f"{root}/{name}", version, ddl=schemas.PROD_EVENT_DETAILS)
     raise ValueError(f"unknown table {name!r}")
 
 

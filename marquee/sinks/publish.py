@@ -93,19 +93,27 @@ def read_current(spark: SparkSession, table_path: str, ddl: str | None = None) -
 
 def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                    ddls: dict[str, str] | None = None, order: dict[str, list[str]] | None = None,
-                   version: str | None = None) -> dict[str, str]:
+                   version: str | None = None, parallel: bool = True) -> dict[str, str]:
     """Publish several tables under one version name; returns table -> version path.
 
-    Tables are written one after another; each becomes current only once its
-    own write has committed.
+    The writes are independent Spark jobs; with ``parallel`` they are submitted
+    from separate threads so the scheduler can run them side by side. Each
+    table becomes current only once its own write has committed.
     """
     version = version or new_version_name()
     ddls = ddls or {}
-    written = {}
-    for name, df in tables.items():
-        written[name] = publish_table(df, f"{root.rstrip('/')}/{name}", version, ddls.get(name),
-                                      (order or {}).get(name))
-    return written
+
+    def write(name: str) -> str:
+        return publish_table(tables[name], f"{root.rstrip('/')}/{name}", version, ddls.get(name),
+                             (order or {}).get(name))
+
+    if not parallel or len(tables) < 2:
+        return {name: write(name) for name in tables}
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(write, name) for name in tables}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def register_current_views(spark: SparkSession, root: str, names) -> None:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions import derive
+from marquee.operators.relational import broadcast_if_small
 from marquee.plans import marts, refresh, staging
 from marquee.sinks import publish
 
@@ -35,12 +36,25 @@ SIMPLE_STAGING = ["stg_event", "stg_event_prices", "stg_event_classifications",
                   "stg_event_venues"]
 
 
-def _null_safe_anti(new: DataFrame, existing: DataFrame) -> DataFrame:
-    """Rows of ``new`` (distinct) that are not in ``existing``, comparing all columns NULL-safely."""
+# Largest key set that is broadcast to narrow the existing rows before a comparison.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def _null_safe_anti(new: DataFrame, existing: DataFrame, key: str | None = None) -> DataFrame:
+    """Rows of ``new`` (distinct) that are not in ``existing``, comparing all columns NULL-safely.
+
+    With ``key``, the existing rows are first narrowed to the keys present in
+    ``new`` (a semi-join, broadcast when the key set is proven small), so only
+    those rows take part in the all-column comparison.
+    """
     cols = new.columns
+    new = new.distinct()
+    if key is not None:
+        keys = new.select(key).where(F.col(key).isNotNull()).distinct()
+        existing = existing.join(broadcast_if_small(keys, MAX_BROADCAST_KEYS), key, "left_semi")
     other = existing.select(*[F.col(c).alias(f"__o_{c}") for c in cols])
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in cols])
-    return new.distinct().join(other, cond, "left_anti")
+    return new.join(other, cond, "left_anti")
 
 
 def full_state(spark: SparkSession, raw: DataFrame, regions: DataFrame | None, root: str) -> dict[str, str]:
@@ -68,7 +82,7 @@ def incremental_refresh(spark: SparkSession, current: dict[str, str], new_raw: D
     built = staging.build_staging(new_raw, regions)
 
     added = {name: _null_safe_anti(built[name] if name != "stg_event_venues"
-                                   else staging.stg_event_venues(new_raw, sort=False), cur[name])
+                                   else staging.stg_event_venues(new_raw, sort=False), cur[name], "event_id")
              for name in SIMPLE_STAGING}
     merged = {name: cur[name].unionByName(added[name]) for name in SIMPLE_STAGING}
     merged["stg_event_venues"] = merged["stg_event_venues"].orderBy(
@@ -77,8 +91,8 @@ def incremental_refresh(spark: SparkSession, current: dict[str, str], new_raw: D
     # Performers: new items and classes. New items join all classes; old items
     # of performers that gained classes join the new classes; a performer's
     # first class replaces its class-less rows.
-    new_items = _null_safe_anti(staging.attraction_items(new_raw), cur["attraction_items"])
-    new_classes = _null_safe_anti(staging.attraction_classes(new_raw), cur["attraction_classes"])
+    new_items = _null_safe_anti(staging.attraction_items(new_raw), cur["attraction_items"], "event_id")
+    new_classes = _null_safe_anti(staging.attraction_classes(new_raw), cur["attraction_classes"], "attraction_id")
     all_classes = cur["attraction_classes"].unionByName(new_classes)
     gained = new_classes.select("attraction_id").distinct()
     first_time = gained.join(cur["attraction_classes"].select("attraction_id").distinct(), "attraction_id",
@@ -89,7 +103,7 @@ def incremental_refresh(spark: SparkSession, current: dict[str, str], new_raw: D
     attr_rows = staging.to_schema(rows_new_items.unionByName(rows_old_items), schemas.STG_EVENT_ATTRACTIONS)
     replaced = cur["stg_event_attractions"].join(first_time, "attraction_id", "left_semi")
     kept_attr = cur["stg_event_attractions"].join(first_time, "attraction_id", "left_anti")
-    merged["stg_event_attractions"] = kept_attr.unionByName(_null_safe_anti(attr_rows, kept_attr))
+    merged["stg_event_attractions"] = kept_attr.unionByName(_null_safe_anti(attr_rows, kept_attr, "event_id"))
 
     written = publish.publish_tables(spark, root, merged,
                                      {n: schemas.TABLE_SCHEMAS[n] for n in merged}, version=version)

@@ -20,6 +20,9 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Whole page bodies cross to Python in the content-digest helper; a small
+    # record count per Arrow batch (with the byte cap) keeps batches bounded.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 

@@ -151,3 +151,15 @@ def landing_order(year="year", month="month", day="day", hour="hour", file="land
     """Sort key of landed files: landing hour, then file path."""
     return F.struct(_col(year).alias("y"), _col(month).alias("mo"), _col(day).alias("d"),
                     _col(hour).alias("h"), _col(file).alias("f"))
+
+
+def start_time_fallback(ts_text, date_text) -> Column:
+    """The parsed start time; else the local date at 00:00:00 UTC; else NULL."""
+    from marquee.functions import parsing
+
+    return F.coalesce(parsing.parse_timestamp(ts_text), parsing.date_start_utc(date_text))
+
+
+def presale_window_days(start_ts, end_ts) -> Column:
+    """Calendar days (UTC) from the earliest presale start to the latest end."""
+    return window_days(start_ts, end_ts)

@@ -116,3 +116,14 @@ def is_json_object_text(text, marker: str | None = None) -> Column:
     # One complete value that starts with '{' is an object.
     starts_object = _first_char(t) == "{"
     return F.coalesce(starts_object & _single_value(w, marker), F.lit(False))
+
+
+_PARSERS = {"timestamp": parse_timestamp, "date": parse_date, "double": parse_double, "boolean": parse_boolean}
+
+
+def safe_cast_columns(df, types: dict[str, str]):
+    """Cast text columns to timestamp, date, double or boolean by the strict rules;
+    bad input becomes NULL."""
+    return df.select(*[
+        _PARSERS[types[c]](F.col(f"`{c}`")).alias(c) if c in types else F.col(f"`{c}`") for c in df.columns
+    ])

@@ -158,3 +158,19 @@ def top_k(df: DataFrame, order_cols, k: int, rank_col: str = "rank") -> DataFram
     """Global top ``k`` with ranks 1..k (per-partition top-k, then a merge of k rows each)."""
     best = df.orderBy(*order_cols).limit(k)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_cols)))
+
+
+def join_presale_summary(events: DataFrame, presales: DataFrame) -> DataFrame:
+    """Left join of the one-row-per-event presale summary; presales add no rows and an
+    event without presales gets NULL summary columns (the count too)."""
+    return events.join(presale_summary(presales), "event_id", "left")
+
+
+def concat_segments(df: DataFrame, keys, column: str, sep: str = ",", alias: str | None = None) -> DataFrame:
+    """Per group, the non-NULL values of ``column`` sorted and joined by ``sep``."""
+    return df.groupBy(*keys).agg(concat_sorted(column, sep).alias(alias or column))
+
+
+def sort_venues(df: DataFrame) -> DataFrame:
+    """Venue rows in ascending venue id order (event id breaks ties and splits hot venues)."""
+    return sort_by_key(df, "venue_id", tiebreak=["event_id"])

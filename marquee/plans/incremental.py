@@ -60,12 +60,12 @@ def _null_safe_anti(new: DataFrame, existing: DataFrame, key: str | None = None)
 def full_state(spark: SparkSession, raw: DataFrame, regions: DataFrame | None, root: str) -> dict[str, str]:
     """Build every table and the performer side tables over ``raw``; table -> version path."""
     version = publish.new_version_name()
-    written = refresh.publish_staging(spark, raw, regions, root, version)
-    written.update(refresh.publish_marts(spark, written, root, version))
-    written.update(publish.publish_tables(spark, root, {
-        "attraction_items": staging.attraction_items(raw).distinct(),
-        "attraction_classes": staging.attraction_classes(raw),
-    }, SIDE_TABLES, version=version))
+    tables = staging.build_staging(raw, regions)
+    tables["attraction_items"] = staging.attraction_items(raw).distinct()
+    tables["attraction_classes"] = staging.attraction_classes(raw)
+    ddls = {**{n: schemas.TABLE_SCHEMAS[n] for n in refresh.STAGING_TABLES}, **SIDE_TABLES}
+    written = publish.publish_tables(spark, root, tables, ddls, version=version)
+    written.update(refresh.publish_marts(spark, {n: written[n] for n in refresh.STAGING_TABLES}, root, version))
     return written
 
 
@@ -105,15 +105,13 @@ def incremental_refresh(spark: SparkSession, current: dict[str, str], new_raw: D
     kept_attr = cur["stg_event_attractions"].join(first_time, "attraction_id", "left_anti")
     merged["stg_event_attractions"] = kept_attr.unionByName(_null_safe_anti(attr_rows, kept_attr, "event_id"))
 
-    written = publish.publish_tables(spark, root, merged,
-                                     {n: schemas.TABLE_SCHEMAS[n] for n in merged}, version=version)
-    written.update(publish.publish_tables(spark, root, {
-        "attraction_items": cur["attraction_items"].unionByName(new_items),
-        "attraction_classes": all_classes,
-    }, SIDE_TABLES, version=version))
+    merged["attraction_items"] = cur["attraction_items"].unionByName(new_items)
+    merged["attraction_classes"] = all_classes
+    ddls = {**{n: schemas.TABLE_SCHEMAS[n] for n in refresh.STAGING_TABLES}, **SIDE_TABLES}
+    written = publish.publish_tables(spark, root, merged, ddls, version=version)
 
     # Marts: rebuild rows only for events that gained staging rows.
-    staged = {n: _read(spark, written, n) for n in merged}
+    staged = {n: _read(spark, written, n) for n in refresh.STAGING_TABLES}
     touched_events = reduce(DataFrame.unionByName, [added[n].select("event_id") for n in SIMPLE_STAGING]).distinct()
     details_new = marts.prod_event_details(*[
         staged[n].join(touched_events, "event_id", "left_semi") for n in SIMPLE_STAGING

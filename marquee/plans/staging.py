@@ -27,7 +27,7 @@ def _to_schema(df: DataFrame, ddl: str, keep=()) -> DataFrame:
 
 def event_start(raw_ts: str = "dates_start_dateTime", raw_date: str = "dates_start_localDate"):
     """The event start: the parsed date-time, else the local date at 00:00 UTC, else NULL."""
-    return F.coalesce(parsing.parse_timestamp(raw_ts), parsing.date_start_utc(raw_date))
+    return derive.start_time_fallback(raw_ts, raw_date)
 
 
 def stg_event_rows(raw: DataFrame, regions: DataFrame | None = None, keep=()) -> DataFrame:
@@ -130,7 +130,7 @@ def stg_event_venues(raw: DataFrame, sort: bool = True) -> DataFrame:
         .withColumn("venue_longitude", parsing.parse_double("lon_text"))
     table = rel.distinct_rows(_to_schema(items, schemas.STG_EVENT_VENUES))
     if sort:
-        table = rel.sort_by_key(table, "venue_id", tiebreak=["event_id"])
+        table = rel.sort_venues(table)
     return table
 
 

@@ -71,3 +71,12 @@ def skip_landed_content(pages: DataFrame, ledger: DataFrame | None, digest_col:
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
     """Rows landed under ``landing_path`` in the raw layout (partitions as integers)."""
     return spark.read.schema(schemas.RAW_EVENTS).parquet(landing_path)
+
+
+def sink_skip_duplicate_batches(df: DataFrame, ledger: DataFrame | None, batch_col: str = "content_digest",
+                                id_col: str = "page_id", order_cols=("fetched_at", "page_id")) -> DataFrame:
+    """Rows of the batches (pages) whose content is new: the first batch of each
+    content in ``df``, minus contents already in ``ledger``."""
+    winners = skip_landed_content(df.select(id_col, batch_col, *[c for c in order_cols if c != id_col]).distinct(),
+                                  ledger, batch_col, order_cols)
+    return df.join(winners.select(id_col), id_col, "left_semi")

@@ -120,3 +120,9 @@ def register_current_views(spark: SparkSession, root: str, names) -> None:
     """Point a temporary view of each name at the table's newest complete version."""
     for name in names:
         read_current(spark, f"{root.rstrip('/')}/{name}").createOrReplaceTempView(name)
+
+
+def sink_full_refresh(df: DataFrame, table_path: str, ddl: str) -> str:
+    """Replace a table: write a complete new version with the fixed schema; the
+    previous version stays readable until this one has committed."""
+    return publish_table(df, table_path, ddl=ddl)

@@ -94,3 +94,39 @@ def test_pages_to_marts_rerun_lands_nothing(spark, data_dir, scratch):
     assert landed.select("year", "month", "day", "hour").distinct().collect()[0] == (2026, 9, 1, 10)
     saved = publish.read_current(spark, f"{scratch}/state").where("feed = 'events'").first()
     assert saved["cursor"] is not None
+
+
+def test_skip_duplicate_batches(spark):
+    import json as _json
+
+    from marquee.operators import digests
+    from marquee.sinks import landing
+
+    from sample_feed import PAGES_DDL, SAMPLE_PAGE, page_row
+
+    base = _json.dumps(SAMPLE_PAGE)
+    changed = _json.loads(base)
+    changed["_embedded"]["events"][0]["name"] = "Harbour Lights II"
+    reordered = _json.loads(base)
+    reordered["_embedded"]["events"].reverse()
+    t0 = dt.datetime(2024, 6, 1, 12, tzinfo=UTC)
+    first = spark.createDataFrame([page_row(1, body=base, fetched=t0)], PAGES_DDL) \
+        .withColumn("content_digest", digests.page_content_digest())
+    ledger = first.select("content_digest")
+    later = spark.createDataFrame([
+        page_row(2, body=base, fetched=t0 + dt.timedelta(hours=1)),
+        page_row(3, body=_json.dumps(changed), fetched=t0 + dt.timedelta(hours=1)),
+        page_row(4, body=_json.dumps(reordered), fetched=t0 + dt.timedelta(hours=1)),
+    ], PAGES_DDL).withColumn("content_digest", digests.page_content_digest())
+    kept = sorted(r.page_id for r in landing.sink_skip_duplicate_batches(later, ledger).collect())
+    assert kept == [3, 4]
+
+
+def test_safe_cast_columns(spark):
+    from marquee.functions import parsing
+
+    df = spark.createDataFrame([("2024-01-01T00:00:00Z", "TBA", "n/a", "yes")],
+                               "a string, b string, c string, d string")
+    out = parsing.safe_cast_columns(df, {"a": "timestamp", "b": "timestamp", "c": "double", "d": "boolean"})
+    row = out.first()
+    assert row.a == dt.datetime(2024, 1, 1) and row.b is None and row.c is None and row.d is None

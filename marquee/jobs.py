@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.operators import digests, history, normalize, sketches
 from marquee.plans import incremental, marts, refresh, reports, staging
-from marquee.session import prepare, work_dir
+from marquee.session import prepare, size_shuffles, work_dir
 from marquee.sinks import publish
 from marquee.sources import bookmarks, pages, tables
 from marquee.streaming import feeds
@@ -28,6 +28,7 @@ INCREMENTAL_SPLIT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
+    size_shuffles(spark, tables.table_path(root, "landed_events"))
     return tables.read_landed_events(spark, root)
 
 
@@ -37,6 +38,7 @@ def _regions(spark: SparkSession, root: str) -> DataFrame:
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
+    size_shuffles(spark, tables.table_path(root, "feed_pages"))
     return tables.read_feed_pages(spark, root)
 
 

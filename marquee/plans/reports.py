@@ -178,7 +178,7 @@ def price_stats_by_region(stg_event: DataFrame, prices: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("price_rows"),
         F.min("lo").alias("min_price"),
         F.max("hi").alias("max_price"),
-        (F.sum("mid_sum") / F.sum("mid_n")).alias("avg_midpoint"),
+        F.try_divide(F.sum("mid_sum"), F.sum("mid_n")).alias("avg_midpoint"),
     )
 
 
@@ -204,7 +204,7 @@ def price_by_genre_year(stg_event: DataFrame, classes: DataFrame, prices: DataFr
         )
     joined = per_event.join(genres, "event_id").join(years, "event_id")
     return joined.groupBy("genre", "event_year").agg(
-        F.count(F.lit(1)).alias("events"), (F.sum("mid_sum") / F.sum("mid_n")).alias("avg_midpoint")
+        F.count(F.lit(1)).alias("events"), F.try_divide(F.sum("mid_sum"), F.sum("mid_n")).alias("avg_midpoint")
     )
 
 

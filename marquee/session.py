@@ -87,3 +87,32 @@ def materialize(spark: SparkSession, df):
     """
     checkpoint_dir(spark)
     return df.checkpoint(eager=True)
+
+
+# Target bytes of input per shuffle partition when sizing a job from its input.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total stored bytes under the given paths (through the Hadoop FileSystem API)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in ([paths] if isinstance(paths, str) else paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            total += fs.getContentSummary(hpath).getLength()
+    return total
+
+
+def size_shuffles(spark: SparkSession, paths, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Raise ``spark.sql.shuffle.partitions`` so a job over ``paths`` starts with
+    about ``target_bytes`` of input per shuffle partition; adaptive execution
+    then coalesces small ones. Never lowers a configured value."""
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = -(-input_bytes(spark, paths) // target_bytes)
+    if wanted > current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+        return wanted
+    return current

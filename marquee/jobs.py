@@ -396,3 +396,11 @@ def fetch_paged_feed(spark: SparkSession, root: str) -> DataFrame:
         F.col("record.id").alias("event_id"),
         F.col("record.dates.start.dateTime").alias("start_datetime_text"), "fetched_at",
     )
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the stored events responses through the resumable stream; the landed raw rows."""
+    prepare(spark)
+    work = work_dir(spark, "stream_ingest")
+    return feeds.stream_ingest(spark, _pages_glob(root), f"{work}/checkpoint", work,
+                               tables.read_feed_state(spark, root))

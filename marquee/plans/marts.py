@@ -80,7 +80,8 @@ def build_marts(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _staging_ctes() -> str:
+def staging_ctes_sql() -> str:
+    """The six staging statements as common table expressions e, p, c, s, v and a."""
     from marquee.plans import staging as stg
 
     return (f"WITH e AS ({stg.STG_EVENT_SQL}), p AS ({stg.STG_EVENT_PRICES_SQL}), "
@@ -90,7 +91,7 @@ def _staging_ctes() -> str:
 
 # Reference SQL (DuckDB) for the presale summary and both marts, built on the
 # staging statements; tests compare the builders above with them.
-PRESALE_SUMMARY_SQL = _staging_ctes() + """
+PRESALE_SUMMARY_SQL = staging_ctes_sql() + """
 SELECT event_id, count(*) AS presales, min(event_presale_startdatetime) AS first_start,
   max(event_presale_enddatetime) AS last_end,
   date_diff('day', CAST(timezone('UTC', min(event_presale_startdatetime)) AS DATE),
@@ -98,7 +99,7 @@ SELECT event_id, count(*) AS presales, min(event_presale_startdatetime) AS first
 FROM s GROUP BY event_id
 """
 
-PROD_EVENT_DETAILS_SQL = _staging_ctes() + """
+PROD_EVENT_DETAILS_SQL = staging_ctes_sql() + """
 , ps AS (
   SELECT event_id, count(*) AS n, min(event_presale_startdatetime) AS fs, max(event_presale_enddatetime) AS le
   FROM s GROUP BY event_id
@@ -132,7 +133,7 @@ FROM h LEFT JOIN p ON p.event_id = h.event_id LEFT JOIN c ON c.event_id = h.even
   LEFT JOIN ps ON ps.event_id = h.event_id LEFT JOIN v ON v.event_id = h.event_id
 """
 
-PROD_EVENT_ATTRACTIONS_SQL = _staging_ctes() + """
+PROD_EVENT_ATTRACTIONS_SQL = staging_ctes_sql() + """
 SELECT event_id, attraction_id, max(attraction_test) AS attraction_artist,
   string_agg(attraction_segment, ',' ORDER BY attraction_segment) AS attraction_segments,
   max(attraction_sub_genre) AS attraction_sub_genre, max(attraction_genre) AS attraction_genre,

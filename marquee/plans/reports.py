@@ -367,9 +367,9 @@ def top_attractions_per_segment(catalog: DataFrame, attractions: DataFrame, k: i
 # the reports above with these.
 
 def _with_staging(body: str) -> str:
-    from marquee.plans.marts import _staging_ctes
+    from marquee.plans.marts import staging_ctes_sql
 
-    return _staging_ctes() + ", " + body if body.lstrip().startswith("x AS") else _staging_ctes() + body
+    return staging_ctes_sql() + body
 
 
 _UTC_YEAR = "CAST(year(timezone('UTC', event_start_datetime)) AS BIGINT)"

@@ -64,8 +64,10 @@ def full_state(spark: SparkSession, raw: DataFrame, regions: DataFrame | None, r
     tables["attraction_items"] = staging.attraction_items(raw).distinct()
     tables["attraction_classes"] = staging.attraction_classes(raw)
     ddls = {**{n: schemas.TABLE_SCHEMAS[n] for n in refresh.STAGING_TABLES}, **SIDE_TABLES}
-    written = publish.publish_tables(spark, root, tables, ddls, version=version)
-    written.update(refresh.publish_marts(spark, {n: written[n] for n in refresh.STAGING_TABLES}, root, version))
+    written = publish.publish_tables(spark, root, tables, ddls, version=version, commit=False)
+    written.update(refresh.publish_marts(spark, {n: written[n] for n in refresh.STAGING_TABLES}, root, version,
+                                         commit=False))
+    publish.commit_version(spark, root, version)
     return written
 
 
@@ -108,7 +110,7 @@ def incremental_refresh(spark: SparkSession, current: dict[str, str], new_raw: D
     merged["attraction_items"] = cur["attraction_items"].unionByName(new_items)
     merged["attraction_classes"] = all_classes
     ddls = {**{n: schemas.TABLE_SCHEMAS[n] for n in refresh.STAGING_TABLES}, **SIDE_TABLES}
-    written = publish.publish_tables(spark, root, merged, ddls, version=version)
+    written = publish.publish_tables(spark, root, merged, ddls, version=version, commit=False)
 
     # Marts: rebuild rows only for events that gained staging rows.
     staged = {n: _read(spark, written, n) for n in refresh.STAGING_TABLES}
@@ -125,7 +127,8 @@ def incremental_refresh(spark: SparkSession, current: dict[str, str], new_raw: D
         .unionByName(attractions_new)
     written.update(publish.publish_tables(spark, root, {
         "prod_event_details": details, "prod_event_attractions": attractions,
-    }, {n: schemas.TABLE_SCHEMAS[n] for n in refresh.MART_TABLES}, version=version))
+    }, {n: schemas.TABLE_SCHEMAS[n] for n in refresh.MART_TABLES}, version=version, commit=False))
+    publish.commit_version(spark, root, version)
     return written
 
 

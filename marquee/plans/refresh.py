@@ -39,21 +39,21 @@ def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def publish_staging(spark: SparkSession, raw: DataFrame, regions: DataFrame | None, root: str,
-                    version: str | None = None) -> dict[str, str]:
+                    version: str | None = None, commit: bool = True) -> dict[str, str]:
     """Write the six staging tables with their fixed schemas; returns table -> version path."""
     tables = staging.build_staging(raw, regions)
     return publish.publish_tables(
-        spark, root, tables, {n: schemas.TABLE_SCHEMAS[n] for n in tables}, version=version
+        spark, root, tables, {n: schemas.TABLE_SCHEMAS[n] for n in tables}, version=version, commit=commit
     )
 
 
 def publish_marts(spark: SparkSession, staging_paths: dict[str, str], root: str,
-                  version: str | None = None) -> dict[str, str]:
+                  version: str | None = None, commit: bool = True) -> dict[str, str]:
     """Build both marts from the given staging versions and publish them."""
     staged = {n: spark.read.schema(schemas.TABLE_SCHEMAS[n]).parquet(p) for n, p in staging_paths.items()}
     tables = marts.build_marts(staged)
     return publish.publish_tables(
-        spark, root, tables, {n: schemas.TABLE_SCHEMAS[n] for n in tables}, version=version
+        spark, root, tables, {n: schemas.TABLE_SCHEMAS[n] for n in tables}, version=version, commit=commit
     )
 
 
@@ -63,30 +63,38 @@ def refresh_all_tables(spark: SparkSession, raw: DataFrame, regions: DataFrame |
     One version name is shared by the eight tables of the run.
     """
     version = publish.new_version_name()
-    written = publish_staging(spark, raw, regions, root, version)
-    written.update(publish_marts(spark, written, root, version))
+    written = publish_staging(spark, raw, regions, root, version, commit=False)
+    written.update(publish_marts(spark, written, root, version, commit=False))
+    publish.commit_version(spark, root, version)
     return written
 
 
 def refresh_one(spark: SparkSession, name: str, raw: DataFrame, regions: DataFrame | None, root: str) -> str:
     """Rebuild one staging table or mart; a mart rebuilds the staging tables it reads."""
+    version = publish.new_version_name()
     if name in STAGING_TABLES:
         table = staging.build_staging(raw, regions)[name]
-        return publish.publish_table(table, f"{root}/{name}", ddl=schemas.TABLE_SCHEMAS[name])
+        path = publish.publish_table(table, f"{root}/{name}", version, ddl=schemas.TABLE_SCHEMAS[name])
+        publish.commit_version(spark, root, version)
+        return path
     if name == "prod_event_attractions":
         stg = publish.publish_table(staging.stg_event_attractions(raw), f"{root}/stg_event_attractions",
-                                    ddl=schemas.STG_EVENT_ATTRACTIONS)
+                                    version, ddl=schemas.STG_EVENT_ATTRACTIONS)
         table = marts.prod_event_attractions(spark.read.schema(schemas.STG_EVENT_ATTRACTIONS).parquet(stg))
-        return publish.publish_table(table, f"{root}/{name}", ddl=schemas.PROD_EVENT_ATTRACTIONS)
+        path = publish.publish_table(table, f"{root}/{name}", version, ddl=schemas.PROD_EVENT_ATTRACTIONS)
+        publish.commit_version(spark, root, version)
+        return path
     if name == "prod_event_details":
         children = [n for n in STAGING_TABLES if n != "stg_event_attractions"]
         built = staging.build_staging(raw, regions)
-        version = publish.new_version_name()
         written = publish.publish_tables(spark, root, {n: built[n] for n in children},
-                                         {n: schemas.TABLE_SCHEMAS[n] for n in children}, version=version)
+                                         {n: schemas.TABLE_SCHEMAS[n] for n in children}, version=version,
+                                         commit=False)
         staged = {n: spark.read.schema(schemas.TABLE_SCHEMAS[n]).parquet(p) for n, p in written.items()}
         table = marts.prod_event_details(*[staged[n] for n in children])
-        return publish.publish_table(table, f"{root}/{name}", version, ddl=schemas.PROD_EVENT_DETAILS)
+        path = publish.publish_table(table, f"{root}/{name}", version, ddl=schemas.PROD_EVENT_DETAILS)
+        publish.commit_version(spark, root, version)
+        return path
     raise ValueError(f"unknown table {name!r}")
 
 

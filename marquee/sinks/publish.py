@@ -91,14 +91,32 @@ def read_current(spark: SparkSession, table_path: str, ddl: str | None = None) -
     return reader.parquet(f"{table_path.rstrip('/')}/{version}")
 
 
+COMMITS = "_commits"
+
+
+def commit_version(spark: SparkSession, root: str, version: str) -> None:
+    """Mark a version of a set of tables as complete (an empty marker file)."""
+    fs, hpath, jvm = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
+    fs.create(hpath, False).close()
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Versions of a table set whose every table was written, oldest first."""
+    fs, hpath, _ = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+
+
 def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                    ddls: dict[str, str] | None = None, order: dict[str, list[str]] | None = None,
-                   version: str | None = None, parallel: bool = True) -> dict[str, str]:
+                   version: str | None = None, parallel: bool = True, commit: bool = True) -> dict[str, str]:
     """Publish several tables under one version name; returns table -> version path.
 
     The writes are independent Spark jobs; with ``parallel`` they are submitted
-    from separate threads so the scheduler can run them side by side. Each
-    table becomes current only once its own write has committed.
+    from separate threads so the scheduler can run them side by side. With
+    ``commit`` the version is marked complete once every table has committed,
+    so readers of the set (``read_committed``) see all old or all new tables.
     """
     version = version or new_version_name()
     ddls = ddls or {}
@@ -108,18 +126,33 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                              (order or {}).get(name))
 
     if not parallel or len(tables) < 2:
-        return {name: write(name) for name in tables}
-    from concurrent.futures import ThreadPoolExecutor
+        written = {name: write(name) for name in tables}
+    else:
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {name: pool.submit(write, name) for name in tables}
+            written = {name: future.result() for name, future in futures.items()}
+    if commit:
+        commit_version(spark, root, version)
+    return written
+
 
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = {name: pool.submit(write, name) for name in tables}
-        return {name: future.result() for name, future in futures.items()}
+def read_committed(spark: SparkSession, root: str, name: str, ddl: str | None = None) -> DataFrame:
+    """A table as of the newest committed version of its set that contains it."""
+    for version in reversed(committed_versions(spark, root)):
+        path = f"{root.rstrip('/')}/{name}/{version}"
+        fs, hpath, jvm = _fs(spark, f"{path}/_SUCCESS")
+        if fs.exists(hpath):
+            reader = spark.read if ddl is None else spark.read.schema(ddl)
+            return reader.parquet(path)
+    raise FileNotFoundError(f"no committed version of {name} under {root}")
 
 
 def register_current_views(spark: SparkSession, root: str, names) -> None:
-    """Point a temporary view of each name at the table's newest complete version."""
+    """Point a temporary view of each name at its newest committed version."""
     for name in names:
-        read_current(spark, f"{root.rstrip('/')}/{name}").createOrReplaceTempView(name)
+        read_committed(spark, root, name).createOrReplaceTempView(name)
 
 
 def sink_full_refresh(df: DataFrame, table_path: str, ddl: str) -> str:

@@ -130,3 +130,23 @@ def test_safe_cast_columns(spark):
     out = parsing.safe_cast_columns(df, {"a": "timestamp", "b": "timestamp", "c": "double", "d": "boolean"})
     row = out.first()
     assert row.a == dt.datetime(2024, 1, 1) and row.b is None and row.c is None and row.d is None
+
+
+def test_table_set_commits_together(spark, scratch):
+    from pyspark.sql.functions import udf
+
+    root = f"{scratch}/set"
+    good = {"a": spark.range(2).withColumnRenamed("id", "x"), "b": spark.range(3).withColumnRenamed("id", "x")}
+    publish.publish_tables(spark, root, good, parallel=False)
+
+    def boom(x):
+        raise RuntimeError("failure while writing")
+
+    bad = {"a": spark.range(5).withColumnRenamed("id", "x"),
+           "b": spark.range(5).withColumn("x", udf(boom, "long")(F.col("id"))).select("x")}
+    with pytest.raises(Exception):
+        publish.publish_tables(spark, root, bad, parallel=False)
+    assert publish.read_committed(spark, root, "a").count() == 2
+    assert publish.read_committed(spark, root, "b").count() == 3
+    publish.register_current_views(spark, root, ["a", "b"])
+    assert spark.table("a").count() == 2

@@ -2,8 +2,9 @@
 
 Landing order is the landing hour, then the file path. Rows of one file with
 one event id are copies, so each history first reduces the raw table to one row
-per (event, file) with a map-side partial aggregate; only that reduced table is
-shuffled by event id for the ordered comparisons.
+per (event, file) with a map-side partial aggregate; the ordered comparison
+then runs on range-partitioned chunks (``lag_by_key``), so an event listed in
+a large share of all files is still split over many tasks.
 """
 
 from __future__ import annotations
@@ -25,20 +26,44 @@ def _per_event_file(raw: DataFrame, value: Column, value_alias: str) -> DataFram
     )
 
 
+def lag_by_key(df: DataFrame, key: str, order_cols, value_cols, prefix: str = "prev_") -> DataFrame:
+    """Adds, per row, the values of the previous row of the same key in ``order_cols``
+    order (``prefix`` + name) and ``has_prev``.
+
+    A hot key is not gathered into one task: rows are range-partitioned on
+    (key, order) into contiguous chunks, each (key, chunk) is ordered on its
+    own, and the first row of a chunk takes its predecessor from the last row
+    of the key's previous chunk (one small row per chunk).
+    """
+    order_cols = list(order_cols)
+    value_cols = list(value_cols)
+    order = F.struct(*[F.col(c) for c in order_cols])
+    chunked = df.repartitionByRange(F.col(key), *[F.col(c) for c in order_cols]) \
+        .withColumn("__chunk", F.spark_partition_id())
+    w = Window.partitionBy(key, "__chunk").orderBy(*order_cols)
+    within = chunked.select(
+        "*", *[F.lag(v).over(w).alias(f"__lag_{v}") for v in value_cols], F.row_number().over(w).alias("__pos"),
+    )
+    lasts = within.groupBy(key, "__chunk").agg(
+        F.max_by(F.struct(*[F.col(v) for v in value_cols]), order).alias("__last"))
+    carry = lasts.select(key, "__chunk", F.lag("__last").over(Window.partitionBy(key).orderBy("__chunk"))
+                         .alias("__carry"))
+    joined = within.join(carry, [key, "__chunk"], "left")
+    first = F.col("__pos") == 1
+    return joined.select(
+        *df.columns,
+        *[F.when(first, F.col("__carry")[v]).otherwise(F.col(f"__lag_{v}")).alias(prefix + v) for v in value_cols],
+        (~first | F.col("__carry").isNotNull()).alias("has_prev"),
+    )
+
+
 def status_changes(raw: DataFrame) -> DataFrame:
     """Every switch of an event's status code between consecutive landed versions."""
     per_file = _per_event_file(raw, F.col("dates_status_code"), "status")
-    w = Window.partitionBy("event_id").orderBy(*_ORDER)
-    with_prev = per_file.select(
-        "*",
-        F.lag("status").over(w).alias("previous_status"),
-        F.row_number().over(w).alias("__n"),
-    )
-    return with_prev.where(
-        (F.col("__n") > 1) & ~F.col("status").eqNullSafe(F.col("previous_status"))
-    ).select(
+    lagged = lag_by_key(per_file, "event_id", _ORDER, ["status"])
+    return lagged.where(F.col("has_prev") & ~F.col("status").eqNullSafe(F.col("prev_status"))).select(
         "event_id", "landed_file", derive.landing_hour().alias("landed_hour"),
-        "previous_status", F.col("status").alias("new_status"),
+        F.col("prev_status").alias("previous_status"), F.col("status").alias("new_status"),
     )
 
 
@@ -62,14 +87,11 @@ def price_changes(raw: DataFrame) -> DataFrame:
     """Every change of an event's price list between consecutive landed versions,
     with the top price before and after."""
     per_file = _per_event_file(raw, sorted_price_list(F.col("priceRanges")), "prices")
-    w = Window.partitionBy("event_id").orderBy(*_ORDER)
-    with_prev = per_file.select(
-        "*", F.lag("prices").over(w).alias("__prev"), F.row_number().over(w).alias("__n"),
-    )
+    lagged = lag_by_key(per_file, "event_id", _ORDER, ["prices"])
     # Array equality treats NULL fields and NaN as equal to themselves.
-    return with_prev.where((F.col("__n") > 1) & ~F.col("prices").eqNullSafe(F.col("__prev"))).select(
+    return lagged.where(F.col("has_prev") & ~F.col("prices").eqNullSafe(F.col("prev_prices"))).select(
         "event_id", "landed_file",
-        top_price(F.col("__prev")).alias("old_top"), top_price(F.col("prices")).alias("new_top"),
+        top_price(F.col("prev_prices")).alias("old_top"), top_price(F.col("prices")).alias("new_top"),
     )
 
 

@@ -137,3 +137,27 @@ def test_json_column_profile_brute_force(spark, data_dir, folder):
     got = {r["column_name"]: (r["non_null"], r["json_values"], r["decodable"])
            for r in jobs.json_column_profile(spark, root).collect()}
     assert got == want
+
+
+def test_lag_by_key_splits_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    hot = spark.range(0, 20000).select(F.lit("hot").alias("k"), F.col("id").alias("o"),
+                                       (F.col("id") % 7).cast("string").alias("v"))
+    cold = spark.range(0, 50).select((F.col("id") % 5).cast("string").alias("k"), F.col("id").alias("o"),
+                                     F.when(F.col("id") % 3 == 0, None).otherwise(F.lit("x")).alias("v"))
+    df = hot.unionByName(cold)
+    # Keep the range partitions apart (small test data would be coalesced), so
+    # the hot key spans several chunks and the carried predecessors are used.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = Counter(tuple(r) for r in history.lag_by_key(df, "k", ["o"], ["v"]).collect())
+        chunks = df.repartitionByRange(F.col("k"), F.col("o")).where("k = 'hot'") \
+            .select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert chunks > 1
+    w = Window.partitionBy("k").orderBy("o")
+    want = df.select("k", "o", "v", F.lag("v").over(w).alias("prev_v"),
+                     (F.row_number().over(w) > 1).alias("has_prev"))
+    assert got == Counter(tuple(r) for r in want.collect())

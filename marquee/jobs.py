@@ -219,6 +219,12 @@ def venue_event_counts(spark: SparkSession, root: str) -> DataFrame:
                                       staging.stg_event(raw, _regions(spark, root)))
 
 
+def venue_price_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Per venue: priced events, price range and mean midpoint."""
+    raw = _raw(spark, root)
+    return reports.venue_price_levels(staging.stg_event_venues(raw, sort=False), staging.stg_event_prices(raw))
+
+
 def top_venues(spark: SparkSession, root: str) -> DataFrame:
     """Top ten venues by distinct events."""
     return reports.top_venues(staging.stg_event_venues(_raw(spark, root), sort=False))

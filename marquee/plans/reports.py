@@ -298,6 +298,26 @@ def venue_catalog(raw: DataFrame) -> DataFrame:
     return latest.select("venue_id", "p.*")
 
 
+def venue_price_levels(venues: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per venue: distinct priced events, lowest and highest converted price, and the
+    mean price midpoint over the price rows of the events it hosts.
+
+    Prices are reduced to one row per event before joining the distinct
+    (venue, event) pairs, so a venue's many listings never multiply price rows.
+    """
+    per_event = prices.groupBy("event_id").agg(
+        F.min("event_price_min").alias("lo"), F.max("event_price_max").alias("hi"),
+        F.sum(derive.price_midpoint("event_price_min", "event_price_max")).alias("mid_sum"),
+        F.count(derive.price_midpoint("event_price_min", "event_price_max")).alias("mid_n"),
+    )
+    pairs = venues.where(F.col("venue_id").isNotNull()).select("venue_id", "event_id").distinct()
+    joined = pairs.join(per_event, "event_id")
+    return joined.groupBy("venue_id").agg(
+        F.count(F.lit(1)).alias("priced_events"), F.min("lo").alias("min_price"), F.max("hi").alias("max_price"),
+        F.try_divide(F.sum("mid_sum"), F.sum("mid_n")).alias("avg_midpoint"),
+    )
+
+
 def _reconcile(events_side: DataFrame, feed_side: DataFrame, key: str) -> DataFrame:
     joined = events_side.withColumn("__e", F.lit(True)).join(
         feed_side.withColumn("__f", F.lit(True)), key, "full"
@@ -563,3 +583,10 @@ r AS (SELECT id, landed_file,
       FROM landed_events)
 SELECT r.* FROM r, b WHERE r.start IS NULL OR r.start >= b.bookmark
 """
+
+VENUE_PRICE_LEVELS_SQL = _with_staging("""
+, vp AS (SELECT DISTINCT venue_id, event_id FROM v WHERE venue_id IS NOT NULL)
+SELECT venue_id, count(DISTINCT vp.event_id) AS priced_events, min(event_price_min) AS min_price,
+  max(event_price_max) AS max_price, avg((event_price_min + event_price_max) / 2) AS avg_midpoint
+FROM vp JOIN p ON p.event_id = vp.event_id GROUP BY venue_id
+""")

@@ -35,6 +35,7 @@ CASES = {
     "event_versions": reports.EVENT_VERSIONS_SQL,
     "status_changes": reports.STATUS_CHANGES_SQL,
     "records_since_bookmark": reports.RECORDS_SINCE_BOOKMARK_SQL,
+    "venue_price_levels": reports.VENUE_PRICE_LEVELS_SQL,
 }
 
 

@@ -65,6 +65,6 @@ def test_json_text(spark):
 
 def test_json_object_text(spark):
     values = ['{"a": 1}', ' {"_embedded": {}} ', '[{"a": 1}]', '{"a": 1', "<html></html>", '"x"',
-              '{"a":1} {"b":2}', "", None]
+              '{"a":1} {"b":2}', "", None, '{"a": 1, "a": 2}']
     got = _one(spark, values, lambda c: parsing.is_json_object_text(c))
-    assert got == [True, True, False, False, False, False, False, False, False]
+    assert got == [True, True, False, False, False, False, False, False, False, True]

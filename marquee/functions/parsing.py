@@ -118,6 +118,31 @@ def is_json_object_text(text, marker: str | None = None) -> Column:
     return F.coalesce(starts_object & _single_value(w, marker), F.lit(False))
 
 
+JSON_START = r'[\[{"\-0-9tfn]'
+
+
+def json_candidate(text, marker: str, first_chars: str = JSON_START) -> Column:
+    """The strict-check parse of a text (see ``single_json_value``), attempted only
+    when its first character can start the wanted JSON; NULL otherwise."""
+    t = _col(text)
+    return F.when(t.isNotNull() & _first_char(t).rlike(first_chars), _wrapped(t, marker))
+
+
+def single_json_value(parsed, marker: str) -> Column:
+    """Whether a ``json_candidate`` parse shows exactly one complete JSON value."""
+    return F.coalesce(_single_value(_col(parsed), marker), F.lit(False))
+
+
+def hold(df, expr: Column, name: str):
+    """Adds ``expr`` as column ``name``, evaluated once per row.
+
+    The value comes out of a one-item generator, so the optimizer cannot copy
+    the expression into later filters or projections that use it several
+    times (which it would do for an ordinary projected column).
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 _PARSERS = {"timestamp": parse_timestamp, "date": parse_date, "double": parse_double, "boolean": parse_boolean}
 
 

@@ -145,10 +145,10 @@ def json_column_profile(df: DataFrame, columns=None, exclude=("landed_file",)) -
     """
     columns = columns or string_columns(df, exclude)
     marker = parsing.new_marker()
-    long = _long_text_values(df, columns)
+    long = parsing.hold(_long_text_values(df, columns), parsing.json_candidate(F.col("v"), marker), "__p")
     counts = long.groupBy("column_name").agg(
         F.count("v").alias("non_null"),
-        F.count(F.when(parsing.is_json_text(F.col("v"), marker), 1)).alias("json_values"),
+        F.count_if(parsing.single_json_value(F.col("__p"), marker)).alias("json_values"),
     )
     return counts.withColumn("decodable", F.col("json_values") == F.col("non_null"))
 
@@ -175,10 +175,10 @@ def decode_json_columns(df: DataFrame, columns=None, exclude=("landed_file",)) -
     marker = parsing.new_marker()
     # The checks run in a projection ahead of the aggregate, so they stay in
     # generated code; the schema aggregate only sees the parsed JSON values.
-    long = _long_text_values(df, columns).select(
-        "column_name", "v", parsing.is_json_text(F.col("v"), marker).alias("ok"))
-    checked = long.select("column_name", "v", "ok",
-                          F.when(F.col("ok"), F.try_parse_json(F.col("v"))).alias("pv"))
+    long = parsing.hold(_long_text_values(df, columns), parsing.json_candidate(F.col("v"), marker), "__p")
+    ok = parsing.single_json_value(F.col("__p"), marker)
+    checked = long.select("column_name", "v", ok.alias("ok"),
+                          F.when(ok, F.variant_get(F.col("__p"), "$[0]", "variant")).alias("pv"))
     stats = {
         r["column_name"]: r
         for r in checked.groupBy("column_name").agg(

@@ -43,13 +43,18 @@ def classify_responses(pages: DataFrame, marker: str | None = None) -> DataFrame
     """
     marker = marker or parsing.new_marker()
     body = F.col("body")
-    is_object = parsing.is_json_object_text(body, marker)
+    http_error = F.coalesce(F.col("http_status") != 200, F.lit(True))
+    blank = body.isNull() | ~body.rlike(r"[^\s\p{Z}]")
+    # Each body is parsed once, held in a generator column, and only when it
+    # could be a usable page at all.
+    candidate = F.when(~http_error & ~blank, parsing.json_candidate(body, marker, r"\{"))
+    held = parsing.hold(pages, candidate, "__parsed")
     reason = (
-        F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("http_error"))
-        .when(body.isNull() | ~body.rlike(r"[^\s\p{Z}]"), F.lit("no_body"))
-        .when(~is_object, F.lit("unparsable"))
+        F.when(http_error, F.lit("http_error"))
+        .when(blank, F.lit("no_body"))
+        .when(~parsing.single_json_value(F.col("__parsed"), marker), F.lit("unparsable"))
     )
-    return pages.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull())
+    return held.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull()).drop("__parsed")
 
 
 def parse_valid_pages(pages: DataFrame, schema: str | None = None, marker: str | None = None) -> DataFrame:
@@ -89,9 +94,12 @@ def scan_page_records(pages: DataFrame, feed: str = "events", record_schema: str
     schema = page_schema(**{{"events": "events_record", "venues": "venue",
                              "attractions": "attraction"}[feed]: record_schema})
     parsed = parse_valid_pages(pages.where(F.col("feed") == feed), schema)
-    return parsed.select(
-        *keep, F.posexplode(F.col("page")["_embedded"][feed]).alias("position", "record")
-    ).withColumn("position", F.col("position").cast("int"))
+    # The outer form keeps the optimizer from adding a non-empty-array filter,
+    # which would parse each body a second time; empty pages drop out below.
+    exploded = parsed.select(
+        *keep, F.posexplode_outer(F.col("page")["_embedded"][feed]).alias("position", "record")
+    )
+    return exploded.where(F.col("position").isNotNull()).withColumn("position", F.col("position").cast("int"))
 
 
 def page_records(pages: DataFrame) -> DataFrame:

@@ -305,7 +305,7 @@ def crawl_summary(pages: DataFrame) -> DataFrame:
     )
     # Requests per run, NULL-safe (grouping treats NULLs as equal); every
     # response beyond the first of a request is a retry.
-    distinct_requests = per_response.groupBy("crawl_id", "request_start", "request_page").count() \
+    distinct_requests = pages.groupBy("crawl_id", "request_start", "request_page").count() \
         .groupBy("crawl_id").agg(F.count(F.lit(1)).alias("requests"))
     return totals.join(distinct_requests, "crawl_id").select(
         "crawl_id", "feed", "first_fetched_at", "last_fetched_at", "responses", "valid_pages",

@@ -111,17 +111,24 @@ def ingest_event_pages(spark: SparkSession, pages: DataFrame, state: DataFrame,
     """
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
     events = pages.where(F.col("feed") == "events")
-    publish.publish_table(page_src.quarantine_bad_pages(events), quarantine_path)
 
-    # One pass over the bodies computes validity and content digests; the small
-    # (page, digest) table is materialized and the winners join back by page id.
-    keys = materialize(spark, digests.page_digests(events).select(
-        "page_id", "fetched_at", F.col("digest").alias("content_digest")))
-    winners = landing.skip_landed_content(keys, landing.read_ledger(spark, landing_path))
+    # One pass over the bodies classifies every response and digests the usable
+    # ones; the small result is materialized and serves both the quarantine and
+    # the choice of pages to land.
+    keys = materialize(spark, page_src.classify_responses(events).select(
+        "page_id", "crawl_id", "feed", "http_status", "fetched_at", "reason", "is_valid",
+        F.when(F.col("is_valid"), digests.page_content_digest()).alias("content_digest"),
+    ))
+    quarantined = keys.where(~F.col("is_valid")).select(
+        "page_id", "crawl_id", "feed", "http_status", "fetched_at", "reason")
+    publish.publish_table(quarantined, quarantine_path)
+    usable = keys.where(F.col("is_valid") & F.col("content_digest").isNotNull()) \
+        .select("page_id", "fetched_at", "content_digest")
+    winners = landing.skip_landed_content(usable, landing.read_ledger(spark, landing_path))
     new_pages = events.join(winners.select("page_id", "content_digest"), "page_id")
     parsed = new_pages.withColumn("page", F.from_json("body", page_src.page_schema())).select(
-        "page_id", "content_digest", F.explode(F.col("page")["_embedded"]["events"]).alias("record")
-    )
+        "page_id", "content_digest", F.explode_outer(F.col("page")["_embedded"]["events"]).alias("record")
+    ).where(F.col("record").isNotNull())
     records = parsed.select("page_id", "content_digest", "record.*")
     raw = normalize.raw_events(records, extra=("page_id", "content_digest"))
     rows = raw.withColumn("landed_file", landing.landed_file_name("events", ingested_at))

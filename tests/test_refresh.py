@@ -150,3 +150,17 @@ def test_table_set_commits_together(spark, scratch):
     assert publish.read_committed(spark, root, "b").count() == 3
     publish.register_current_views(spark, root, ["a", "b"])
     assert spark.table("a").count() == 2
+
+
+def test_pages_to_marts_rerun_changes_no_table(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    args = (tables.read_feed_pages(spark, root), tables.read_landed_events(spark, root),
+            tables.read_feed_state(spark, root), tables.read_state_regions(spark, root), f"{scratch}/w")
+    t = dt.datetime(2026, 9, 1, 10, tzinfo=UTC)
+    first = {r.table_name: r.row_count for r in refresh.pages_to_marts(spark, *args, ingested_at=t).collect()}
+    snapshot = {n: _multiset(publish.read_committed(spark, f"{scratch}/w/tables", n)) for n in schemas.TABLE_SCHEMAS}
+    second = {r.table_name: r.row_count for r in
+              refresh.pages_to_marts(spark, *args, ingested_at=t + dt.timedelta(hours=1)).collect()}
+    assert first == second
+    for n in schemas.TABLE_SCHEMAS:
+        assert _multiset(publish.read_committed(spark, f"{scratch}/w/tables", n)) == snapshot[n], n

@@ -61,3 +61,18 @@ def test_stream_ingest_lands_each_content_once(spark, data_dir, scratch):
     again = feeds.stream_ingest(spark, incoming, f"{scratch}/ckpt2", f"{scratch}/work", state, 1)
     assert again.count() == first
     assert set(again.columns) >= set(schemas.column_names(schemas.RAW_EVENTS))
+
+
+def test_landing_counts_survive_restart(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.01")
+    incoming, staged = f"{scratch}/incoming", f"{scratch}/staged"
+    _split_into_files(f"{root}/feed_pages.parquet", staged, 4)
+    os.makedirs(incoming)
+    files = sorted(os.listdir(staged))
+    shutil.copy(f"{staged}/{files[0]}", incoming)
+    feeds.stream_landing_counts(spark, incoming, f"{scratch}/ckpt", f"{scratch}/table", 1)
+    for name in files[1:]:
+        shutil.copy(f"{staged}/{name}", incoming)
+    got = feeds.stream_landing_counts(spark, incoming, f"{scratch}/ckpt", f"{scratch}/table", 1)
+    batch = feeds.landing_counts(tables.read_feed_pages(spark, root))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in batch.collect())

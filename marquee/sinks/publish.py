@@ -66,19 +66,18 @@ def check_schema(df: DataFrame, ddl: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, table_path: str, version: str | None = None, ddl: str | None = None,
-                  sort_within: list[str] | None = None, mode: str = "errorifexists") -> str:
+                  sort_within: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``table_path``; returns the version path.
 
     With ``ddl`` the fixed column list and types are enforced first. A version
-    written by a retried streaming batch uses ``mode="overwrite"`` on its own
-    batch-named folder, which makes the retry idempotent.
+    folder is never replaced: an existing one is an error.
     """
     if ddl is not None:
         df = check_schema(df, ddl)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     target = f"{table_path.rstrip('/')}/{version or new_version_name()}"
-    df.write.mode(mode).parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return target
 
 

@@ -27,6 +27,22 @@ from marquee.sinks import publish
 from marquee.sources import pages as page_src
 
 
+def batch_version_prefix(batch_id: int) -> str:
+    return f"v=batch-{batch_id:012d}"
+
+
+def batch_version(batch_id: int) -> str:
+    """A table version name for one micro-batch attempt.
+
+    A retried batch writes a fresh folder instead of replacing one: attempts of
+    one batch hold the same rows, so whichever complete attempt sorts last is
+    read, and nothing is ever deleted.
+    """
+    import uuid
+
+    return f"{batch_version_prefix(batch_id)}-{uuid.uuid4().hex[:8]}"
+
+
 def read_pages_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored responses as a stream, with the declared response schema."""
     reader = spark.readStream.schema(schemas.FEED_PAGES)
@@ -58,7 +74,7 @@ def stream_landing_counts(spark: SparkSession, pages_path: str, checkpoint: str,
     counts = landing_counts(read_pages_stream(spark, pages_path, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish.publish_table(batch, table_path, version=f"v=batch-{batch_id:012d}", mode="overwrite")
+        publish.publish_table(batch, table_path, version=batch_version(batch_id))
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -100,12 +116,12 @@ def stream_current_event_status(spark: SparkSession, pages_path: str, checkpoint
     latest = latest_status(read_pages_stream(spark, pages_path, max_files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = f"v=batch-{batch_id:012d}"
-        previous = [v for v in publish.complete_versions(spark, table_path) if v < version]
+        version = batch_version(batch_id)
+        previous = [v for v in publish.complete_versions(spark, table_path) if v < batch_version_prefix(batch_id)]
         current = (spark.read.schema(STATUS_TABLE).parquet(f"{table_path}/{previous[-1]}")
                    if previous else None)
         merged = merge_status(current, batch.select(*schemas.column_names(STATUS_TABLE)))
-        publish.publish_table(merged, table_path, version=version, mode="overwrite")
+        publish.publish_table(merged, table_path, version=version)
 
     query = (latest.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

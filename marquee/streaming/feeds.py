@@ -43,6 +43,14 @@ def batch_version(batch_id: int) -> str:
     return f"{batch_version_prefix(batch_id)}-{uuid.uuid4().hex[:8]}"
 
 
+def _run(writer, checkpoint: str, every: str | None):
+    """Start a query: to the end of the available input (scheduled runs), or
+    continuously with a processing-time trigger when ``every`` is given."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def read_pages_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored responses as a stream, with the declared response schema."""
     reader = spark.readStream.schema(schemas.FEED_PAGES)
@@ -69,15 +77,17 @@ def landing_counts(pages: DataFrame) -> DataFrame:
 
 
 def stream_landing_counts(spark: SparkSession, pages_path: str, checkpoint: str, table_path: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the running counts to the end of the available input; returns the current table."""
+                          max_files_per_trigger: int | None = None, every: str | None = None):
+    """Run the running counts to the end of the available input and return the
+    current table; with ``every`` (e.g. '1 minute') keep running and return the query."""
     counts = landing_counts(read_pages_stream(spark, pages_path, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         publish.publish_table(batch, table_path, version=batch_version(batch_id))
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, every)
+    if every:
+        return query
     query.awaitTermination()
     return publish.read_current(spark, table_path)
 
@@ -111,8 +121,9 @@ def merge_status(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 
 def stream_current_event_status(spark: SparkSession, pages_path: str, checkpoint: str, table_path: str,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the current-status table up to date from the response stream; returns it."""
+                                max_files_per_trigger: int | None = None, every: str | None = None):
+    """Keep the current-status table up to date from the response stream; returns
+    it (or, with ``every``, the running query)."""
     latest = latest_status(read_pages_stream(spark, pages_path, max_files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -123,14 +134,15 @@ def stream_current_event_status(spark: SparkSession, pages_path: str, checkpoint
         merged = merge_status(current, batch.select(*schemas.column_names(STATUS_TABLE)))
         publish.publish_table(merged, table_path, version=version)
 
-    query = (latest.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
+    if every:
+        return query
     query.awaitTermination()
     return publish.read_current(spark, table_path).select("event_id", "status_code", "as_of", "page_id")
 
 
 def stream_ingest(spark: SparkSession, pages_path: str, checkpoint: str, work: str, state: DataFrame,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, every: str | None = None):
     """Resumable ingest: each micro-batch of new responses is landed (repeats
     skipped) and the bookmark saved after it; returns the landed raw rows."""
     from marquee.plans.refresh import ingest_event_pages
@@ -145,8 +157,10 @@ def stream_ingest(spark: SparkSession, pages_path: str, checkpoint: str, work: s
         ingest_event_pages(spark, batch, current_state, landing_path, state_path,
                            f"{work}/quarantine", dt.datetime.now(dt.timezone.utc))
 
-    query = (read_pages_stream(spark, pages_path, max_files_per_trigger).writeStream.foreachBatch(land)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = _run(read_pages_stream(spark, pages_path, max_files_per_trigger).writeStream.foreachBatch(land),
+                 checkpoint, every)
+    if every:
+        return query
     query.awaitTermination()
     return landing.read_landed(spark, landing_path)
 

@@ -250,7 +250,10 @@ def page_chains(spark: SparkSession, pages: DataFrame, max_pages: int = 5, lookb
     """
     from marquee.operators.graph import rank_linked_lists
 
-    cursors = _next_cursors(pages, max_pages, lookback)
+    from marquee.session import materialize
+
+    # One small row per page, parsed once and shared by the node and link sides.
+    cursors = materialize(spark, _next_cursors(pages, max_pages, lookback))
     nodes = cursors.select("page_id", "crawl_id", "fetched_at", "request_start", "request_page")
     wants = cursors.where(F.col("has_next") & ~F.col("stalled")).select(
         F.col("page_id").alias("p_id"), F.col("crawl_id").alias("p_crawl"),

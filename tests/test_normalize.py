@@ -46,3 +46,12 @@ def test_sanitize_and_keep(spark):
     df = spark.createDataFrame([(1, 2, 3)], "`a.b` int, name int, junk int")
     assert normalize.sanitize_column_names(df).columns == ["a_b", "name", "junk"]
     assert normalize.keep_fields(df).columns == ["name"]
+
+
+def test_command_line_lists_the_jobs(capsys):
+    from marquee.__main__ import available_jobs, main
+
+    registry = available_jobs()
+    assert {"refresh_all_tables", "page_records", "stream_ingest", "presales_open_at"} <= set(registry)
+    main(["--list"])
+    assert "refresh_prod_event_details" in capsys.readouterr().out

@@ -16,7 +16,7 @@ from marquee.operators import relational as rel
 
 
 def _to_schema(df: DataFrame, ddl: str, keep=()) -> DataFrame:
-    """Select the table's columns in contract order and types (names must all exist)."""
+    """Select the table's columns in their fixed order and types (names must all exist)."""
     target = schemas.struct_type(ddl)
     missing = [f.name for f in target.fields if f.name not in df.columns]
     if missing:

@@ -163,3 +163,23 @@ def start_time_fallback(ts_text, date_text) -> Column:
 def presale_window_days(start_ts, end_ts) -> Column:
     """Calendar days (UTC) from the earliest presale start to the latest end."""
     return window_days(start_ts, end_ts)
+
+
+def landed_before(instant) -> Column:
+    """Rows whose landing hour starts before ``instant`` (an aware datetime), written
+    on the partition columns themselves so the scan can prune partitions and
+    push the comparison into Parquet row-group filters."""
+    import datetime as _dt
+
+    t = instant.astimezone(_dt.timezone.utc)
+    # The hour partitions before t: earlier year, or same year and earlier
+    # month, ... ; an instant inside an hour also admits that hour.
+    inside = (t.minute, t.second, t.microsecond) != (0, 0, 0)
+    y, mo, d, h = F.col("year"), F.col("month"), F.col("day"), F.col("hour")
+    last_hour = (h <= t.hour) if inside else (h < t.hour)
+    return (
+        (y < t.year)
+        | ((y == t.year) & (mo < t.month))
+        | ((y == t.year) & (mo == t.month) & (d < t.day))
+        | ((y == t.year) & (mo == t.month) & (d == t.day) & last_hour)
+    )

@@ -136,9 +136,10 @@ def split_and_refresh(spark: SparkSession, raw: DataFrame, regions: DataFrame |
                       split: dt.datetime) -> DataFrame:
     """Build tables from files landed before ``split``, fold in the rest, and
     return (table_name, row_count) of the eight tables after the run."""
-    hour = derive.landing_hour()
-    before = raw.where(hour < F.lit(split))
-    after = raw.where(hour >= F.lit(split))
+    # Filters on the partition columns themselves, so each side reads only its
+    # own landing partitions.
+    before = raw.where(derive.landed_before(split))
+    after = raw.where(~derive.landed_before(split))
     state = full_state(spark, before, regions, f"{work}/tables")
     written = incremental_refresh(spark, state, after, regions, f"{work}/tables")
     return refresh.table_counts(spark, {n: written[n] for n in schemas.TABLE_SCHEMAS})

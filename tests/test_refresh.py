@@ -164,3 +164,13 @@ def test_pages_to_marts_rerun_changes_no_table(spark, data_dir, scratch):
     assert first == second
     for n in schemas.TABLE_SCHEMAS:
         assert _multiset(publish.read_committed(spark, f"{scratch}/w/tables", n)) == snapshot[n], n
+
+
+def test_landed_before_matches_landing_hour(spark, data_dir):
+    from marquee.functions import derive as d
+
+    raw = tables.read_landed_events(spark, os.path.join(data_dir, "sf0.01"))
+    for split in [dt.datetime(2026, 1, 1, tzinfo=UTC), dt.datetime(2025, 6, 15, 13, 30, tzinfo=UTC),
+                  dt.datetime(2024, 2, 29, 0, 0, 1, tzinfo=UTC)]:
+        by_hour = raw.where(d.landing_hour() < F.lit(split)).count()
+        assert raw.where(d.landed_before(split)).count() == by_hour

@@ -36,13 +36,18 @@ def read_state_regions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "state_regions")
 
 
-def scan_raw_table(spark: SparkSession, paths, schema: str | None = schemas.RAW_EVENTS) -> DataFrame:
+def scan_raw_table(spark: SparkSession, paths, schema: str | None = schemas.RAW_EVENTS,
+                   landed_from=None, landed_until=None) -> DataFrame:
     """All landed files as one raw table.
 
     With a declared schema a column missing from a file reads as NULL; without
     one the file schemas are merged. Hive-style landing partitions
-    (year=/month=/day=/hour=) become columns.
+    (year=/month=/day=/hour=) become columns. ``landed_from`` / ``landed_until``
+    (aware datetimes) keep landing hours in [from, until), as filters on the
+    partition columns, so only those partitions are listed and read.
     """
+    from marquee.functions.derive import landed_before
+
     if isinstance(paths, str):
         paths = [paths]
     reader = spark.read
@@ -50,7 +55,12 @@ def scan_raw_table(spark: SparkSession, paths, schema: str | None = schemas.RAW_
         reader = reader.option("mergeSchema", "true")
     else:
         reader = reader.schema(schema)
-    return reader.parquet(*paths)
+    df = reader.parquet(*paths)
+    if landed_from is not None:
+        df = df.where(~landed_before(landed_from))
+    if landed_until is not None:
+        df = df.where(landed_before(landed_until))
+    return df
 
 
 def read_landed_events(spark: SparkSession, root: str) -> DataFrame:

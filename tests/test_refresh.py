@@ -174,3 +174,22 @@ def test_landed_before_matches_landing_hour(spark, data_dir):
                   dt.datetime(2024, 2, 29, 0, 0, 1, tzinfo=UTC)]:
         by_hour = raw.where(d.landing_hour() < F.lit(split)).count()
         assert raw.where(d.landed_before(split)).count() == by_hour
+
+
+def test_raw_scan_prunes_landing_partitions(spark, data_dir, scratch):
+    from marquee.sinks import landing as land
+
+    root = os.path.join(data_dir, "sf0.01")
+    pages = tables.read_feed_pages(spark, root)
+    state = tables.read_feed_state(spark, root)
+    path = f"{scratch}/landing"
+    for hour in (9, 10):
+        refresh.ingest_event_pages(spark, pages.where(F.col("crawl_id") == (5000 if hour == 9 else 5074)), state,
+                                   path, f"{scratch}/s{hour}", f"{scratch}/q{hour}",
+                                   dt.datetime(2026, 9, 1, hour, tzinfo=UTC))
+    late = tables.scan_raw_table(spark, path, landed_from=dt.datetime(2026, 9, 1, 10, tzinfo=UTC))
+    assert late.select("hour").distinct().collect() == [(10,)]
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert late.count() + tables.scan_raw_table(
+        spark, path, landed_until=dt.datetime(2026, 9, 1, 10, tzinfo=UTC)).count() == land.read_landed(spark, path).count()

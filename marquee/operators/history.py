@@ -57,6 +57,26 @@ def lag_by_key(df: DataFrame, key: str, order_cols, value_cols, prefix: str = "p
     )
 
 
+def running_max(df: DataFrame, order_cols, value_col: str, out_col: str) -> DataFrame:
+    """Adds ``out_col``: the maximum of ``value_col`` over all rows up to this one in
+    ``order_cols`` order (NULLs ignored).
+
+    Rows are range-partitioned into contiguous chunks that are scanned in
+    parallel; each chunk then adds the maximum carried from all earlier chunks
+    (a table of one row per chunk), so no single task sees every row.
+    """
+    order_cols = list(order_cols)
+    chunked = df.repartitionByRange(*[F.col(c) for c in order_cols]).withColumn("__chunk", F.spark_partition_id())
+    w = Window.partitionBy("__chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    within = chunked.withColumn("__run", F.max(value_col).over(w))
+    per_chunk = within.groupBy("__chunk").agg(F.max(value_col).alias("__chunk_max"))
+    before = Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select("__chunk", F.max("__chunk_max").over(before).alias("__carry"))
+    return within.join(carry, "__chunk", "left").select(
+        *df.columns, F.greatest(F.col("__run"), F.col("__carry")).alias(out_col)
+    )
+
+
 def status_changes(raw: DataFrame) -> DataFrame:
     """Every switch of an event's status code between consecutive landed versions."""
     per_file = _per_event_file(raw, F.col("dates_status_code"), "status")

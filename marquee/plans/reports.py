@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import derive, parsing
@@ -213,9 +213,9 @@ def price_by_genre_year(stg_event: DataFrame, classes: DataFrame, prices: DataFr
 def presale_window_distribution(summary: DataFrame) -> DataFrame:
     """Events per presale window length, with their share of all events with presales."""
     per_value = summary.groupBy("window_days").agg(F.count(F.lit(1)).alias("events"))
-    # One row per distinct window length: the total is a small ordered step.
-    total = F.sum("events").over(Window.partitionBy(F.lit(0)))
-    return per_value.select("window_days", "events", (F.col("events") / total).alias("share"))
+    # The share needs one number, the count of all events with presales.
+    total = summary.count()
+    return per_value.select("window_days", "events", F.try_divide(F.col("events"), F.lit(float(total))).alias("share"))
 
 
 def presales_open_at(presales: DataFrame, at: dt.datetime) -> DataFrame:

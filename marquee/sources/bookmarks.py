@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import parsing
+from marquee.operators import history
 from marquee.operators.relational import broadcast_if_small
 from marquee.sources import pages as page_src
 
@@ -101,10 +102,10 @@ def bookmark_history(pages: DataFrame, state: DataFrame, feed: str = "events") -
     saved = state.where(F.col("feed") == feed).select(F.col("feed").alias("__feed"),
                                                       F.col("cursor").alias("__saved"))
     with_saved = per_run.join(broadcast_if_small(saved, 1), "__feed", "left")
-    # One row per run: the running maximum over runs in order is a small ordered step.
-    w = Window.orderBy("first_fetched_at", "crawl_id").rowsBetween(Window.unboundedPreceding, 0)
-    after = F.greatest(F.col("__saved"), F.max("max_start").over(w))
-    return with_saved.select("crawl_id", "first_fetched_at", "max_start", after.alias("cursor_after"))
+    # The running maximum over runs in order, computed chunk-wise in parallel.
+    running = history.running_max(with_saved, ["first_fetched_at", "crawl_id"], "max_start", "__run")
+    after = F.greatest(F.col("__saved"), F.col("__run"))
+    return running.select("crawl_id", "first_fetched_at", "max_start", after.alias("cursor_after"))
 
 
 def save_bookmarks(state: DataFrame, path: str) -> str:

@@ -161,3 +161,55 @@ def test_lag_by_key_splits_a_hot_key(spark):
     want = df.select("k", "o", "v", F.lag("v").over(w).alias("prev_v"),
                      (F.row_number().over(w) > 1).alias("has_prev"))
     assert got == Counter(tuple(r) for r in want.collect())
+
+
+def test_running_max_over_chunks(spark):
+    from pyspark.sql import Window
+
+    df = spark.range(0, 5000).select(F.col("id").alias("o"),
+                                     F.when(F.col("id") % 97 == 0, None).otherwise((F.col("id") * 7919) % 1000).alias("v"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.o: r.m for r in history.running_max(df, ["o"], "v", "m").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    w = Window.orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
+    want = {r.o: r.m for r in df.select("o", F.max("v").over(w).alias("m")).collect()}
+    assert got == want
+
+
+def test_bookmark_history_brute_force(spark, data_dir):
+    import pages_reference as ref
+    from marquee.functions import parsing as p
+    from marquee.sources import bookmarks
+
+    root = os.path.join(data_dir, "sf0.1")
+    resps = ref.load(root)
+    runs = {}
+    for r in resps:
+        if r["feed"] == "events":
+            runs.setdefault(r["crawl_id"], []).append(r)
+    starts = {}
+    for crawl, rs in runs.items():
+        vals = []
+        for r in rs:
+            page = ref.parse(r)
+            for rec in ref.items(page, "events") if page else []:
+                t = ref.get(rec, "dates", "start", "dateTime")
+                vals.append(t)
+        starts[crawl] = vals
+    spark_starts = spark.createDataFrame([(c, t) for c, ts in starts.items() for t in ts] or [(0, None)],
+                                         "crawl_id bigint, t string") \
+        .select("crawl_id", p.parse_timestamp("t").alias("s")).groupBy("crawl_id").agg(F.max("s").alias("m"))
+    max_start = {r.crawl_id: r.m for r in spark_starts.collect()}
+    state = tables.read_feed_state(spark, root)
+    cursor = state.where("feed = 'events'").first()["cursor"]
+    order = sorted(runs, key=lambda c: (min(r["fetched_at"] for r in runs[c]), c))
+    want = {}
+    for c in order:
+        m = max_start.get(c)
+        cursor = max(x for x in (cursor, m) if x is not None) if (cursor or m) else None
+        want[c] = (m, cursor)
+    got = {r.crawl_id: (r.max_start, r.cursor_after) for r in
+           bookmarks.bookmark_history(tables.read_feed_pages(spark, root), state).collect()}
+    assert got == want

@@ -45,7 +45,8 @@ def main(argv=None) -> None:
 
     from marquee.session import prepare
 
-    spark = prepare(SparkSession.builder.appName(f"marquee-{args.job}").getOrCreate())
+    spark = prepare(SparkSession.builder.appName(f"marquee-{args.job}")
+                    .config("spark.ui.enabled", "false").getOrCreate())
     result = registry[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -11,6 +11,7 @@ from marquee.sources import tables
 
 
 def test_decode_decides_per_column(spark):
+    # Made-up column values: numbers, a zero-padded postal code, a title, JSON arrays.
     df = spark.createDataFrame(
         [("1", "1", "1989", '[{"id": "7", "n": 1.5}]', None),
          ("2", "02134", "1989 Tour", '[{"id": "8", "n": 2}]', None)],
@@ -55,3 +56,23 @@ def test_command_line_lists_the_jobs(capsys):
     assert {"refresh_all_tables", "page_records", "stream_ingest", "presales_open_at"} <= set(registry)
     main(["--list"])
     assert "refresh_prod_event_details" in capsys.readouterr().out
+
+
+def test_decoded_values_round_trip(spark, data_dir):
+    import json
+
+    root = os.path.join(data_dir, "odd")
+    raw = tables.read_landed_events(spark, root)
+    out = normalize.decode_json_columns(raw)
+    decoded = [f.name for f in out.schema.fields if f.name in ("promoters", "products")
+               and f.dataType.typeName() == "array"]
+    assert decoded
+    pairs = raw.select("id", "landed_file", *decoded).join(
+        out.select("id", "landed_file", *[F.to_json(F.col(c)).alias(f"j_{c}") for c in decoded]),
+        ["id", "landed_file"]).distinct().collect()
+    for r in pairs:
+        for c in decoded:
+            if r[c] is None:
+                assert r[f"j_{c}"] is None
+            else:
+                assert json.loads(r[f"j_{c}"]) == json.loads(r[c])

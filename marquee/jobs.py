@@ -410,3 +410,14 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "stream_ingest")
     return feeds.stream_ingest(spark, _pages_glob(root), f"{work}/checkpoint", work,
                                tables.read_feed_state(spark, root))
+
+
+def ingest_event_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Land the stored events pages with new content under the ingestion hour,
+    quarantine unusable responses and save the bookmark; the landed raw rows."""
+    from marquee.sinks import landing
+
+    work = work_dir(spark, "ingest_event_pages")
+    refresh.ingest_event_pages(spark, _pages(spark, root), tables.read_feed_state(spark, root),
+                               f"{work}/landing", f"{work}/feed_state", f"{work}/quarantine")
+    return landing.read_landed(spark, f"{work}/landing")

@@ -31,8 +31,16 @@ def read_bookmark(state: DataFrame, feed: str = "events", default: dt.datetime =
     return dt.datetime.fromisoformat(row["c"])
 
 
-def scan_incremental(df: DataFrame, cursor, bookmark: dt.datetime) -> DataFrame:
-    """Rows whose cursor is at or after the bookmark (inclusive), plus rows with a NULL cursor."""
+def scan_incremental(df: DataFrame, cursor, bookmark, feed: str = "events",
+                     default: dt.datetime = DEFAULT_START) -> DataFrame:
+    """Rows whose cursor is at or after the bookmark (inclusive), plus rows with a NULL cursor.
+
+    ``bookmark`` is an instant, or a bookmark table whose ``feed`` row gives it
+    (``default`` when that row or its cursor is missing). On a stored cursor
+    column the comparison is pushed into the scan.
+    """
+    if isinstance(bookmark, DataFrame):
+        bookmark = read_bookmark(bookmark, feed, default)
     c = F.col(cursor) if isinstance(cursor, str) else cursor
     return df.where(c.isNull() | (c >= F.lit(bookmark)))
 

@@ -66,14 +66,15 @@ def page_starts(pages: DataFrame) -> DataFrame:
 
 
 def bookmark_advance(starts: DataFrame, state: DataFrame, feed: str = "events",
-                     horizon: dt.datetime | None = None, updated_at=None) -> DataFrame:
+                     horizon: dt.datetime | None = None, updated_at=None, cursor_col: str = "start") -> DataFrame:
     """The new bookmark table: the feed's cursor becomes the greater of its old
-    value and the latest start (NULLs ignored, starts past ``horizon`` ignored).
-    Other feeds keep their row. ``changed`` tells whether the cursor moved."""
-    usable = starts.where(F.col("start").isNotNull())
+    value and the latest ``cursor_col`` value (NULLs ignored, values past
+    ``horizon`` ignored). Other feeds keep their row. ``changed`` tells whether
+    the cursor moved."""
+    usable = starts.where(F.col(cursor_col).isNotNull())
     if horizon is not None:
-        usable = usable.where(F.col("start") <= F.lit(horizon))
-    latest = usable.agg(F.max("start").alias("latest")).withColumn("feed", F.lit(feed))
+        usable = usable.where(F.col(cursor_col) <= F.lit(horizon))
+    latest = usable.agg(F.max(cursor_col).alias("latest")).withColumn("feed", F.lit(feed))
     old = state.select("feed", F.col("cursor").alias("old_cursor"), "updated_at")
     merged = old.join(latest, "feed", "full")
     new_cursor = F.when(

@@ -95,3 +95,22 @@ def test_price_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(staging.stg_event_prices(tables.read_landed_events(spark, root)))
     read = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "priceRanges" in read and "description" not in read and "_embedded_venues" not in read
+
+
+def test_mart_plans_join_on_the_event_key(spark, data_dir):
+    from marquee.plans import marts
+
+    root = os.path.join(data_dir, "sf0.01")
+    st = staging.build_staging(tables.read_landed_events(spark, root), tables.read_state_regions(spark, root))
+    for name, df in marts.build_marts(st).items():
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_page_scan_parses_each_body_once(spark, data_dir):
+    from marquee.sources import pages
+
+    root = os.path.join(data_dir, "sf0.01")
+    plan = _plan(pages.page_records(tables.read_feed_pages(spark, root)))
+    assert plan.count("parseJson") == 1 and plan.count("from_json(") == 1

@@ -73,7 +73,8 @@ def new_marker() -> str:
 
 def _first_char(text: Column) -> Column:
     """The first character after JSON white space (space, tab, line feed, return)."""
-    return F.substring(F.ltrim(text, F.lit(" \t\n\r")), 1, 1)
+    # Anchored at the start, so the match stops at the first other character.
+    return F.regexp_extract(text, r"(?s)^[ \t\n\r]*(.)", 1)
 
 
 def _wrapped(text: Column, marker: str) -> Column:

@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import sys
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -30,6 +32,10 @@ from pyspark.sql.types import StringType
 
 from marquee.functions import derive
 
+# Code of this module runs in executor Python workers; ship it with the task
+# by value so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def canonical_json(value) -> str:
     """One text per JSON value: sorted keys, no white space, one spelling per number."""

@@ -141,10 +141,11 @@ def stream_current_event_status(spark: SparkSession, pages_path: str, checkpoint
     return publish.read_current(spark, table_path).select("event_id", "status_code", "as_of", "page_id")
 
 
-def stream_ingest(spark: SparkSession, pages_path: str, checkpoint: str, work: str, state: DataFrame,
-                  max_files_per_trigger: int | None = None, every: str | None = None):
-    """Resumable ingest: each micro-batch of new responses is landed (repeats
-    skipped) and the bookmark saved after it; returns the landed raw rows."""
+def ingest_stream(spark: SparkSession, responses: DataFrame, checkpoint: str, work: str, state: DataFrame,
+                  every: str | None = None):
+    """Land a stream of responses (stored-response layout) batch by batch: each
+    micro-batch is landed with repeats skipped and the bookmark saved after it.
+    Returns the landed raw rows, or the running query with ``every``."""
     from marquee.plans.refresh import ingest_event_pages
     from marquee.sinks import landing
 
@@ -157,15 +158,31 @@ def stream_ingest(spark: SparkSession, pages_path: str, checkpoint: str, work: s
         ingest_event_pages(spark, batch, current_state, landing_path, state_path,
                            f"{work}/quarantine", dt.datetime.now(dt.timezone.utc))
 
-    query = _run(read_pages_stream(spark, pages_path, max_files_per_trigger).writeStream.foreachBatch(land),
-                 checkpoint, every)
+    query = _run(responses.writeStream.foreachBatch(land), checkpoint, every)
     if every:
         return query
     query.awaitTermination()
     return landing.read_landed(spark, landing_path)
 
 
+def stream_ingest(spark: SparkSession, pages_path: str, checkpoint: str, work: str, state: DataFrame,
+                  max_files_per_trigger: int | None = None, every: str | None = None):
+    """Resumable ingest of stored responses as files arrive under ``pages_path``."""
+    return ingest_stream(spark, read_pages_stream(spark, pages_path, max_files_per_trigger), checkpoint, work,
+                         state, every)
+
+
+def stream_feed_ingest(spark: SparkSession, checkpoint: str, work: str, state: DataFrame,
+                       every: str | None = None, **feed_options):
+    """Resumable ingest straight from the paged feed, read by time slices on
+    executors (``sources.paged_feed.stream_paged_feed`` options)."""
+    from marquee.sources import paged_feed
+
+    responses = paged_feed.as_stored_responses(paged_feed.stream_paged_feed(spark, "events", **feed_options))
+    return ingest_stream(spark, responses, checkpoint, work, state, every)
+
+
 __all__ = [
     "read_pages_stream", "landing_counts", "stream_landing_counts", "latest_status", "merge_status",
-    "stream_current_event_status", "stream_ingest",
+    "stream_current_event_status", "ingest_stream", "stream_ingest", "stream_feed_ingest",
 ]

@@ -15,22 +15,27 @@ from pyspark.sql import functions as F
 
 from marquee.functions import parsing
 from marquee.operators import history
-from marquee.operators.relational import broadcast_if_small
 from marquee.sources import pages as page_src
 
 DEFAULT_START = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def read_bookmark(state: DataFrame, feed: str = "events", default: dt.datetime = DEFAULT_START) -> dt.datetime:
-    """The saved cursor of a feed (one value), or ``default`` when missing or NULL."""
+def saved_cursor(state: DataFrame, feed: str = "events") -> dt.datetime | None:
+    """The saved cursor of a feed as one aware instant, or None when missing or NULL."""
     row = state.where(F.col("feed") == feed).select(
         F.date_format(F.col("cursor"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("c")
     ).first()
     if row is None or row["c"] is None:
-        return default
+        return None
     return dt.datetime.fromisoformat(row["c"])
 
 
+def read_bookmark(state: DataFrame, feed: str = "events", default: dt.datetime = DEFAULT_START) -> dt.datetime:
+    """The saved cursor of a feed (one value), or ``default`` when missing or NULL."""
+    saved = saved_cursor(state, feed)
+    return default if saved is None else saved
+
+
 def scan_incremental(df: DataFrame, cursor, bookmark, feed: str = "events",
                      default: dt.datetime = DEFAULT_START) -> DataFrame:
     """Rows whose cursor is at or after the bookmark (inclusive), plus rows with a NULL cursor.
@@ -74,9 +79,15 @@ def bookmark_advance(starts: DataFrame, state: DataFrame, feed: str = "events",
     usable = starts.where(F.col(cursor_col).isNotNull())
     if horizon is not None:
         usable = usable.where(F.col(cursor_col) <= F.lit(horizon))
-    latest = usable.agg(F.max(cursor_col).alias("latest")).withColumn("feed", F.lit(feed))
-    old = state.select("feed", F.col("cursor").alias("old_cursor"), "updated_at")
-    merged = old.join(latest, "feed", "full")
+    # The old rows and the one-row latest start meet in a single aggregate by
+    # feed (no join), so a feed missing from the state still gets its row.
+    latest = usable.agg(F.max(cursor_col).alias("c")).select(
+        F.lit(feed).alias("feed"), F.lit(None).cast("timestamp").alias("old"), F.col("c").alias("new"),
+        F.lit(None).cast("timestamp").alias("at"))
+    old = state.select("feed", F.col("cursor").alias("old"), F.lit(None).cast("timestamp").alias("new"),
+                       F.col("updated_at").alias("at"))
+    merged = old.unionByName(latest).groupBy("feed").agg(
+        F.max("old").alias("old_cursor"), F.max("new").alias("latest"), F.max("at").alias("updated_at"))
     new_cursor = F.when(
         F.col("feed") == feed, F.greatest(F.col("old_cursor"), F.col("latest"))
     ).otherwise(F.col("old_cursor"))
@@ -106,14 +117,12 @@ def bookmark_history(pages: DataFrame, state: DataFrame, feed: str = "events") -
         F.min("fetched_at").alias("first_fetched_at")
     )
     starts = page_starts(pages).groupBy("crawl_id").agg(F.max("start").alias("max_start"))
-    per_run = runs.join(starts, "crawl_id", "left").withColumn("__feed", F.lit(feed))
-    # The saved cursor joins as a one-row side (feed names are unique).
-    saved = state.where(F.col("feed") == feed).select(F.col("feed").alias("__feed"),
-                                                      F.col("cursor").alias("__saved"))
-    with_saved = per_run.join(broadcast_if_small(saved, 1), "__feed", "left")
+    per_run = runs.join(starts, "crawl_id", "left")
+    # The saved cursor is one value (feed names are unique).
+    saved = F.lit(saved_cursor(state, feed)).cast("timestamp")
     # The running maximum over runs in order, computed chunk-wise in parallel.
-    running = history.running_max(with_saved, ["first_fetched_at", "crawl_id"], "max_start", "__run")
-    after = F.greatest(F.col("__saved"), F.col("__run"))
+    running = history.running_max(per_run, ["first_fetched_at", "crawl_id"], "max_start", "__run")
+    after = F.greatest(saved, F.col("__run"))
     return running.select("crawl_id", "first_fetched_at", "max_start", after.alias("cursor_after"))
 
 

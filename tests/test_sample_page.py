@@ -112,3 +112,11 @@ def test_bookmark_never_moves_back(spark):
 
 def test_sample_is_valid_json():
     assert json.loads(json.dumps(SAMPLE_PAGE))["_embedded"]["events"][0]["id"] == "E1"
+
+
+def test_bookmark_added_for_a_missing_feed(spark):
+    feed = spark.createDataFrame([page_row()], PAGES_DDL)
+    state = spark.createDataFrame([("venues", None, dt.datetime(2024, 1, 1, tzinfo=UTC))],
+                                  "feed string, cursor timestamp, updated_at timestamp")
+    got = {r["feed"]: (r["cursor"], r["changed"]) for r in bookmarks.advance_bookmark(feed, state).collect()}
+    assert got == {"venues": (None, False), "events": (dt.datetime(2024, 7, 5, 1), True)}

@@ -2,8 +2,10 @@
 
 Only the new raw rows are parsed and unnested. Their staging rows are merged
 into the existing tables (rows already present are dropped by a null-safe
-anti-join), and mart rows are rebuilt only for events that gained staging
-rows; other mart rows are carried over. The performer table needs two side
+anti-join); tables that only gain rows store just the added rows in a new
+folder, their version being the list of folders recorded at commit. Mart rows
+are rebuilt only for events that gained staging rows; other mart rows are
+carried over. The performer table needs two side
 tables kept with the staging tables: the distinct performer items and the
 distinct performer classes, because a class first seen on a new row reaches
 old events that list the same performer. All new versions share one version
@@ -34,6 +36,12 @@ SIDE_TABLES = {
 }
 SIMPLE_STAGING = ["stg_event", "stg_event_prices", "stg_event_classifications", "stg_event_presales",
                   "stg_event_venues"]
+# Tables that only ever gain rows: a refresh writes just the added rows and the
+# table's version becomes its earlier folders plus that one. The venue table is
+# rewritten because it is stored in venue order; the performer table and the
+# marts because rows are replaced.
+APPENDED = ["stg_event", "stg_event_prices", "stg_event_classifications", "stg_event_presales",
+            "attraction_items", "attraction_classes"]
 
 
 # Largest key set that is broadcast to narrow the existing rows before a comparison.
@@ -71,14 +79,22 @@ def full_state(spark: SparkSession, raw: DataFrame, regions: DataFrame | None, r
     return written
 
 
-def _read(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
-    ddl = schemas.TABLE_SCHEMAS.get(name) or SIDE_TABLES[name]
-    return spark.read.schema(ddl).parquet(paths[name])
+def _ddl(name: str) -> str:
+    return schemas.TABLE_SCHEMAS.get(name) or SIDE_TABLES[name]
 
 
-def incremental_refresh(spark: SparkSession, current: dict[str, str], new_raw: DataFrame,
-                        regions: DataFrame | None, root: str) -> dict[str, str]:
-    """Fold ``new_raw`` into the tables at ``current``; returns the new version paths."""
+def _read(spark: SparkSession, paths: dict, name: str) -> DataFrame:
+    return publish.read_parts(spark, paths[name], _ddl(name))
+
+
+def _as_list(paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def incremental_refresh(spark: SparkSession, current: dict, new_raw: DataFrame,
+                        regions: DataFrame | None, root: str) -> dict[str, list[str]]:
+    """Fold ``new_raw`` into the tables at ``current`` (table -> folder or folders);
+    returns table -> the folders of its new version, as recorded in the commit."""
     version = publish.new_version_name()
     cur = {name: _read(spark, current, name) for name in current}
     built = staging.build_staging(new_raw, regions)
@@ -109,8 +125,14 @@ def incremental_refresh(spark: SparkSession, current: dict[str, str], new_raw: D
 
     merged["attraction_items"] = cur["attraction_items"].unionByName(new_items)
     merged["attraction_classes"] = all_classes
-    ddls = {**{n: schemas.TABLE_SCHEMAS[n] for n in refresh.STAGING_TABLES}, **SIDE_TABLES}
-    written = publish.publish_tables(spark, root, merged, ddls, version=version, commit=False)
+
+    # Appended tables get only their new rows written; the rest are rewritten.
+    deltas = {"attraction_items": new_items, "attraction_classes": new_classes,
+              **{n: added[n] for n in APPENDED if n in added}}
+    to_write = {n: (deltas[n] if n in APPENDED else df) for n, df in merged.items()}
+    ddls = {n: _ddl(n) for n in to_write}
+    new_folders = publish.publish_tables(spark, root, to_write, ddls, version=version, commit=False)
+    written = {n: (_as_list(current[n]) + [p] if n in APPENDED else [p]) for n, p in new_folders.items()}
 
     # Marts: rebuild rows only for events that gained staging rows.
     staged = {n: _read(spark, written, n) for n in refresh.STAGING_TABLES}
@@ -125,10 +147,11 @@ def incremental_refresh(spark: SparkSession, current: dict[str, str], new_raw: D
         staged["stg_event_attractions"].join(touched_attr, "event_id", "left_semi"))
     attractions = cur["prod_event_attractions"].join(touched_attr, "event_id", "left_anti") \
         .unionByName(attractions_new)
-    written.update(publish.publish_tables(spark, root, {
+    marts_written = publish.publish_tables(spark, root, {
         "prod_event_details": details, "prod_event_attractions": attractions,
-    }, {n: schemas.TABLE_SCHEMAS[n] for n in refresh.MART_TABLES}, version=version, commit=False))
-    publish.commit_version(spark, root, version)
+    }, {n: schemas.TABLE_SCHEMAS[n] for n in refresh.MART_TABLES}, version=version, commit=False)
+    written.update({n: [p] for n, p in marts_written.items()})
+    publish.commit_version(spark, root, version, written)
     return written
 
 

@@ -28,10 +28,11 @@ STAGING_TABLES = [
 MART_TABLES = ["prod_event_details", "prod_event_attractions"]
 
 
-def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """(table_name, row_count) of written tables, counted from the stored files."""
+def table_counts(spark: SparkSession, paths: dict) -> DataFrame:
+    """(table_name, row_count) of written tables (one folder or several each),
+    counted from the stored files."""
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+        publish.read_parts(spark, path).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name, path in paths.items()
     ]

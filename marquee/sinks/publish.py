@@ -93,10 +93,44 @@ def read_current(spark: SparkSession, table_path: str, ddl: str | None = None) -
 COMMITS = "_commits"
 
 
-def commit_version(spark: SparkSession, root: str, version: str) -> None:
-    """Mark a version of a set of tables as complete (an empty marker file)."""
+def commit_version(spark: SparkSession, root: str, version: str,
+                   parts: dict[str, list[str]] | None = None) -> None:
+    """Mark a version of a set of tables as complete.
+
+    ``parts`` names, per table, the folders that make up its version when it is
+    the union of several writes (an appended table: its earlier folders plus
+    the rows added by this run); other tables are read from their own folder
+    of this version.
+    """
+    import json
+
     fs, hpath, jvm = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
-    fs.create(hpath, False).close()
+    out = fs.create(hpath, False)
+    try:
+        if parts:
+            out.write(bytearray(json.dumps({"parts": parts}, sort_keys=True).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def committed_parts(spark: SparkSession, root: str, version: str) -> dict[str, list[str]]:
+    """The per-table folder lists recorded by a commit (empty when none)."""
+    import json
+
+    fs, hpath, jvm = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
+    stream = fs.open(hpath)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)["parts"] if text else {}
+
+
+def read_parts(spark: SparkSession, paths, ddl: str | None = None) -> DataFrame:
+    """A table stored as one folder or as the union of several folders."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    reader = spark.read if ddl is None else spark.read.schema(ddl)
+    return reader.parquet(*paths)
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
@@ -140,11 +174,13 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
 def read_committed(spark: SparkSession, root: str, name: str, ddl: str | None = None) -> DataFrame:
     """A table as of the newest committed version of its set that contains it."""
     for version in reversed(committed_versions(spark, root)):
+        parts = committed_parts(spark, root, version)
+        if name in parts:
+            return read_parts(spark, parts[name], ddl)
         path = f"{root.rstrip('/')}/{name}/{version}"
         fs, hpath, jvm = _fs(spark, f"{path}/_SUCCESS")
         if fs.exists(hpath):
-            reader = spark.read if ddl is None else spark.read.schema(ddl)
-            return reader.parquet(path)
+            return read_parts(spark, path, ddl)
     raise FileNotFoundError(f"no committed version of {name} under {root}")
 
 

@@ -76,7 +76,12 @@ def test_incremental_equals_full_rebuild(spark, data_dir, scratch, folder):
     after = incremental.incremental_refresh(spark, state, raw.where(h >= F.lit(split)), regions, f"{scratch}/inc")
     full = refresh.refresh_all_tables(spark, raw, regions, f"{scratch}/full")
     for name in schemas.TABLE_SCHEMAS:
-        assert _multiset(spark.read.parquet(after[name])) == _multiset(spark.read.parquet(full[name])), name
+        assert _multiset(publish.read_parts(spark, after[name])) == _multiset(spark.read.parquet(full[name])), name
+        assert _multiset(publish.read_committed(spark, f"{scratch}/inc", name)) == \
+            _multiset(spark.read.parquet(full[name])), name
+    # Tables that only gain rows keep their earlier folder and add one for the new rows.
+    for name in incremental.APPENDED:
+        assert len(after[name]) == 2 and after[name][0] == state[name], name
 
 
 def test_pages_to_marts_rerun_lands_nothing(spark, data_dir, scratch):

@@ -590,3 +590,11 @@ SELECT venue_id, count(DISTINCT vp.event_id) AS priced_events, min(event_price_m
   max(event_price_max) AS max_price, avg((event_price_min + event_price_max) / 2) AS avg_midpoint
 FROM vp JOIN p ON p.event_id = vp.event_id GROUP BY venue_id
 """)
+
+# The typed event columns of each event's most recently landed row.
+CURRENT_EVENTS_SQL = staging.STG_EVENT_SQL.replace(
+    "  r.region AS event_place_region\nFROM landed_events LEFT JOIN",
+    "  r.region AS event_place_region, landed_file AS last_landed_file\n"
+    "FROM (SELECT * FROM landed_events QUALIFY row_number() OVER (PARTITION BY id\n"
+    "      ORDER BY year DESC, month DESC, day DESC, hour DESC, landed_file DESC) = 1) landed_events LEFT JOIN",
+)

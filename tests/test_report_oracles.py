@@ -36,6 +36,7 @@ CASES = {
     "status_changes": reports.STATUS_CHANGES_SQL,
     "records_since_bookmark": reports.RECORDS_SINCE_BOOKMARK_SQL,
     "venue_price_levels": reports.VENUE_PRICE_LEVELS_SQL,
+    "current_events": reports.CURRENT_EVENTS_SQL,
 }
 
 

@@ -598,3 +598,21 @@ CURRENT_EVENTS_SQL = staging.STG_EVENT_SQL.replace(
     "FROM (SELECT * FROM landed_events QUALIFY row_number() OVER (PARTITION BY id\n"
     "      ORDER BY year DESC, month DESC, day DESC, hour DESC, landed_file DESC) = 1) landed_events LEFT JOIN",
 )
+
+VENUE_CATALOG_SQL = f"""
+WITH items AS (
+  SELECT v.id AS venue_id, landed_file, year, month, day, hour, v.name AS name, v.city.name AS city,
+    v.state.name AS state, v.country.countrycode AS country_code,
+    {staging.number_text_sql('v.location.latitude')} AS latitude, {staging.number_text_sql('v.location.longitude')} AS longitude
+  FROM (SELECT landed_file, year, month, day, hour, unnest(_embedded_venues) AS v FROM landed_events)
+  WHERE v.id IS NOT NULL
+), per_file AS (
+  SELECT venue_id, landed_file, min(year) AS y, min(month) AS mo, min(day) AS d, min(hour) AS h,
+    max(name) AS name, max(city) AS city, max(state) AS state, max(country_code) AS country_code,
+    max(latitude) AS latitude, max(longitude) AS longitude
+  FROM items GROUP BY venue_id, landed_file
+)
+SELECT venue_id, name, city, state, country_code, latitude, longitude, landed_file AS last_landed_file
+FROM per_file
+QUALIFY row_number() OVER (PARTITION BY venue_id ORDER BY y DESC, mo DESC, d DESC, h DESC, landed_file DESC) = 1
+"""

@@ -201,33 +201,36 @@ TIMESTAMP_TEXT_SQL = r"'^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\
 NUMBER_TEXT_SQL = r"'^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'"
 
 
-def _ts_sql(expr: str) -> str:
+def timestamp_text_sql(expr: str) -> str:
+    """DuckDB expression: the timestamp rule applied to ``expr``."""
     return (f"CASE WHEN regexp_full_match({expr}, {TIMESTAMP_TEXT_SQL}) "
             f"THEN try_cast({expr} AS TIMESTAMPTZ) END")
 
 
-def _date_sql(expr: str) -> str:
+def date_text_sql(expr: str) -> str:
+    """DuckDB expression: the date rule applied to ``expr``."""
     return f"CASE WHEN regexp_full_match({expr}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_cast({expr} AS DATE) END"
 
 
-def _num_sql(expr: str) -> str:
+def number_text_sql(expr: str) -> str:
+    """DuckDB expression: the number rule applied to ``expr``."""
     return f"CASE WHEN regexp_full_match({expr}, {NUMBER_TEXT_SQL}) THEN try_cast({expr} AS DOUBLE) END"
 
 
 STG_EVENT_SQL = f"""
 SELECT DISTINCT id AS event_id, name AS event_name, type AS event_type, locale AS event_locale,
   ticketing_id AS event_ticketing_id, info AS event_info, description AS event_description,
-  coalesce({_ts_sql('dates_start_dateTime')},
-           CAST({_date_sql('dates_start_localDate')} AS TIMESTAMPTZ)) AS event_start_datetime,
-  {_date_sql('dates_end_localDate')} AS event_end_local_date,
-  {_ts_sql('dates_end_dateTime')} AS event_end_datetime,
+  coalesce({timestamp_text_sql('dates_start_dateTime')},
+           CAST({date_text_sql('dates_start_localDate')} AS TIMESTAMPTZ)) AS event_start_datetime,
+  {date_text_sql('dates_end_localDate')} AS event_end_local_date,
+  {timestamp_text_sql('dates_end_dateTime')} AS event_end_datetime,
   dates_timezone AS event_timezone, dates_status_code AS event_status_code,
   dates_spanMultipleDays AS event_span_multiple_days,
   ageRestrictions_legalAgeEnforced AS event_legal_age_enforced,
   ticketing_safeTix_enabled AS event_safeTix_enabled,
-  {_ts_sql('sales_public_startDateTime')} AS event_sales_start_datetime,
-  {_ts_sql('sales_public_endDateTime')} AS event_sales_end_datetime,
-  {_date_sql('dates_start_localDate')} AS event_start_local_date,
+  {timestamp_text_sql('sales_public_startDateTime')} AS event_sales_start_datetime,
+  {timestamp_text_sql('sales_public_endDateTime')} AS event_sales_end_datetime,
+  {date_text_sql('dates_start_localDate')} AS event_start_local_date,
   promoter_name AS event_promoter, place_city_name AS event_place_city_name,
   place_country_name AS event_place_country_name, place_state_name AS event_place_state_name,
   place_location_longitude AS event_place_location_longitude,
@@ -254,8 +257,8 @@ WHERE c."primary"
 """
 
 STG_EVENT_PRESALES_SQL = f"""
-SELECT DISTINCT event_id, {_ts_sql('p.startdatetime')} AS event_presale_startdatetime,
-  {_ts_sql('p.enddatetime')} AS event_presale_enddatetime, p.name AS event_presale_name
+SELECT DISTINCT event_id, {timestamp_text_sql('p.startdatetime')} AS event_presale_startdatetime,
+  {timestamp_text_sql('p.enddatetime')} AS event_presale_enddatetime, p.name AS event_presale_name
 FROM (SELECT id AS event_id, unnest(sales_presales) AS p FROM landed_events)
 """
 
@@ -263,7 +266,7 @@ STG_EVENT_VENUES_SQL = f"""
 SELECT DISTINCT event_id, v.id AS venue_id, v.name AS venue_name, v.postalcode AS venue_postal_code,
   v.city.name AS venue_city, v.state.name AS venue_state, v.state.statecode AS venue_state_code,
   v.country.name AS venue_country, v.country.countrycode AS venue_country_code,
-  {_num_sql('v.location.latitude')} AS venue_latitude, {_num_sql('v.location.longitude')} AS venue_longitude,
+  {number_text_sql('v.location.latitude')} AS venue_latitude, {number_text_sql('v.location.longitude')} AS venue_longitude,
   v.locale AS venue_locale, v.timezone AS venue_timezone, v.type AS venue_type
 FROM (SELECT id AS event_id, unnest(_embedded_venues) AS v FROM landed_events)
 """

@@ -37,6 +37,7 @@ CASES = {
     "records_since_bookmark": reports.RECORDS_SINCE_BOOKMARK_SQL,
     "venue_price_levels": reports.VENUE_PRICE_LEVELS_SQL,
     "current_events": reports.CURRENT_EVENTS_SQL,
+    "venue_catalog": reports.VENUE_CATALOG_SQL,
 }
 
 

@@ -616,3 +616,19 @@ SELECT venue_id, name, city, state, country_code, latitude, longitude, landed_fi
 FROM per_file
 QUALIFY row_number() OVER (PARTITION BY venue_id ORDER BY y DESC, mo DESC, d DESC, h DESC, landed_file DESC) = 1
 """
+
+PRICE_CHANGES_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (id, landed_file) id, landed_file, year, month, day, hour,
+    list_sort(coalesce(list_transform(priceRanges,
+      lambda p: {'type': p.type, 'currency': p.currency, 'min': p.min, 'max': p.max}), [])) AS prices
+  FROM landed_events
+), o AS (
+  SELECT *, lag(prices) OVER w AS prev, row_number() OVER w AS n FROM f
+  WINDOW w AS (PARTITION BY id ORDER BY year, month, day, hour, landed_file)
+)
+SELECT id AS event_id, landed_file,
+  list_max(list_filter(list_transform(prev, lambda p: p.max), lambda m: m IS NOT NULL AND NOT isnan(m))) AS old_top,
+  list_max(list_filter(list_transform(prices, lambda p: p.max), lambda m: m IS NOT NULL AND NOT isnan(m))) AS new_top
+FROM o WHERE n > 1 AND prices IS DISTINCT FROM prev
+"""

@@ -38,6 +38,7 @@ CASES = {
     "venue_price_levels": reports.VENUE_PRICE_LEVELS_SQL,
     "current_events": reports.CURRENT_EVENTS_SQL,
     "venue_catalog": reports.VENUE_CATALOG_SQL,
+    "price_changes": reports.PRICE_CHANGES_SQL,
 }
 
 

@@ -39,6 +39,7 @@ CASES = {
     "current_events": reports.CURRENT_EVENTS_SQL,
     "venue_catalog": reports.VENUE_CATALOG_SQL,
     "price_changes": reports.PRICE_CHANGES_SQL,
+    "landed_file_duplicates": reports.LANDED_FILE_DUPLICATES_SQL,
 }
 
 

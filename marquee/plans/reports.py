@@ -655,3 +655,24 @@ SELECT landed_file, rows,
   first_value(landed_file) OVER (PARTITION BY content ORDER BY y, mo, d, h, landed_file) <> landed_file AS is_repeat
 FROM f
 """
+
+# Stored responses: a usable page has status 200 and a body that is one JSON object.
+_USABLE_SQL = ("http_status = 200 AND body IS NOT NULL AND NOT regexp_full_match(body, '[\\s\\p{Z}]*') "
+               "AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END")
+
+QUARANTINE_BAD_PAGES_SQL = f"""
+SELECT page_id, crawl_id, feed, http_status, fetched_at,
+  CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
+       WHEN body IS NULL OR regexp_full_match(body, '[\\s\\p{{Z}}]*') THEN 'no_body'
+       ELSE 'unparsable' END AS reason
+FROM feed_pages WHERE NOT ({_USABLE_SQL})
+"""
+
+PAGE_MANIFEST_SQL = f"""
+SELECT page_id, feed,
+  CAST(coalesce(json_array_length(body, '$._embedded.' || feed), 0) AS INTEGER) AS record_count,
+  json_extract_string(body, '$._links.next.href') IS NULL AS end_of_stream,
+  CASE WHEN feed = 'events' THEN json_extract_string(body, '$._embedded.events[#-1].dates.start.dateTime') END
+    AS bookmark
+FROM feed_pages WHERE {_USABLE_SQL}
+"""

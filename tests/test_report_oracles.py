@@ -40,6 +40,8 @@ CASES = {
     "venue_catalog": reports.VENUE_CATALOG_SQL,
     "price_changes": reports.PRICE_CHANGES_SQL,
     "landed_file_duplicates": reports.LANDED_FILE_DUPLICATES_SQL,
+    "quarantine_bad_pages": reports.QUARANTINE_BAD_PAGES_SQL,
+    "page_manifest": reports.PAGE_MANIFEST_SQL,
 }
 
 
@@ -48,3 +50,22 @@ CASES = {
 def test_report_matches_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     assert_same(getattr(jobs, name)(spark, root), duck(root), CASES[name])
+
+
+def test_quarantine_sql_on_made_up_responses(spark, scratch):
+    from sample_feed import NO_BODY, PAGES_DDL, page_row
+
+    from marquee.sources import pages
+
+    # Made-up responses covering each reason, plus usable pages.
+    rows = [page_row(1), page_row(2, status=503, body='{"fault": "busy"}'), page_row(3, body="  \n "),
+            page_row(4, body=NO_BODY), page_row(5, body='{"_embedded": {"events": [{"id": "E1"}'),
+            page_row(6, body="<html>oops</html>"), page_row(7, body='[{"id": 1}]'), page_row(8, body='"x"'),
+            page_row(9, body='{"a": 1} trailing'), page_row(10, body='{"_links": {}}')]
+    df = spark.createDataFrame(rows, PAGES_DDL)
+    df.write.parquet(f"{scratch}/feed_pages.parquet")
+    for name in ("landed_events", "feed_state", "state_regions"):
+        spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/{name}.parquet")
+    con = duck(scratch)
+    assert_same(pages.quarantine_bad_pages(df), con, reports.QUARANTINE_BAD_PAGES_SQL)
+    assert_same(pages.page_manifest(df), con, reports.PAGE_MANIFEST_SQL)

@@ -676,3 +676,17 @@ SELECT page_id, feed,
     AS bookmark
 FROM feed_pages WHERE {_USABLE_SQL}
 """
+
+PAGE_RECORDS_SQL = f"""
+WITH p AS (
+  SELECT page_id, fetched_at, json_extract(body, '$._embedded.events[*]') AS recs
+  FROM feed_pages WHERE feed = 'events' AND {_USABLE_SQL}
+), r AS (
+  SELECT page_id, fetched_at, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM p
+)
+SELECT page_id, CAST(i - 1 AS INTEGER) AS position, json_extract_string(rec, '$.id') AS event_id,
+  json_extract_string(rec, '$.dates.start.dateTime') AS start_datetime_text,
+  json_extract_string(rec, '$.dates.start.localDate') AS start_local_date_text,
+  json_extract_string(rec, '$.dates.status.code') AS status_code, fetched_at
+FROM r
+"""

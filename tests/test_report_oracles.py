@@ -42,6 +42,7 @@ CASES = {
     "landed_file_duplicates": reports.LANDED_FILE_DUPLICATES_SQL,
     "quarantine_bad_pages": reports.QUARANTINE_BAD_PAGES_SQL,
     "page_manifest": reports.PAGE_MANIFEST_SQL,
+    "page_records": reports.PAGE_RECORDS_SQL,
 }
 
 

@@ -690,3 +690,41 @@ SELECT page_id, CAST(i - 1 AS INTEGER) AS position, json_extract_string(rec, '$.
   json_extract_string(rec, '$.dates.status.code') AS status_code, fetched_at
 FROM r
 """
+
+_VENUE_FIELDS = [("id", "$.id"), ("name", "$.name"), ("type", "$.type"), ("locale", "$.locale"),
+                 ("timezone", "$.timezone"), ("postalCode", "$.postalCode"), ("city_name", "$.city.name"),
+                 ("state_name", "$.state.name"), ("state_stateCode", "$.state.stateCode"),
+                 ("country_name", "$.country.name"), ("country_countryCode", "$.country.countryCode"),
+                 ("location_latitude", "$.location.latitude"), ("location_longitude", "$.location.longitude"),
+                 ("url", "$.url"), ("address_line1", "$.address.line1")]
+
+INGEST_VENUE_FEED_SQL = f"""
+WITH p AS (
+  SELECT page_id, json_extract(body, '$._embedded.venues[*]') AS recs
+  FROM feed_pages WHERE feed = 'venues' AND {_USABLE_SQL}
+), r AS (
+  SELECT page_id, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM p
+)
+SELECT page_id, CAST(i - 1 AS INTEGER) AS position,
+  {", ".join(f"json_extract_string(rec, '{path}') AS {name}" for name, path in _VENUE_FIELDS)}
+FROM r
+"""
+
+CRAWL_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT *, ({_USABLE_SQL}) AS ok,
+    CASE WHEN {_USABLE_SQL} THEN coalesce(json_array_length(body, '$._embedded.' || feed), 0) END AS n,
+    CASE WHEN {_USABLE_SQL} THEN json_extract_string(body, '$._links.next.href') IS NULL END AS ends
+  FROM feed_pages
+), req AS (
+  SELECT crawl_id, count(*) AS requests
+  FROM (SELECT DISTINCT crawl_id, request_start, request_page FROM feed_pages) GROUP BY crawl_id
+)
+SELECT c.crawl_id, min(feed) AS feed, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+  count(*) AS responses, count(*) FILTER (WHERE ok) AS valid_pages,
+  count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS error_responses,
+  count(*) FILTER (WHERE http_status = 200 AND NOT ok) AS unparsable,
+  CAST(coalesce(sum(n), 0) AS BIGINT) AS records, count(*) - max(requests) AS retries,
+  coalesce(bool_or(ends), false) AS reached_end
+FROM c JOIN req ON req.crawl_id = c.crawl_id GROUP BY c.crawl_id
+"""

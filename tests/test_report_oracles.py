@@ -43,6 +43,8 @@ CASES = {
     "quarantine_bad_pages": reports.QUARANTINE_BAD_PAGES_SQL,
     "page_manifest": reports.PAGE_MANIFEST_SQL,
     "page_records": reports.PAGE_RECORDS_SQL,
+    "ingest_venue_feed": reports.INGEST_VENUE_FEED_SQL,
+    "crawl_summary": reports.CRAWL_SUMMARY_SQL,
 }
 
 

@@ -728,3 +728,31 @@ SELECT c.crawl_id, min(feed) AS feed, min(fetched_at) AS first_fetched_at, max(f
   coalesce(bool_or(ends), false) AS reached_end
 FROM c JOIN req ON req.crawl_id = c.crawl_id GROUP BY c.crawl_id
 """
+
+PAGE_NEXT_CURSOR_SQL = f"""
+WITH p AS (
+  SELECT page_id, crawl_id, fetched_at, json_extract_string(body, '$._links.next.href') AS href,
+    json_extract_string(body, '$._embedded.events[*].dates.start.dateTime') AS starts
+  FROM feed_pages WHERE feed = 'events' AND {_USABLE_SQL}
+), q AS (
+  SELECT *,
+    CASE WHEN regexp_matches(href, '[?&]startDateTime=')
+         THEN url_decode(regexp_extract(href, '[?&]startDateTime=([^&#]*)', 1)) END AS link_start,
+    CASE WHEN regexp_matches(href, '[?&]page=')
+         THEN try_cast(regexp_extract(href, '[?&]page=([^&#]*)', 1) AS INTEGER) END AS link_page,
+    list_filter(list_reverse(coalesce(starts, []))[1:20], lambda s: s IS NOT NULL AND s <> '')[1] AS anchor
+  FROM p
+), n AS (
+  SELECT page_id, crawl_id, fetched_at, href IS NOT NULL AS has_next,
+    CASE WHEN href IS NULL THEN NULL WHEN link_page = 5 THEN anchor ELSE link_start END AS next_start,
+    CASE WHEN href IS NULL THEN NULL WHEN link_page = 5 THEN 0 ELSE link_page END AS next_page,
+    href IS NOT NULL AND coalesce(link_page = 5, false) AND anchor IS NULL AS stalled
+  FROM q
+)
+SELECT page_id, crawl_id, next_start, CAST(next_page AS INTEGER) AS next_page, stalled,
+  CASE WHEN NOT has_next OR stalled THEN NULL ELSE EXISTS (
+    SELECT 1 FROM feed_pages o WHERE o.crawl_id = n.crawl_id AND o.request_start = n.next_start
+      AND o.request_page = n.next_page
+      AND (o.fetched_at > n.fetched_at OR (o.fetched_at = n.fetched_at AND o.page_id > n.page_id))) END AS followed
+FROM n
+"""

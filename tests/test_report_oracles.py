@@ -45,6 +45,7 @@ CASES = {
     "page_records": reports.PAGE_RECORDS_SQL,
     "ingest_venue_feed": reports.INGEST_VENUE_FEED_SQL,
     "crawl_summary": reports.CRAWL_SUMMARY_SQL,
+    "page_next_cursor": reports.PAGE_NEXT_CURSOR_SQL,
 }
 
 
@@ -72,3 +73,12 @@ def test_quarantine_sql_on_made_up_responses(spark, scratch):
     con = duck(scratch)
     assert_same(pages.quarantine_bad_pages(df), con, reports.QUARANTINE_BAD_PAGES_SQL)
     assert_same(pages.page_manifest(df), con, reports.PAGE_MANIFEST_SQL)
+
+
+def test_next_cursor_sql_with_rollovers(spark, data_dir):
+    from marquee.sources import pages, tables
+
+    root = os.path.join(data_dir, "sf0.1")
+    got = pages.page_next_cursor(tables.read_feed_pages(spark, root))
+    assert got.where("next_page = 0").count() > 0
+    assert_same(got, duck(root), reports.PAGE_NEXT_CURSOR_SQL)

@@ -756,3 +756,41 @@ SELECT page_id, crawl_id, next_start, CAST(next_page AS INTEGER) AS next_page, s
       AND (o.fetched_at > n.fetched_at OR (o.fetched_at = n.fetched_at AND o.page_id > n.page_id))) END AS followed
 FROM n
 """
+
+_RECORD_STARTS_SQL = f"""
+  SELECT crawl_id, unnest(json_extract_string(body, '$._embedded.events[*].dates.start.dateTime')) AS t
+  FROM feed_pages WHERE feed = 'events' AND {_USABLE_SQL}
+"""
+
+ADVANCE_BOOKMARK_SQL = f"""
+WITH s AS ({_RECORD_STARTS_SQL}),
+latest AS (SELECT max({staging.timestamp_text_sql('t')}) AS m FROM s),
+st AS (
+  SELECT feed, cursor FROM feed_state
+  UNION ALL SELECT 'events', CAST(NULL AS TIMESTAMPTZ) WHERE NOT EXISTS (SELECT 1 FROM feed_state WHERE feed = 'events')
+), n AS (
+  SELECT feed, cursor AS old,
+    CASE WHEN feed = 'events' THEN coalesce(greatest(cursor, (SELECT m FROM latest)), cursor, (SELECT m FROM latest))
+         ELSE cursor END AS cursor
+  FROM st
+)
+SELECT feed, cursor, old IS DISTINCT FROM cursor AS changed FROM n
+"""
+
+BOOKMARK_HISTORY_SQL = f"""
+WITH runs AS (
+  SELECT crawl_id, min(fetched_at) AS first_fetched_at FROM feed_pages WHERE feed = 'events' GROUP BY crawl_id
+), s AS ({_RECORD_STARTS_SQL}),
+m AS (SELECT crawl_id, max({staging.timestamp_text_sql('t')}) AS max_start FROM s GROUP BY crawl_id),
+saved AS (SELECT max(cursor) AS c FROM feed_state WHERE feed = 'events'),
+o AS (
+  SELECT runs.crawl_id, first_fetched_at, max_start,
+    max(max_start) OVER (ORDER BY first_fetched_at, runs.crawl_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+      AS run_max
+  FROM runs LEFT JOIN m ON m.crawl_id = runs.crawl_id
+)
+SELECT crawl_id, first_fetched_at, max_start,
+  CASE WHEN (SELECT c FROM saved) IS NULL THEN run_max WHEN run_max IS NULL THEN (SELECT c FROM saved)
+       ELSE greatest((SELECT c FROM saved), run_max) END AS cursor_after
+FROM o
+"""

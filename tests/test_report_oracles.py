@@ -46,6 +46,8 @@ CASES = {
     "ingest_venue_feed": reports.INGEST_VENUE_FEED_SQL,
     "crawl_summary": reports.CRAWL_SUMMARY_SQL,
     "page_next_cursor": reports.PAGE_NEXT_CURSOR_SQL,
+    "advance_bookmark": reports.ADVANCE_BOOKMARK_SQL,
+    "bookmark_history": reports.BOOKMARK_HISTORY_SQL,
 }
 
 

@@ -48,6 +48,8 @@ CASES = {
     "page_next_cursor": reports.PAGE_NEXT_CURSOR_SQL,
     "advance_bookmark": reports.ADVANCE_BOOKMARK_SQL,
     "bookmark_history": reports.BOOKMARK_HISTORY_SQL,
+    "stream_landing_counts": reports.STREAM_LANDING_COUNTS_SQL,
+    "stream_current_event_status": reports.STREAM_CURRENT_EVENT_STATUS_SQL,
 }
 
 

@@ -820,3 +820,23 @@ FROM r WHERE json_extract_string(rec, '$.id') IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY json_extract_string(rec, '$.id')
                            ORDER BY fetched_at DESC, page_id DESC, i DESC) = 1
 """
+
+
+def _table_row_counts_sql() -> str:
+    from marquee.plans import marts
+
+    statements = [
+        ("stg_event", staging.STG_EVENT_SQL), ("stg_event_prices", staging.STG_EVENT_PRICES_SQL),
+        ("stg_event_classifications", staging.STG_EVENT_CLASSIFICATIONS_SQL),
+        ("stg_event_presales", staging.STG_EVENT_PRESALES_SQL), ("stg_event_venues", staging.STG_EVENT_VENUES_SQL),
+        ("stg_event_attractions", staging.STG_EVENT_ATTRACTIONS_SQL),
+        ("prod_event_details", marts.PROD_EVENT_DETAILS_SQL),
+        ("prod_event_attractions", marts.PROD_EVENT_ATTRACTIONS_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in statements
+    )
+
+
+# Row counts of the eight tables a full (or equivalent incremental) refresh writes.
+TABLE_ROW_COUNTS_SQL = _table_row_counts_sql()

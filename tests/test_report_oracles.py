@@ -50,6 +50,8 @@ CASES = {
     "bookmark_history": reports.BOOKMARK_HISTORY_SQL,
     "stream_landing_counts": reports.STREAM_LANDING_COUNTS_SQL,
     "stream_current_event_status": reports.STREAM_CURRENT_EVENT_STATUS_SQL,
+    "refresh_all_tables": reports.TABLE_ROW_COUNTS_SQL,
+    "incremental_refresh_staging": reports.TABLE_ROW_COUNTS_SQL,
 }
 
 

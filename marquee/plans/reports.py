@@ -840,3 +840,29 @@ def _table_row_counts_sql() -> str:
 
 # Row counts of the eight tables a full (or equivalent incremental) refresh writes.
 TABLE_ROW_COUNTS_SQL = _table_row_counts_sql()
+
+VENUE_FEED_RECONCILIATION_SQL = _with_staging(f"""
+, ev AS (SELECT venue_id, max(venue_name) AS name_in_events FROM v WHERE venue_id IS NOT NULL GROUP BY venue_id),
+  fv AS (SELECT id AS venue_id, max(name) AS name_in_feed FROM ({INGEST_VENUE_FEED_SQL}) WHERE id IS NOT NULL
+         GROUP BY id),
+  j AS (
+    SELECT coalesce(ev.venue_id, fv.venue_id) AS venue_id,
+      CASE WHEN fv.venue_id IS NULL THEN 'events_only' WHEN ev.venue_id IS NULL THEN 'feed_only'
+           WHEN name_in_events IS DISTINCT FROM name_in_feed THEN 'name_differs' END AS status,
+      name_in_events, name_in_feed
+    FROM ev FULL OUTER JOIN fv ON fv.venue_id = ev.venue_id
+  )
+SELECT * FROM j WHERE status IS NOT NULL
+""")
+
+TOP_ATTRACTIONS_PER_SEGMENT_SQL = _with_staging(f"""
+, seg AS (SELECT DISTINCT attraction_id, segment FROM ({ATTRACTION_CLASS_CATALOG_SQL}) WHERE segment IS NOT NULL),
+  ev AS (SELECT attraction_id, count(DISTINCT event_id) AS events FROM a WHERE attraction_id IS NOT NULL
+         GROUP BY attraction_id),
+  r AS (
+    SELECT segment, seg.attraction_id, events,
+      CAST(row_number() OVER (PARTITION BY segment ORDER BY events DESC, seg.attraction_id) AS INTEGER) AS rank
+    FROM seg JOIN ev ON ev.attraction_id = seg.attraction_id
+  )
+SELECT * FROM r WHERE rank <= 5
+""")

@@ -52,6 +52,8 @@ CASES = {
     "stream_current_event_status": reports.STREAM_CURRENT_EVENT_STATUS_SQL,
     "refresh_all_tables": reports.TABLE_ROW_COUNTS_SQL,
     "incremental_refresh_staging": reports.TABLE_ROW_COUNTS_SQL,
+    "venue_feed_reconciliation": reports.VENUE_FEED_RECONCILIATION_SQL,
+    "top_attractions_per_segment": reports.TOP_ATTRACTIONS_PER_SEGMENT_SQL,
 }
 
 

@@ -866,3 +866,39 @@ TOP_ATTRACTIONS_PER_SEGMENT_SQL = _with_staging(f"""
   )
 SELECT * FROM r WHERE rank <= 5
 """)
+
+ATTRACTION_FEED_RECONCILIATION_SQL = _with_staging(f"""
+, ev AS (SELECT attraction_id, max(attraction_test) AS name_in_events FROM a WHERE attraction_id IS NOT NULL
+         GROUP BY attraction_id),
+  pa AS (SELECT json_extract(body, '$._embedded.attractions[*]') AS recs FROM feed_pages
+         WHERE feed = 'attractions' AND {_USABLE_SQL}),
+  fa AS (SELECT json_extract_string(rec, '$.id') AS attraction_id, max(json_extract_string(rec, '$.name')) AS name_in_feed
+         FROM (SELECT unnest(recs) AS rec FROM pa) WHERE json_extract_string(rec, '$.id') IS NOT NULL GROUP BY 1),
+  j AS (
+    SELECT coalesce(ev.attraction_id, fa.attraction_id) AS attraction_id,
+      CASE WHEN fa.attraction_id IS NULL THEN 'events_only' WHEN ev.attraction_id IS NULL THEN 'feed_only'
+           WHEN name_in_events IS DISTINCT FROM name_in_feed THEN 'name_differs' END AS status,
+      name_in_events, name_in_feed
+    FROM ev FULL OUTER JOIN fa ON fa.attraction_id = ev.attraction_id
+  )
+SELECT * FROM j WHERE status IS NOT NULL
+""")
+
+
+def _json_column_profile_sql() -> str:
+    from marquee import schemas
+
+    cols = [c for c in schemas.column_names(schemas.RAW_EVENT_COLUMNS)
+            if f"{c} string" in schemas.RAW_EVENT_COLUMNS or f"`{c}` string" in schemas.RAW_EVENT_COLUMNS]
+    parts = []
+    for c in cols:
+        q = '"' + c + '"'
+        parts.append(
+            f"SELECT '{c}' AS column_name, count({q}) AS non_null, "
+            f"count(*) FILTER (WHERE json_valid({q})) AS json_values, "
+            f"count({q}) = count(*) FILTER (WHERE json_valid({q})) AS decodable FROM landed_events"
+        )
+    return " UNION ALL ".join(parts)
+
+
+JSON_COLUMN_PROFILE_SQL = _json_column_profile_sql()

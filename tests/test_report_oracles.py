@@ -54,6 +54,8 @@ CASES = {
     "incremental_refresh_staging": reports.TABLE_ROW_COUNTS_SQL,
     "venue_feed_reconciliation": reports.VENUE_FEED_RECONCILIATION_SQL,
     "top_attractions_per_segment": reports.TOP_ATTRACTIONS_PER_SEGMENT_SQL,
+    "attraction_feed_reconciliation": reports.ATTRACTION_FEED_RECONCILIATION_SQL,
+    "json_column_profile": reports.JSON_COLUMN_PROFILE_SQL,
 }
 
 

@@ -902,3 +902,24 @@ def _json_column_profile_sql() -> str:
 
 
 JSON_COLUMN_PROFILE_SQL = _json_column_profile_sql()
+
+_CLASS_JSON = ('{"primary": "BOOLEAN", "family": "BOOLEAN", "segment": {"name": "VARCHAR"}, '
+               '"genre": {"name": "VARCHAR"}, "subGenre": {"name": "VARCHAR"}, "type": {"name": "VARCHAR"}, '
+               '"subType": {"name": "VARCHAR"}}')
+
+INGEST_ATTRACTION_FEED_SQL = f"""
+WITH p AS (
+  SELECT page_id, json_extract(body, '$._embedded.attractions[*]') AS recs
+  FROM feed_pages WHERE feed = 'attractions' AND {_USABLE_SQL}
+), r AS (
+  SELECT page_id, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM p
+)
+SELECT page_id, CAST(i - 1 AS INTEGER) AS position,
+  json_extract_string(rec, '$.id') AS id, json_extract_string(rec, '$.name') AS name,
+  json_extract_string(rec, '$.type') AS type, json_extract_string(rec, '$.locale') AS locale,
+  json_extract_string(rec, '$.url') AS url,
+  list_transform(json_transform(json_extract(rec, '$.classifications'), '[{_CLASS_JSON}]'),
+    lambda c: {{'primary': c."primary", 'family': c.family, 'segment': c.segment, 'genre': c.genre,
+               'subgenre': c.subGenre, 'type': c."type", 'subtype': c.subType}}) AS classifications
+FROM r
+"""

@@ -56,6 +56,7 @@ CASES = {
     "top_attractions_per_segment": reports.TOP_ATTRACTIONS_PER_SEGMENT_SQL,
     "attraction_feed_reconciliation": reports.ATTRACTION_FEED_RECONCILIATION_SQL,
     "json_column_profile": reports.JSON_COLUMN_PROFILE_SQL,
+    "ingest_attraction_feed": reports.INGEST_ATTRACTION_FEED_SQL,
 }
 
 

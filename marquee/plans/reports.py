@@ -729,7 +729,7 @@ SELECT c.crawl_id, min(feed) AS feed, min(fetched_at) AS first_fetched_at, max(f
 FROM c JOIN req ON req.crawl_id = c.crawl_id GROUP BY c.crawl_id
 """
 
-PAGE_NEXT_CURSOR_SQL = f"""
+_NEXT_CURSOR_CTES = f"""
 WITH p AS (
   SELECT page_id, crawl_id, fetched_at, json_extract_string(body, '$._links.next.href') AS href,
     json_extract_string(body, '$._embedded.events[*].dates.start.dateTime') AS starts
@@ -749,6 +749,9 @@ WITH p AS (
     href IS NOT NULL AND coalesce(link_page = 5, false) AND anchor IS NULL AS stalled
   FROM q
 )
+"""
+
+PAGE_NEXT_CURSOR_SQL = _NEXT_CURSOR_CTES + """
 SELECT page_id, crawl_id, next_start, CAST(next_page AS INTEGER) AS next_page, stalled,
   CASE WHEN NOT has_next OR stalled THEN NULL ELSE EXISTS (
     SELECT 1 FROM feed_pages o WHERE o.crawl_id = n.crawl_id AND o.request_start = n.next_start
@@ -923,3 +926,29 @@ SELECT page_id, CAST(i - 1 AS INTEGER) AS position,
                'subgenre': c.subGenre, 'type': c."type", 'subtype': c.subType}}) AS classifications
 FROM r
 """
+
+
+PAGE_CHAINS_SQL = _NEXT_CURSOR_CTES.replace("WITH p AS (", "WITH RECURSIVE p AS (", 1) + f"""
+, nodes AS (
+  SELECT page_id, crawl_id, fetched_at, request_start, request_page
+  FROM feed_pages WHERE feed = 'events' AND {_USABLE_SQL}
+), cand AS (
+  SELECT n.page_id AS p_id, n.fetched_at AS pf, q.page_id AS q_id, q.fetched_at AS qf
+  FROM n JOIN nodes q ON q.crawl_id = n.crawl_id AND q.request_start = n.next_start AND q.request_page = n.next_page
+   AND (q.fetched_at > n.fetched_at OR (q.fetched_at = n.fetched_at AND q.page_id > n.page_id))
+  WHERE n.has_next AND NOT n.stalled
+), succ AS (
+  SELECT p_id, min(pf) AS pf, arg_min(q_id, {{'f': qf, 'i': q_id}}) AS s_id FROM cand GROUP BY p_id
+), claim AS (
+  SELECT s_id, arg_min(p_id, {{'f': pf, 'i': p_id}}) AS pred FROM succ GROUP BY s_id
+), linked AS (
+  SELECT nodes.page_id, nodes.crawl_id, claim.pred FROM nodes LEFT JOIN claim ON claim.s_id = nodes.page_id
+), walk(page_id, crawl_id, head, pos) AS (
+  SELECT page_id, crawl_id, page_id, 0 FROM linked WHERE pred IS NULL
+  UNION ALL
+  SELECT l.page_id, l.crawl_id, w.head, w.pos + 1 FROM walk w JOIN linked l ON l.pred = w.page_id
+)
+SELECT page_id, crawl_id, head AS chain_head, CAST(pos AS INTEGER) AS chain_position,
+  CAST(count(*) OVER (PARTITION BY head) AS INTEGER) AS chain_length
+FROM walk
+"""

@@ -57,6 +57,7 @@ CASES = {
     "attraction_feed_reconciliation": reports.ATTRACTION_FEED_RECONCILIATION_SQL,
     "json_column_profile": reports.JSON_COLUMN_PROFILE_SQL,
     "ingest_attraction_feed": reports.INGEST_ATTRACTION_FEED_SQL,
+    "page_chains": reports.PAGE_CHAINS_SQL,
 }
 
 
@@ -93,3 +94,4 @@ def test_next_cursor_sql_with_rollovers(spark, data_dir):
     got = pages.page_next_cursor(tables.read_feed_pages(spark, root))
     assert got.where("next_page = 0").count() > 0
     assert_same(got, duck(root), reports.PAGE_NEXT_CURSOR_SQL)
+    assert_same(pages.page_chains(spark, tables.read_feed_pages(spark, root)), duck(root), reports.PAGE_CHAINS_SQL)

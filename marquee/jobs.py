@@ -50,7 +50,7 @@ def _stg_event(spark, root):
 
 def event_versions(spark: SparkSession, root: str) -> DataFrame:
     """How often each event landed, in how many files and distinct typed versions."""
-    return history.event_versions(_raw(spark, root), _stg_event(spark, root))
+    return reports.event_versions(_raw(spark, root), _stg_event(spark, root))
 
 
 def current_events(spark: SparkSession, root: str) -> DataFrame:

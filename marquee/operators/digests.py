@@ -184,3 +184,26 @@ def landed_file_duplicates(raw: DataFrame) -> DataFrame:
     return flagged.select(
         "landed_file", "rows", "first_file", (F.col("first_file") != F.col("landed_file")).alias("is_repeat")
     )
+
+
+# Reference SQL (DuckDB) for landed-file duplicates.
+def _content_struct_sql() -> str:
+    from marquee import schemas
+
+    cols = schemas.column_names(schemas.RAW_EVENT_COLUMNS)
+    return "{" + ", ".join("'" + c + "': \"" + c + "\"" for c in cols) + "}"
+
+LANDED_FILE_DUPLICATES_SQL = f"""
+WITH r AS (
+  SELECT landed_file, year, month, day, hour, md5(CAST(to_json({_content_struct_sql()}) AS VARCHAR)) AS rh
+  FROM landed_events
+), f AS (
+  SELECT landed_file, min(year) AS y, min(month) AS mo, min(day) AS d, min(hour) AS h, count(*) AS rows,
+    array_to_string(list_sort(list(rh)), ',') AS content
+  FROM r GROUP BY landed_file
+)
+SELECT landed_file, rows,
+  first_value(landed_file) OVER (PARTITION BY content ORDER BY y, mo, d, h, landed_file) AS first_file,
+  first_value(landed_file) OVER (PARTITION BY content ORDER BY y, mo, d, h, landed_file) <> landed_file AS is_repeat
+FROM f
+"""

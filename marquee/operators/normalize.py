@@ -205,3 +205,22 @@ def decode_json_columns(df: DataFrame, columns=None, exclude=("landed_file",)) -
 def lower_keys_column(col: Column, dtype: DataType) -> Column:
     """Cast a nested column to the same type with field names lower-cased inside arrays."""
     return col.cast(_lower_type(dtype, False))
+
+
+# Reference SQL (DuckDB) for the JSON column profile.
+def _json_column_profile_sql() -> str:
+    from marquee import schemas
+
+    cols = [c for c in schemas.column_names(schemas.RAW_EVENT_COLUMNS)
+            if f"{c} string" in schemas.RAW_EVENT_COLUMNS or f"`{c}` string" in schemas.RAW_EVENT_COLUMNS]
+    parts = []
+    for c in cols:
+        q = '"' + c + '"'
+        parts.append(
+            f"SELECT '{c}' AS column_name, count({q}) AS non_null, "
+            f"count(*) FILTER (WHERE json_valid({q})) AS json_values, "
+            f"count({q}) = count(*) FILTER (WHERE json_valid({q})) AS decodable FROM landed_events"
+        )
+    return " UNION ALL ".join(parts)
+
+JSON_COLUMN_PROFILE_SQL = _json_column_profile_sql()

@@ -18,6 +18,7 @@ from marquee.functions import derive, parsing
 from marquee.operators import relational as rel
 from marquee.operators import sketches
 from marquee.plans import staging
+from marquee.sources import pages as page_src
 
 
 def _count_events(df: DataFrame, keys, alias: str = "events") -> DataFrame:
@@ -112,6 +113,24 @@ def landing_hour_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def event_versions(raw: DataFrame, stg_event: DataFrame) -> DataFrame:
+    """Per event id: raw rows, files, distinct typed versions, first and last landing
+    hour, and the sorted distinct status codes."""
+    hour = derive.landing_hour()
+    landed = raw.groupBy(F.col("id").alias("event_id")).agg(
+        F.count(F.lit(1)).alias("landed_rows"),
+        F.count_distinct("landed_file").alias("files"),
+        F.min(hour).alias("first_landed"),
+        F.max(hour).alias("last_landed"),
+        F.array_sort(F.collect_set("dates_status_code")).alias("statuses"),
+    )
+    versions = stg_event.groupBy("event_id").agg(F.count(F.lit(1)).alias("versions"))
+    return landed.join(versions, "event_id", "left").select(
+        "event_id", "landed_rows", "files", F.coalesce("versions", F.lit(0)).cast("bigint").alias("versions"),
+        "first_landed", "last_landed", "statuses",
+    )
+
+
 def current_events(raw: DataFrame, regions: DataFrame | None = None,
                    current: DataFrame | None = None) -> DataFrame:
     """The current-state event table: per event id, the typed columns of its most
@@ -561,29 +580,6 @@ SELECT id AS event_id, count(*) AS landed_rows, count(DISTINCT landed_file) AS f
 FROM landed_events LEFT JOIN vs ON vs.event_id = id GROUP BY id
 """)
 
-STATUS_CHANGES_SQL = f"""
-WITH f AS (SELECT DISTINCT id, landed_file, year, month, day, hour, dates_status_code FROM landed_events),
-o AS (SELECT *, lag(dates_status_code) OVER w AS prev, row_number() OVER w AS n FROM f
-      WINDOW w AS (PARTITION BY id ORDER BY year, month, day, hour, landed_file))
-SELECT id AS event_id, landed_file, {_LANDING_HOUR} AS landed_hour, prev AS previous_status,
-  dates_status_code AS new_status
-FROM o WHERE n > 1 AND dates_status_code IS DISTINCT FROM prev
-"""
-
-RECORDS_SINCE_BOOKMARK_SQL = f"""
-WITH b AS (SELECT coalesce((SELECT cursor FROM feed_state WHERE feed = 'events'),
-                           TIMESTAMPTZ '2020-01-01 00:00:00+00') AS bookmark),
-r AS (SELECT id, landed_file,
-        coalesce(CASE WHEN regexp_full_match(dates_start_dateTime,
-                   '^\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?)?$')
-                   THEN try_cast(dates_start_dateTime AS TIMESTAMPTZ) END,
-                 CASE WHEN regexp_full_match(dates_start_localDate, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
-                   THEN CAST(try_cast(dates_start_localDate AS DATE) AS TIMESTAMPTZ) END) AS start,
-        dates_start_dateTime
-      FROM landed_events)
-SELECT r.* FROM r, b WHERE r.start IS NULL OR r.start >= b.bookmark
-"""
-
 VENUE_PRICE_LEVELS_SQL = _with_staging("""
 , vp AS (SELECT DISTINCT venue_id, event_id FROM v WHERE venue_id IS NOT NULL)
 SELECT venue_id, count(DISTINCT vp.event_id) AS priced_events, min(event_price_min) AS min_price,
@@ -617,236 +613,9 @@ FROM per_file
 QUALIFY row_number() OVER (PARTITION BY venue_id ORDER BY y DESC, mo DESC, d DESC, h DESC, landed_file DESC) = 1
 """
 
-PRICE_CHANGES_SQL = """
-WITH f AS (
-  SELECT DISTINCT ON (id, landed_file) id, landed_file, year, month, day, hour,
-    list_sort(coalesce(list_transform(priceRanges,
-      lambda p: {'type': p.type, 'currency': p.currency, 'min': p.min, 'max': p.max}), [])) AS prices
-  FROM landed_events
-), o AS (
-  SELECT *, lag(prices) OVER w AS prev, row_number() OVER w AS n FROM f
-  WINDOW w AS (PARTITION BY id ORDER BY year, month, day, hour, landed_file)
-)
-SELECT id AS event_id, landed_file,
-  list_max(list_filter(list_transform(prev, lambda p: p.max), lambda m: m IS NOT NULL AND NOT isnan(m))) AS old_top,
-  list_max(list_filter(list_transform(prices, lambda p: p.max), lambda m: m IS NOT NULL AND NOT isnan(m))) AS new_top
-FROM o WHERE n > 1 AND prices IS DISTINCT FROM prev
-"""
-
-
-def _content_struct_sql() -> str:
-    from marquee import schemas
-
-    cols = schemas.column_names(schemas.RAW_EVENT_COLUMNS)
-    return "{" + ", ".join("'" + c + "': \"" + c + "\"" for c in cols) + "}"
-
-
-LANDED_FILE_DUPLICATES_SQL = f"""
-WITH r AS (
-  SELECT landed_file, year, month, day, hour, md5(CAST(to_json({_content_struct_sql()}) AS VARCHAR)) AS rh
-  FROM landed_events
-), f AS (
-  SELECT landed_file, min(year) AS y, min(month) AS mo, min(day) AS d, min(hour) AS h, count(*) AS rows,
-    array_to_string(list_sort(list(rh)), ',') AS content
-  FROM r GROUP BY landed_file
-)
-SELECT landed_file, rows,
-  first_value(landed_file) OVER (PARTITION BY content ORDER BY y, mo, d, h, landed_file) AS first_file,
-  first_value(landed_file) OVER (PARTITION BY content ORDER BY y, mo, d, h, landed_file) <> landed_file AS is_repeat
-FROM f
-"""
-
-# Stored responses: a usable page has status 200 and a body that is one JSON object.
-_USABLE_SQL = ("http_status = 200 AND body IS NOT NULL AND NOT regexp_full_match(body, '[\\s\\p{Z}]*') "
-               "AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END")
-
-QUARANTINE_BAD_PAGES_SQL = f"""
-SELECT page_id, crawl_id, feed, http_status, fetched_at,
-  CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
-       WHEN body IS NULL OR regexp_full_match(body, '[\\s\\p{{Z}}]*') THEN 'no_body'
-       ELSE 'unparsable' END AS reason
-FROM feed_pages WHERE NOT ({_USABLE_SQL})
-"""
-
-PAGE_MANIFEST_SQL = f"""
-SELECT page_id, feed,
-  CAST(coalesce(json_array_length(body, '$._embedded.' || feed), 0) AS INTEGER) AS record_count,
-  json_extract_string(body, '$._links.next.href') IS NULL AS end_of_stream,
-  CASE WHEN feed = 'events' THEN json_extract_string(body, '$._embedded.events[#-1].dates.start.dateTime') END
-    AS bookmark
-FROM feed_pages WHERE {_USABLE_SQL}
-"""
-
-PAGE_RECORDS_SQL = f"""
-WITH p AS (
-  SELECT page_id, fetched_at, json_extract(body, '$._embedded.events[*]') AS recs
-  FROM feed_pages WHERE feed = 'events' AND {_USABLE_SQL}
-), r AS (
-  SELECT page_id, fetched_at, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM p
-)
-SELECT page_id, CAST(i - 1 AS INTEGER) AS position, json_extract_string(rec, '$.id') AS event_id,
-  json_extract_string(rec, '$.dates.start.dateTime') AS start_datetime_text,
-  json_extract_string(rec, '$.dates.start.localDate') AS start_local_date_text,
-  json_extract_string(rec, '$.dates.status.code') AS status_code, fetched_at
-FROM r
-"""
-
-_VENUE_FIELDS = [("id", "$.id"), ("name", "$.name"), ("type", "$.type"), ("locale", "$.locale"),
-                 ("timezone", "$.timezone"), ("postalCode", "$.postalCode"), ("city_name", "$.city.name"),
-                 ("state_name", "$.state.name"), ("state_stateCode", "$.state.stateCode"),
-                 ("country_name", "$.country.name"), ("country_countryCode", "$.country.countryCode"),
-                 ("location_latitude", "$.location.latitude"), ("location_longitude", "$.location.longitude"),
-                 ("url", "$.url"), ("address_line1", "$.address.line1")]
-
-INGEST_VENUE_FEED_SQL = f"""
-WITH p AS (
-  SELECT page_id, json_extract(body, '$._embedded.venues[*]') AS recs
-  FROM feed_pages WHERE feed = 'venues' AND {_USABLE_SQL}
-), r AS (
-  SELECT page_id, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM p
-)
-SELECT page_id, CAST(i - 1 AS INTEGER) AS position,
-  {", ".join(f"json_extract_string(rec, '{path}') AS {name}" for name, path in _VENUE_FIELDS)}
-FROM r
-"""
-
-CRAWL_SUMMARY_SQL = f"""
-WITH c AS (
-  SELECT *, ({_USABLE_SQL}) AS ok,
-    CASE WHEN {_USABLE_SQL} THEN coalesce(json_array_length(body, '$._embedded.' || feed), 0) END AS n,
-    CASE WHEN {_USABLE_SQL} THEN json_extract_string(body, '$._links.next.href') IS NULL END AS ends
-  FROM feed_pages
-), req AS (
-  SELECT crawl_id, count(*) AS requests
-  FROM (SELECT DISTINCT crawl_id, request_start, request_page FROM feed_pages) GROUP BY crawl_id
-)
-SELECT c.crawl_id, min(feed) AS feed, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
-  count(*) AS responses, count(*) FILTER (WHERE ok) AS valid_pages,
-  count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS error_responses,
-  count(*) FILTER (WHERE http_status = 200 AND NOT ok) AS unparsable,
-  CAST(coalesce(sum(n), 0) AS BIGINT) AS records, count(*) - max(requests) AS retries,
-  coalesce(bool_or(ends), false) AS reached_end
-FROM c JOIN req ON req.crawl_id = c.crawl_id GROUP BY c.crawl_id
-"""
-
-_NEXT_CURSOR_CTES = f"""
-WITH p AS (
-  SELECT page_id, crawl_id, fetched_at, json_extract_string(body, '$._links.next.href') AS href,
-    json_extract_string(body, '$._embedded.events[*].dates.start.dateTime') AS starts
-  FROM feed_pages WHERE feed = 'events' AND {_USABLE_SQL}
-), q AS (
-  SELECT *,
-    CASE WHEN regexp_matches(href, '[?&]startDateTime=')
-         THEN url_decode(regexp_extract(href, '[?&]startDateTime=([^&#]*)', 1)) END AS link_start,
-    CASE WHEN regexp_matches(href, '[?&]page=')
-         THEN try_cast(regexp_extract(href, '[?&]page=([^&#]*)', 1) AS INTEGER) END AS link_page,
-    list_filter(list_reverse(coalesce(starts, []))[1:20], lambda s: s IS NOT NULL AND s <> '')[1] AS anchor
-  FROM p
-), n AS (
-  SELECT page_id, crawl_id, fetched_at, href IS NOT NULL AS has_next,
-    CASE WHEN href IS NULL THEN NULL WHEN link_page = 5 THEN anchor ELSE link_start END AS next_start,
-    CASE WHEN href IS NULL THEN NULL WHEN link_page = 5 THEN 0 ELSE link_page END AS next_page,
-    href IS NOT NULL AND coalesce(link_page = 5, false) AND anchor IS NULL AS stalled
-  FROM q
-)
-"""
-
-PAGE_NEXT_CURSOR_SQL = _NEXT_CURSOR_CTES + """
-SELECT page_id, crawl_id, next_start, CAST(next_page AS INTEGER) AS next_page, stalled,
-  CASE WHEN NOT has_next OR stalled THEN NULL ELSE EXISTS (
-    SELECT 1 FROM feed_pages o WHERE o.crawl_id = n.crawl_id AND o.request_start = n.next_start
-      AND o.request_page = n.next_page
-      AND (o.fetched_at > n.fetched_at OR (o.fetched_at = n.fetched_at AND o.page_id > n.page_id))) END AS followed
-FROM n
-"""
-
-_RECORD_STARTS_SQL = f"""
-  SELECT crawl_id, unnest(json_extract_string(body, '$._embedded.events[*].dates.start.dateTime')) AS t
-  FROM feed_pages WHERE feed = 'events' AND {_USABLE_SQL}
-"""
-
-ADVANCE_BOOKMARK_SQL = f"""
-WITH s AS ({_RECORD_STARTS_SQL}),
-latest AS (SELECT max({staging.timestamp_text_sql('t')}) AS m FROM s),
-st AS (
-  SELECT feed, cursor FROM feed_state
-  UNION ALL SELECT 'events', CAST(NULL AS TIMESTAMPTZ) WHERE NOT EXISTS (SELECT 1 FROM feed_state WHERE feed = 'events')
-), n AS (
-  SELECT feed, cursor AS old,
-    CASE WHEN feed = 'events' THEN coalesce(greatest(cursor, (SELECT m FROM latest)), cursor, (SELECT m FROM latest))
-         ELSE cursor END AS cursor
-  FROM st
-)
-SELECT feed, cursor, old IS DISTINCT FROM cursor AS changed FROM n
-"""
-
-BOOKMARK_HISTORY_SQL = f"""
-WITH runs AS (
-  SELECT crawl_id, min(fetched_at) AS first_fetched_at FROM feed_pages WHERE feed = 'events' GROUP BY crawl_id
-), s AS ({_RECORD_STARTS_SQL}),
-m AS (SELECT crawl_id, max({staging.timestamp_text_sql('t')}) AS max_start FROM s GROUP BY crawl_id),
-saved AS (SELECT max(cursor) AS c FROM feed_state WHERE feed = 'events'),
-o AS (
-  SELECT runs.crawl_id, first_fetched_at, max_start,
-    max(max_start) OVER (ORDER BY first_fetched_at, runs.crawl_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-      AS run_max
-  FROM runs LEFT JOIN m ON m.crawl_id = runs.crawl_id
-)
-SELECT crawl_id, first_fetched_at, max_start,
-  CASE WHEN (SELECT c FROM saved) IS NULL THEN run_max WHEN run_max IS NULL THEN (SELECT c FROM saved)
-       ELSE greatest((SELECT c FROM saved), run_max) END AS cursor_after
-FROM o
-"""
-
-STREAM_LANDING_COUNTS_SQL = f"""
-WITH c AS (
-  SELECT *, ({_USABLE_SQL}) AS ok,
-    CASE WHEN {_USABLE_SQL} THEN coalesce(json_array_length(body, '$._embedded.' || feed), 0) END AS n
-  FROM feed_pages
-)
-SELECT date_trunc('hour', fetched_at) AS fetch_hour, feed, count(*) AS responses,
-  count(*) FILTER (WHERE ok) AS valid_pages, CAST(coalesce(sum(n), 0) AS BIGINT) AS records,
-  count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS errors
-FROM c GROUP BY ALL
-"""
-
-STREAM_CURRENT_EVENT_STATUS_SQL = f"""
-WITH p AS (
-  SELECT page_id, fetched_at, json_extract(body, '$._embedded.events[*]') AS recs
-  FROM feed_pages WHERE feed = 'events' AND {_USABLE_SQL}
-), r AS (
-  SELECT page_id, fetched_at, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM p
-)
-SELECT json_extract_string(rec, '$.id') AS event_id, json_extract_string(rec, '$.dates.status.code') AS status_code,
-  fetched_at AS as_of, page_id
-FROM r WHERE json_extract_string(rec, '$.id') IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY json_extract_string(rec, '$.id')
-                           ORDER BY fetched_at DESC, page_id DESC, i DESC) = 1
-"""
-
-
-def _table_row_counts_sql() -> str:
-    from marquee.plans import marts
-
-    statements = [
-        ("stg_event", staging.STG_EVENT_SQL), ("stg_event_prices", staging.STG_EVENT_PRICES_SQL),
-        ("stg_event_classifications", staging.STG_EVENT_CLASSIFICATIONS_SQL),
-        ("stg_event_presales", staging.STG_EVENT_PRESALES_SQL), ("stg_event_venues", staging.STG_EVENT_VENUES_SQL),
-        ("stg_event_attractions", staging.STG_EVENT_ATTRACTIONS_SQL),
-        ("prod_event_details", marts.PROD_EVENT_DETAILS_SQL),
-        ("prod_event_attractions", marts.PROD_EVENT_ATTRACTIONS_SQL),
-    ]
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in statements
-    )
-
-
-# Row counts of the eight tables a full (or equivalent incremental) refresh writes.
-TABLE_ROW_COUNTS_SQL = _table_row_counts_sql()
-
 VENUE_FEED_RECONCILIATION_SQL = _with_staging(f"""
 , ev AS (SELECT venue_id, max(venue_name) AS name_in_events FROM v WHERE venue_id IS NOT NULL GROUP BY venue_id),
-  fv AS (SELECT id AS venue_id, max(name) AS name_in_feed FROM ({INGEST_VENUE_FEED_SQL}) WHERE id IS NOT NULL
+  fv AS (SELECT id AS venue_id, max(name) AS name_in_feed FROM ({page_src.INGEST_VENUE_FEED_SQL}) WHERE id IS NOT NULL
          GROUP BY id),
   j AS (
     SELECT coalesce(ev.venue_id, fv.venue_id) AS venue_id,
@@ -874,7 +643,7 @@ ATTRACTION_FEED_RECONCILIATION_SQL = _with_staging(f"""
 , ev AS (SELECT attraction_id, max(attraction_test) AS name_in_events FROM a WHERE attraction_id IS NOT NULL
          GROUP BY attraction_id),
   pa AS (SELECT json_extract(body, '$._embedded.attractions[*]') AS recs FROM feed_pages
-         WHERE feed = 'attractions' AND {_USABLE_SQL}),
+         WHERE feed = 'attractions' AND {page_src.USABLE_PAGE_SQL}),
   fa AS (SELECT json_extract_string(rec, '$.id') AS attraction_id, max(json_extract_string(rec, '$.name')) AS name_in_feed
          FROM (SELECT unnest(recs) AS rec FROM pa) WHERE json_extract_string(rec, '$.id') IS NOT NULL GROUP BY 1),
   j AS (
@@ -887,68 +656,3 @@ ATTRACTION_FEED_RECONCILIATION_SQL = _with_staging(f"""
 SELECT * FROM j WHERE status IS NOT NULL
 """)
 
-
-def _json_column_profile_sql() -> str:
-    from marquee import schemas
-
-    cols = [c for c in schemas.column_names(schemas.RAW_EVENT_COLUMNS)
-            if f"{c} string" in schemas.RAW_EVENT_COLUMNS or f"`{c}` string" in schemas.RAW_EVENT_COLUMNS]
-    parts = []
-    for c in cols:
-        q = '"' + c + '"'
-        parts.append(
-            f"SELECT '{c}' AS column_name, count({q}) AS non_null, "
-            f"count(*) FILTER (WHERE json_valid({q})) AS json_values, "
-            f"count({q}) = count(*) FILTER (WHERE json_valid({q})) AS decodable FROM landed_events"
-        )
-    return " UNION ALL ".join(parts)
-
-
-JSON_COLUMN_PROFILE_SQL = _json_column_profile_sql()
-
-_CLASS_JSON = ('{"primary": "BOOLEAN", "family": "BOOLEAN", "segment": {"name": "VARCHAR"}, '
-               '"genre": {"name": "VARCHAR"}, "subGenre": {"name": "VARCHAR"}, "type": {"name": "VARCHAR"}, '
-               '"subType": {"name": "VARCHAR"}}')
-
-INGEST_ATTRACTION_FEED_SQL = f"""
-WITH p AS (
-  SELECT page_id, json_extract(body, '$._embedded.attractions[*]') AS recs
-  FROM feed_pages WHERE feed = 'attractions' AND {_USABLE_SQL}
-), r AS (
-  SELECT page_id, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM p
-)
-SELECT page_id, CAST(i - 1 AS INTEGER) AS position,
-  json_extract_string(rec, '$.id') AS id, json_extract_string(rec, '$.name') AS name,
-  json_extract_string(rec, '$.type') AS type, json_extract_string(rec, '$.locale') AS locale,
-  json_extract_string(rec, '$.url') AS url,
-  list_transform(json_transform(json_extract(rec, '$.classifications'), '[{_CLASS_JSON}]'),
-    lambda c: {{'primary': c."primary", 'family': c.family, 'segment': c.segment, 'genre': c.genre,
-               'subgenre': c.subGenre, 'type': c."type", 'subtype': c.subType}}) AS classifications
-FROM r
-"""
-
-
-PAGE_CHAINS_SQL = _NEXT_CURSOR_CTES.replace("WITH p AS (", "WITH RECURSIVE p AS (", 1) + f"""
-, nodes AS (
-  SELECT page_id, crawl_id, fetched_at, request_start, request_page
-  FROM feed_pages WHERE feed = 'events' AND {_USABLE_SQL}
-), cand AS (
-  SELECT n.page_id AS p_id, n.fetched_at AS pf, q.page_id AS q_id, q.fetched_at AS qf
-  FROM n JOIN nodes q ON q.crawl_id = n.crawl_id AND q.request_start = n.next_start AND q.request_page = n.next_page
-   AND (q.fetched_at > n.fetched_at OR (q.fetched_at = n.fetched_at AND q.page_id > n.page_id))
-  WHERE n.has_next AND NOT n.stalled
-), succ AS (
-  SELECT p_id, min(pf) AS pf, arg_min(q_id, {{'f': qf, 'i': q_id}}) AS s_id FROM cand GROUP BY p_id
-), claim AS (
-  SELECT s_id, arg_min(p_id, {{'f': pf, 'i': p_id}}) AS pred FROM succ GROUP BY s_id
-), linked AS (
-  SELECT nodes.page_id, nodes.crawl_id, claim.pred FROM nodes LEFT JOIN claim ON claim.s_id = nodes.page_id
-), walk(page_id, crawl_id, head, pos) AS (
-  SELECT page_id, crawl_id, page_id, 0 FROM linked WHERE pred IS NULL
-  UNION ALL
-  SELECT l.page_id, l.crawl_id, w.head, w.pos + 1 FROM walk w JOIN linked l ON l.pred = w.page_id
-)
-SELECT page_id, crawl_id, head AS chain_head, CAST(pos AS INTEGER) AS chain_position,
-  CAST(count(*) OVER (PARTITION BY head) AS INTEGER) AS chain_length
-FROM walk
-"""

@@ -131,3 +131,63 @@ def save_bookmarks(state: DataFrame, path: str) -> str:
     from marquee.sinks.publish import publish_table
 
     return publish_table(state, path)
+
+
+# Reference SQL (DuckDB) for the bookmark steps.
+def _ts_sql(expr: str) -> str:
+    from marquee.plans.staging import timestamp_text_sql
+
+    return timestamp_text_sql(expr)
+
+
+RECORDS_SINCE_BOOKMARK_SQL = f"""
+WITH b AS (SELECT coalesce((SELECT cursor FROM feed_state WHERE feed = 'events'),
+                           TIMESTAMPTZ '2020-01-01 00:00:00+00') AS bookmark),
+r AS (SELECT id, landed_file,
+        coalesce(CASE WHEN regexp_full_match(dates_start_dateTime,
+                   '^\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?)?$')
+                   THEN try_cast(dates_start_dateTime AS TIMESTAMPTZ) END,
+                 CASE WHEN regexp_full_match(dates_start_localDate, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+                   THEN CAST(try_cast(dates_start_localDate AS DATE) AS TIMESTAMPTZ) END) AS start,
+        dates_start_dateTime
+      FROM landed_events)
+SELECT r.* FROM r, b WHERE r.start IS NULL OR r.start >= b.bookmark
+"""
+
+_RECORD_STARTS_SQL = f"""
+  SELECT crawl_id, unnest(json_extract_string(body, '$._embedded.events[*].dates.start.dateTime')) AS t
+  FROM feed_pages WHERE feed = 'events' AND {page_src.USABLE_PAGE_SQL}
+"""
+
+ADVANCE_BOOKMARK_SQL = f"""
+WITH s AS ({_RECORD_STARTS_SQL}),
+latest AS (SELECT max({_ts_sql('t')}) AS m FROM s),
+st AS (
+  SELECT feed, cursor FROM feed_state
+  UNION ALL SELECT 'events', CAST(NULL AS TIMESTAMPTZ) WHERE NOT EXISTS (SELECT 1 FROM feed_state WHERE feed = 'events')
+), n AS (
+  SELECT feed, cursor AS old,
+    CASE WHEN feed = 'events' THEN coalesce(greatest(cursor, (SELECT m FROM latest)), cursor, (SELECT m FROM latest))
+         ELSE cursor END AS cursor
+  FROM st
+)
+SELECT feed, cursor, old IS DISTINCT FROM cursor AS changed FROM n
+"""
+
+BOOKMARK_HISTORY_SQL = f"""
+WITH runs AS (
+  SELECT crawl_id, min(fetched_at) AS first_fetched_at FROM feed_pages WHERE feed = 'events' GROUP BY crawl_id
+), s AS ({_RECORD_STARTS_SQL}),
+m AS (SELECT crawl_id, max({_ts_sql('t')}) AS max_start FROM s GROUP BY crawl_id),
+saved AS (SELECT max(cursor) AS c FROM feed_state WHERE feed = 'events'),
+o AS (
+  SELECT runs.crawl_id, first_fetched_at, max_start,
+    max(max_start) OVER (ORDER BY first_fetched_at, runs.crawl_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+      AS run_max
+  FROM runs LEFT JOIN m ON m.crawl_id = runs.crawl_id
+)
+SELECT crawl_id, first_fetched_at, max_start,
+  CASE WHEN (SELECT c FROM saved) IS NULL THEN run_max WHEN run_max IS NULL THEN (SELECT c FROM saved)
+       ELSE greatest((SELECT c FROM saved), run_max) END AS cursor_after
+FROM o
+"""

@@ -315,3 +315,157 @@ def crawl_summary(pages: DataFrame) -> DataFrame:
         "error_responses", "unparsable", "records",
         (F.col("responses") - F.col("requests")).cast("bigint").alias("retries"), "reached_end",
     )
+
+
+# Reference SQL (DuckDB) for the stored-response scans; tests compare the
+# functions above with these statements.
+
+# A usable page has status 200 and a body that is one JSON object.
+USABLE_PAGE_SQL = ("http_status = 200 AND body IS NOT NULL AND NOT regexp_full_match(body, '[\\s\\p{Z}]*') "
+               "AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END")
+
+QUARANTINE_BAD_PAGES_SQL = f"""
+SELECT page_id, crawl_id, feed, http_status, fetched_at,
+  CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
+       WHEN body IS NULL OR regexp_full_match(body, '[\\s\\p{{Z}}]*') THEN 'no_body'
+       ELSE 'unparsable' END AS reason
+FROM feed_pages WHERE NOT ({USABLE_PAGE_SQL})
+"""
+
+PAGE_MANIFEST_SQL = f"""
+SELECT page_id, feed,
+  CAST(coalesce(json_array_length(body, '$._embedded.' || feed), 0) AS INTEGER) AS record_count,
+  json_extract_string(body, '$._links.next.href') IS NULL AS end_of_stream,
+  CASE WHEN feed = 'events' THEN json_extract_string(body, '$._embedded.events[#-1].dates.start.dateTime') END
+    AS bookmark
+FROM feed_pages WHERE {USABLE_PAGE_SQL}
+"""
+
+PAGE_RECORDS_SQL = f"""
+WITH p AS (
+  SELECT page_id, fetched_at, json_extract(body, '$._embedded.events[*]') AS recs
+  FROM feed_pages WHERE feed = 'events' AND {USABLE_PAGE_SQL}
+), r AS (
+  SELECT page_id, fetched_at, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM p
+)
+SELECT page_id, CAST(i - 1 AS INTEGER) AS position, json_extract_string(rec, '$.id') AS event_id,
+  json_extract_string(rec, '$.dates.start.dateTime') AS start_datetime_text,
+  json_extract_string(rec, '$.dates.start.localDate') AS start_local_date_text,
+  json_extract_string(rec, '$.dates.status.code') AS status_code, fetched_at
+FROM r
+"""
+
+_VENUE_FIELDS = [("id", "$.id"), ("name", "$.name"), ("type", "$.type"), ("locale", "$.locale"),
+                 ("timezone", "$.timezone"), ("postalCode", "$.postalCode"), ("city_name", "$.city.name"),
+                 ("state_name", "$.state.name"), ("state_stateCode", "$.state.stateCode"),
+                 ("country_name", "$.country.name"), ("country_countryCode", "$.country.countryCode"),
+                 ("location_latitude", "$.location.latitude"), ("location_longitude", "$.location.longitude"),
+                 ("url", "$.url"), ("address_line1", "$.address.line1")]
+
+INGEST_VENUE_FEED_SQL = f"""
+WITH p AS (
+  SELECT page_id, json_extract(body, '$._embedded.venues[*]') AS recs
+  FROM feed_pages WHERE feed = 'venues' AND {USABLE_PAGE_SQL}
+), r AS (
+  SELECT page_id, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM p
+)
+SELECT page_id, CAST(i - 1 AS INTEGER) AS position,
+  {", ".join(f"json_extract_string(rec, '{path}') AS {name}" for name, path in _VENUE_FIELDS)}
+FROM r
+"""
+
+CRAWL_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT *, ({USABLE_PAGE_SQL}) AS ok,
+    CASE WHEN {USABLE_PAGE_SQL} THEN coalesce(json_array_length(body, '$._embedded.' || feed), 0) END AS n,
+    CASE WHEN {USABLE_PAGE_SQL} THEN json_extract_string(body, '$._links.next.href') IS NULL END AS ends
+  FROM feed_pages
+), req AS (
+  SELECT crawl_id, count(*) AS requests
+  FROM (SELECT DISTINCT crawl_id, request_start, request_page FROM feed_pages) GROUP BY crawl_id
+)
+SELECT c.crawl_id, min(feed) AS feed, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+  count(*) AS responses, count(*) FILTER (WHERE ok) AS valid_pages,
+  count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS error_responses,
+  count(*) FILTER (WHERE http_status = 200 AND NOT ok) AS unparsable,
+  CAST(coalesce(sum(n), 0) AS BIGINT) AS records, count(*) - max(requests) AS retries,
+  coalesce(bool_or(ends), false) AS reached_end
+FROM c JOIN req ON req.crawl_id = c.crawl_id GROUP BY c.crawl_id
+"""
+
+_NEXT_CURSOR_CTES = f"""
+WITH p AS (
+  SELECT page_id, crawl_id, fetched_at, json_extract_string(body, '$._links.next.href') AS href,
+    json_extract_string(body, '$._embedded.events[*].dates.start.dateTime') AS starts
+  FROM feed_pages WHERE feed = 'events' AND {USABLE_PAGE_SQL}
+), q AS (
+  SELECT *,
+    CASE WHEN regexp_matches(href, '[?&]startDateTime=')
+         THEN url_decode(regexp_extract(href, '[?&]startDateTime=([^&#]*)', 1)) END AS link_start,
+    CASE WHEN regexp_matches(href, '[?&]page=')
+         THEN try_cast(regexp_extract(href, '[?&]page=([^&#]*)', 1) AS INTEGER) END AS link_page,
+    list_filter(list_reverse(coalesce(starts, []))[1:20], lambda s: s IS NOT NULL AND s <> '')[1] AS anchor
+  FROM p
+), n AS (
+  SELECT page_id, crawl_id, fetched_at, href IS NOT NULL AS has_next,
+    CASE WHEN href IS NULL THEN NULL WHEN link_page = 5 THEN anchor ELSE link_start END AS next_start,
+    CASE WHEN href IS NULL THEN NULL WHEN link_page = 5 THEN 0 ELSE link_page END AS next_page,
+    href IS NOT NULL AND coalesce(link_page = 5, false) AND anchor IS NULL AS stalled
+  FROM q
+)
+"""
+
+PAGE_NEXT_CURSOR_SQL = _NEXT_CURSOR_CTES + """
+SELECT page_id, crawl_id, next_start, CAST(next_page AS INTEGER) AS next_page, stalled,
+  CASE WHEN NOT has_next OR stalled THEN NULL ELSE EXISTS (
+    SELECT 1 FROM feed_pages o WHERE o.crawl_id = n.crawl_id AND o.request_start = n.next_start
+      AND o.request_page = n.next_page
+      AND (o.fetched_at > n.fetched_at OR (o.fetched_at = n.fetched_at AND o.page_id > n.page_id))) END AS followed
+FROM n
+"""
+
+_CLASS_JSON = ('{"primary": "BOOLEAN", "family": "BOOLEAN", "segment": {"name": "VARCHAR"}, '
+               '"genre": {"name": "VARCHAR"}, "subGenre": {"name": "VARCHAR"}, "type": {"name": "VARCHAR"}, '
+               '"subType": {"name": "VARCHAR"}}')
+
+INGEST_ATTRACTION_FEED_SQL = f"""
+WITH p AS (
+  SELECT page_id, json_extract(body, '$._embedded.attractions[*]') AS recs
+  FROM feed_pages WHERE feed = 'attractions' AND {USABLE_PAGE_SQL}
+), r AS (
+  SELECT page_id, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM p
+)
+SELECT page_id, CAST(i - 1 AS INTEGER) AS position,
+  json_extract_string(rec, '$.id') AS id, json_extract_string(rec, '$.name') AS name,
+  json_extract_string(rec, '$.type') AS type, json_extract_string(rec, '$.locale') AS locale,
+  json_extract_string(rec, '$.url') AS url,
+  list_transform(json_transform(json_extract(rec, '$.classifications'), '[{_CLASS_JSON}]'),
+    lambda c: {{'primary': c."primary", 'family': c.family, 'segment': c.segment, 'genre': c.genre,
+               'subgenre': c.subGenre, 'type': c."type", 'subtype': c.subType}}) AS classifications
+FROM r
+"""
+
+PAGE_CHAINS_SQL = _NEXT_CURSOR_CTES.replace("WITH p AS (", "WITH RECURSIVE p AS (", 1) + f"""
+, nodes AS (
+  SELECT page_id, crawl_id, fetched_at, request_start, request_page
+  FROM feed_pages WHERE feed = 'events' AND {USABLE_PAGE_SQL}
+), cand AS (
+  SELECT n.page_id AS p_id, n.fetched_at AS pf, q.page_id AS q_id, q.fetched_at AS qf
+  FROM n JOIN nodes q ON q.crawl_id = n.crawl_id AND q.request_start = n.next_start AND q.request_page = n.next_page
+   AND (q.fetched_at > n.fetched_at OR (q.fetched_at = n.fetched_at AND q.page_id > n.page_id))
+  WHERE n.has_next AND NOT n.stalled
+), succ AS (
+  SELECT p_id, min(pf) AS pf, arg_min(q_id, {{'f': qf, 'i': q_id}}) AS s_id FROM cand GROUP BY p_id
+), claim AS (
+  SELECT s_id, arg_min(p_id, {{'f': pf, 'i': p_id}}) AS pred FROM succ GROUP BY s_id
+), linked AS (
+  SELECT nodes.page_id, nodes.crawl_id, claim.pred FROM nodes LEFT JOIN claim ON claim.s_id = nodes.page_id
+), walk(page_id, crawl_id, head, pos) AS (
+  SELECT page_id, crawl_id, page_id, 0 FROM linked WHERE pred IS NULL
+  UNION ALL
+  SELECT l.page_id, l.crawl_id, w.head, w.pos + 1 FROM walk w JOIN linked l ON l.pred = w.page_id
+)
+SELECT page_id, crawl_id, head AS chain_head, CAST(pos AS INTEGER) AS chain_position,
+  CAST(count(*) OVER (PARTITION BY head) AS INTEGER) AS chain_length
+FROM walk
+"""

@@ -186,3 +186,31 @@ __all__ = [
     "read_pages_stream", "landing_counts", "stream_landing_counts", "latest_status", "merge_status",
     "stream_current_event_status", "ingest_stream", "stream_ingest", "stream_feed_ingest",
 ]
+
+
+# Reference SQL (DuckDB) for the batch answers of the two streams.
+STREAM_LANDING_COUNTS_SQL = f"""
+WITH c AS (
+  SELECT *, ({page_src.USABLE_PAGE_SQL}) AS ok,
+    CASE WHEN {page_src.USABLE_PAGE_SQL} THEN coalesce(json_array_length(body, '$._embedded.' || feed), 0) END AS n
+  FROM feed_pages
+)
+SELECT date_trunc('hour', fetched_at) AS fetch_hour, feed, count(*) AS responses,
+  count(*) FILTER (WHERE ok) AS valid_pages, CAST(coalesce(sum(n), 0) AS BIGINT) AS records,
+  count(*) FILTER (WHERE http_status IS DISTINCT FROM 200) AS errors
+FROM c GROUP BY ALL
+"""
+
+STREAM_CURRENT_EVENT_STATUS_SQL = f"""
+WITH p AS (
+  SELECT page_id, fetched_at, json_extract(body, '$._embedded.events[*]') AS recs
+  FROM feed_pages WHERE feed = 'events' AND {page_src.USABLE_PAGE_SQL}
+), r AS (
+  SELECT page_id, fetched_at, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM p
+)
+SELECT json_extract_string(rec, '$.id') AS event_id, json_extract_string(rec, '$.dates.status.code') AS status_code,
+  fetched_at AS as_of, page_id
+FROM r WHERE json_extract_string(rec, '$.id') IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY json_extract_string(rec, '$.id')
+                           ORDER BY fetched_at DESC, page_id DESC, i DESC) = 1
+"""

@@ -7,7 +7,10 @@ import os
 import pytest
 
 from marquee import jobs
-from marquee.plans import reports
+from marquee.operators import digests, history, normalize
+from marquee.plans import refresh, reports
+from marquee.sources import bookmarks, pages
+from marquee.streaming import feeds
 
 from oracle_compare import assert_same, duck
 
@@ -33,31 +36,31 @@ CASES = {
     "attraction_event_counts": reports.ATTRACTION_EVENT_COUNTS_SQL,
     "attraction_class_catalog": reports.ATTRACTION_CLASS_CATALOG_SQL,
     "event_versions": reports.EVENT_VERSIONS_SQL,
-    "status_changes": reports.STATUS_CHANGES_SQL,
-    "records_since_bookmark": reports.RECORDS_SINCE_BOOKMARK_SQL,
+    "status_changes": history.STATUS_CHANGES_SQL,
+    "records_since_bookmark": bookmarks.RECORDS_SINCE_BOOKMARK_SQL,
     "venue_price_levels": reports.VENUE_PRICE_LEVELS_SQL,
     "current_events": reports.CURRENT_EVENTS_SQL,
     "venue_catalog": reports.VENUE_CATALOG_SQL,
-    "price_changes": reports.PRICE_CHANGES_SQL,
-    "landed_file_duplicates": reports.LANDED_FILE_DUPLICATES_SQL,
-    "quarantine_bad_pages": reports.QUARANTINE_BAD_PAGES_SQL,
-    "page_manifest": reports.PAGE_MANIFEST_SQL,
-    "page_records": reports.PAGE_RECORDS_SQL,
-    "ingest_venue_feed": reports.INGEST_VENUE_FEED_SQL,
-    "crawl_summary": reports.CRAWL_SUMMARY_SQL,
-    "page_next_cursor": reports.PAGE_NEXT_CURSOR_SQL,
-    "advance_bookmark": reports.ADVANCE_BOOKMARK_SQL,
-    "bookmark_history": reports.BOOKMARK_HISTORY_SQL,
-    "stream_landing_counts": reports.STREAM_LANDING_COUNTS_SQL,
-    "stream_current_event_status": reports.STREAM_CURRENT_EVENT_STATUS_SQL,
-    "refresh_all_tables": reports.TABLE_ROW_COUNTS_SQL,
-    "incremental_refresh_staging": reports.TABLE_ROW_COUNTS_SQL,
+    "price_changes": history.PRICE_CHANGES_SQL,
+    "landed_file_duplicates": digests.LANDED_FILE_DUPLICATES_SQL,
+    "quarantine_bad_pages": pages.QUARANTINE_BAD_PAGES_SQL,
+    "page_manifest": pages.PAGE_MANIFEST_SQL,
+    "page_records": pages.PAGE_RECORDS_SQL,
+    "ingest_venue_feed": pages.INGEST_VENUE_FEED_SQL,
+    "crawl_summary": pages.CRAWL_SUMMARY_SQL,
+    "page_next_cursor": pages.PAGE_NEXT_CURSOR_SQL,
+    "advance_bookmark": bookmarks.ADVANCE_BOOKMARK_SQL,
+    "bookmark_history": bookmarks.BOOKMARK_HISTORY_SQL,
+    "stream_landing_counts": feeds.STREAM_LANDING_COUNTS_SQL,
+    "stream_current_event_status": feeds.STREAM_CURRENT_EVENT_STATUS_SQL,
+    "refresh_all_tables": refresh.TABLE_ROW_COUNTS_SQL,
+    "incremental_refresh_staging": refresh.TABLE_ROW_COUNTS_SQL,
     "venue_feed_reconciliation": reports.VENUE_FEED_RECONCILIATION_SQL,
     "top_attractions_per_segment": reports.TOP_ATTRACTIONS_PER_SEGMENT_SQL,
     "attraction_feed_reconciliation": reports.ATTRACTION_FEED_RECONCILIATION_SQL,
-    "json_column_profile": reports.JSON_COLUMN_PROFILE_SQL,
-    "ingest_attraction_feed": reports.INGEST_ATTRACTION_FEED_SQL,
-    "page_chains": reports.PAGE_CHAINS_SQL,
+    "json_column_profile": normalize.JSON_COLUMN_PROFILE_SQL,
+    "ingest_attraction_feed": pages.INGEST_ATTRACTION_FEED_SQL,
+    "page_chains": pages.PAGE_CHAINS_SQL,
 }
 
 
@@ -83,8 +86,8 @@ def test_quarantine_sql_on_made_up_responses(spark, scratch):
     for name in ("landed_events", "feed_state", "state_regions"):
         spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/{name}.parquet")
     con = duck(scratch)
-    assert_same(pages.quarantine_bad_pages(df), con, reports.QUARANTINE_BAD_PAGES_SQL)
-    assert_same(pages.page_manifest(df), con, reports.PAGE_MANIFEST_SQL)
+    assert_same(pages.quarantine_bad_pages(df), con, pages.QUARANTINE_BAD_PAGES_SQL)
+    assert_same(pages.page_manifest(df), con, pages.PAGE_MANIFEST_SQL)
 
 
 def test_next_cursor_sql_with_rollovers(spark, data_dir):
@@ -93,5 +96,5 @@ def test_next_cursor_sql_with_rollovers(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     got = pages.page_next_cursor(tables.read_feed_pages(spark, root))
     assert got.where("next_page = 0").count() > 0
-    assert_same(got, duck(root), reports.PAGE_NEXT_CURSOR_SQL)
-    assert_same(pages.page_chains(spark, tables.read_feed_pages(spark, root)), duck(root), reports.PAGE_CHAINS_SQL)
+    assert_same(got, duck(root), pages.PAGE_NEXT_CURSOR_SQL)
+    assert_same(pages.page_chains(spark, tables.read_feed_pages(spark, root)), duck(root), pages.PAGE_CHAINS_SQL)

@@ -9,8 +9,9 @@ A set of n tokens can only reach the similarity with a partner that holds one
 of its n - ceil(share * n) + 1 rarest tokens, whatever fixed order defines
 rarest. So rows and columns of the matrix are limited to these leading tokens
 without losing a link; a document opens only the groups of other links whose
-union it meets there, and every pair opened is compared on whole texts. Sizes
-bound the pairs further. Tokens are ordered by how often they repeat, which
+union it meets there, and every pair opened is compared on whole texts. The first
+token that two sets share bounds their overlap by what follows it in either, which
+rules out most pairs. Tokens are ordered by how often they repeat, which
 keeps passages that many documents share out of the leading part.
 """
 
@@ -21,12 +22,12 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
+from marquee.llm.steps import bounded, settle, with_texts
 from marquee.llm.words import WordHasher, shingle_sets
-from marquee.session import checkpoint_dir
 
 WORDS = 5
 PERCENT = 75
@@ -76,6 +77,7 @@ def _leading(batches: Iterator[pa.RecordBatch], n: int, percent: int, level) ->
             "id": batch["id"].take(pa.array(rows)),
             "grp": batch["grp"].take(pa.array(rows)),
             "size": np.array([len(s) for s in sets], np.int64)[rows],
+            "place": np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths),
         })
 
 
@@ -95,10 +97,7 @@ def _similar(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterato
 
 def _compare(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole texts reach the similarity."""
-    both = (
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    )
+    both = with_texts(settle(pairs), texts)
     return both.select("a", "b", "text_a", "text_b").mapInArrow(lambda it: _similar(it, n, percent), "a long, b long")
 
 
@@ -125,32 +124,31 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Other columns are ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = texts.mapInArrow(lambda it: _profiles(it, words),
-                                "id long, size long, digest binary, keys array<long>").checkpoint()
+    profiles = settle(texts.mapInArrow(lambda it: _profiles(it, words), "id long, size long, digest binary, keys array<long>"))
 
-    same = profiles.where("size > 0").groupBy("digest").agg(
-        F.min("id").alias("first"), F.min_by("keys", "id").alias("keys"), F.min("size").alias("size")).checkpoint()
-    alone = texts.join(same.select(F.col("first").alias("id")), "id", "left_semi")
+    same = settle(profiles.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"), F.min_by("keys", "id").alias("keys")))
 
     keyed = same.select("first", F.posexplode("keys").alias("turn", "key"))
     heads = keyed.groupBy("turn", "key").agg(F.min("first").alias("head"), F.max("first").alias("last")).where("head < last")
     near = keyed.join(heads, ["turn", "key"]).where("first > head").select(F.col("first").alias("a"), F.col("head").alias("b"))
-    links = _compare(near.distinct(), alone, words, percent).checkpoint()
+    links = settle(_compare(near.distinct(), texts, words, percent))
     groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "id", "component": "grp"})
 
-    grouped = alone.join(groups, "id", "left").select("id", "text", F.coalesce("grp", "id").alias("grp"))
-    level = _rarity(spark, alone, words)
-    matrix = grouped.mapInArrow(lambda it: _leading(it, words, percent, level), "token long, id long, grp long, size long")
-    shared = matrix.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("token")
-    met = matrix.join(shared, "token").checkpoint()
-    other = met.select("token", F.col("id").alias("b"), F.col("grp").alias("grp_b"), F.col("size").alias("size_b"))
+    group_of = same.select(F.col("first").alias("id")).join(groups, "id", "left").select("id", F.coalesce("grp", "id").alias("grp"))
+    grouped = texts.join(bounded(group_of), "id")
+    level = _rarity(spark, texts, words)
+    matrix = grouped.mapInArrow(lambda it: _leading(it, words, percent, level), "token long, id long, grp long, size long, place long")
+    holders = Window.partitionBy("token")
+    met = settle(matrix.withColumns({"low": F.min("grp").over(holders), "high": F.max("grp").over(holders)})
+                 .where("low < high").drop("low", "high"))
+    other = met.select("token", F.col("id").alias("b"), F.col("grp").alias("grp_b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"))
     opened = (
         met.withColumnsRenamed({"id": "a"}).join(other, "token")
-        .where(f"grp > grp_b and 100 * least(size, size_b) >= {percent} * greatest(size, size_b)").select("a", "b").distinct()
+        .where("grp > grp_b")
+        .where(f"{100 + percent} * least(size - place, size_b - place_b) >= {percent} * (size + size_b)").select("a", "b").distinct()
     )
-    found = _compare(opened, alone, words, percent)
+    found = settle(_compare(opened, texts, words, percent))
     copies = profiles.join(same.select("digest", F.col("first").alias("b")), "digest").select(F.col("id").alias("a"), "b")
     joined = connected_components(links.unionByName(found).unionByName(copies), "a", "b")
     return (

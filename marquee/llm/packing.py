@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.spans import Spans, gather
-from marquee.session import checkpoint_dir
+from marquee.llm.steps import settle
 
 SEQUENCE = 2048
 END_ID = 1
@@ -152,12 +152,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     ``tokenizer_path`` names a word-level tokenizer file that drops white space.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
-    tokens = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+    tokens = settle(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         lambda it: _tokenize(it, definition),
-        f"id {dict(docs.dtypes)[id_col]}, part long, before long, tokens long, ids binary").checkpoint()
+        f"id {dict(docs.dtypes)[id_col]}, part long, before long, tokens long, ids binary"))
     totals = tokens.groupBy("part").agg(F.sum("tokens").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))

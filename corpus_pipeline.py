@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import jaccard, jobs, packing, passages, quality, toxicity
+from marquee.llm.steps import bounded, settle
 from marquee.session import work_dir
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` whose ids are not among the rejected."""
-    return docs.join(rejected.select(F.col("doc_id").alias("__id")), F.col("doc_id") == F.col("__id"), "left_anti")
+    ids = settle(rejected.select(F.col("doc_id").alias("__id")))
+    return docs.join(bounded(ids), F.col("doc_id") == F.col("__id"), "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally T or a space and HH:mm:ss with an optional fraction,
 # then optionally Z or a +HH:MM / -HH:MM offset.
-TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})?)?$"
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})?)?\z"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 # Decimal or exponent notation, nothing else (no 'n/a', no empty text, no NaN).
-NUMBER_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
-BOOLEAN_TEXT = r"^(?i)(true|false)$"
+NUMBER_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+BOOLEAN_TEXT = r"^(?i)(true|false)\z"
 
 
 def _col(c) -> Column:

@@ -379,31 +379,6 @@ def incremental_refresh_staging(spark: SparkSession, root: str) -> DataFrame:
                                          INCREMENTAL_SPLIT)
 
 
-def fetch_paged_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Re-read the events feed by parallel time slices, replaying stored responses.
-
-    Slice bounds are the page-0 start times the stored crawls requested; each
-    slice pages forward with the next links and the depth-limit re-anchoring,
-    on its own executor task. Returns one row per record read.
-    """
-    from marquee.sources import paged_feed
-
-    stored = _pages(spark, root)
-    starts = [r[0] for r in stored.where((F.col("feed") == "events") & (F.col("request_page") == 0)
-                                          & F.col("request_start").isNotNull())
-              .select("request_start").distinct().orderBy("request_start").collect()]
-    slices = list(zip(starts, starts[1:] + [None]))
-    responses = paged_feed.source_paged_feed(spark, slices, "events", transport="replay",
-                                             replay_path=tables.table_path(root, "feed_pages"))
-    recs = pages.scan_page_records(responses, "events", pages.RECORD_HEAD,
-                                   keep=("slice_lo", "request_start", "request_page", "fetched_at"))
-    return recs.select(
-        "slice_lo", "request_start", "request_page", "position",
-        F.col("record.id").alias("event_id"),
-        F.col("record.dates.start.dateTime").alias("start_datetime_text"), "fetched_at",
-    )
-
-
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land the stored events responses through the resumable stream; the landed raw rows."""
     prepare(spark)

@@ -37,6 +37,10 @@ from marquee.functions import derive
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Integers with more digits than this are compared as decimals, digit by digit.
+LONGEST_INTEGER = 300
+
+
 def canonical_json(value) -> str:
     """One text per JSON value: sorted keys, no white space, one spelling per number."""
     if isinstance(value, dict):
@@ -46,8 +50,10 @@ def canonical_json(value) -> str:
     if isinstance(value, list):
         return "[" + ",".join(canonical_json(v) for v in value) + "]"
     if isinstance(value, Decimal):
-        text = format(value.normalize(), "f")
-        return "0" if text in ("-0", "0") else text
+        sign, digits, exponent = value.as_tuple()
+        text = "".join(map(str, digits)).lstrip("0")
+        kept = text.rstrip("0")
+        return f"{'-' * sign}{kept}e{exponent + len(text) - len(kept)}" if kept else "0"
     return json.dumps(value, ensure_ascii=False)
 
 
@@ -59,10 +65,20 @@ class _NotExact(ValueError):
     """A number that has no exact int or float twin; the page takes the slow path."""
 
 
+def _short_integer(text: str) -> int:
+    if len(text.lstrip("-")) > LONGEST_INTEGER:
+        raise _NotExact(text)
+    return int(text)
+
+
 def _exact_number(text: str):
     # One Python value per JSON number: integral values become ints, others the
     # float whose shortest repr is that number; anything else is not exact.
     d = Decimal(text)
+    if d.is_zero():
+        return 0
+    if abs(d.adjusted()) >= LONGEST_INTEGER:
+        raise _NotExact(text)
     if d == d.to_integral_value():
         return int(d)
     f = float(d)
@@ -82,7 +98,8 @@ def canonical_items_digest(body: str | None, feed: str | None) -> str | None:
         return None
     try:
         try:
-            page = json.loads(body, parse_constant=_reject_constant, parse_float=_exact_number)
+            page = json.loads(body, parse_constant=_reject_constant, parse_float=_exact_number,
+                              parse_int=_short_integer)
             exact = None
         except _NotExact:
             page = json.loads(body, parse_constant=_reject_constant, parse_float=Decimal, parse_int=Decimal)
@@ -99,7 +116,7 @@ def canonical_items_digest(body: str | None, feed: str | None) -> str | None:
         text = canonical_json([feed, items])
     else:
         text = json.dumps([feed, items], sort_keys=True, ensure_ascii=False, separators=(",", ":"))
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()
+    return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 
 
 @pandas_udf(StringType())

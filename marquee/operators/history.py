@@ -3,7 +3,7 @@
 Landing order is the landing hour, then the file path. Rows of one file with
 one event id are copies, so each history first reduces the raw table to one row
 per (event, file) with a map-side partial aggregate; the ordered comparison
-then runs on range-partitioned chunks (``lag_by_key``), so an event listed in
+then runs per landing day (``lag_by_key``), so an event listed in
 a large share of all files is still split over many tasks.
 """
 
@@ -17,6 +17,10 @@ from marquee.functions import derive
 _ORDER = ["year", "month", "day", "hour", "landed_file"]
 
 
+def _landing_day() -> Column:
+    return F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+
+
 def _per_event_file(raw: DataFrame, value: Column, value_alias: str) -> DataFrame:
     """One row per (event id, landed file) with the file's landing columns and a value."""
     return raw.groupBy(F.col("id").alias("event_id"), "landed_file").agg(
@@ -26,20 +30,19 @@ def _per_event_file(raw: DataFrame, value: Column, value_alias: str) -> DataFram
     )
 
 
-def lag_by_key(df: DataFrame, key: str, order_cols, value_cols, prefix: str = "prev_") -> DataFrame:
+def lag_by_key(df: DataFrame, key: str, order_cols, value_cols, chunk: Column, prefix: str = "prev_") -> DataFrame:
     """Adds, per row, the values of the previous row of the same key in ``order_cols``
     order (``prefix`` + name) and ``has_prev``.
 
-    A hot key is not gathered into one task: rows are range-partitioned on
-    (key, order) into contiguous chunks, each (key, chunk) is ordered on its
-    own, and the first row of a chunk takes its predecessor from the last row
+    ``chunk`` must be computed from the row and never fall in ``order_cols`` order
+    (a landing day, say). A hot key is not gathered into one task: each (key,
+    chunk) is ordered on its own, and the first row of a chunk takes its predecessor from the last row
     of the key's previous chunk (one small row per chunk).
     """
     order_cols = list(order_cols)
     value_cols = list(value_cols)
     order = F.struct(*[F.col(c) for c in order_cols])
-    chunked = df.repartitionByRange(F.col(key), *[F.col(c) for c in order_cols]) \
-        .withColumn("__chunk", F.spark_partition_id())
+    chunked = df.withColumn("__chunk", chunk)
     w = Window.partitionBy(key, "__chunk").orderBy(*order_cols)
     within = chunked.select(
         "*", *[F.lag(v).over(w).alias(f"__lag_{v}") for v in value_cols], F.row_number().over(w).alias("__pos"),
@@ -57,16 +60,16 @@ def lag_by_key(df: DataFrame, key: str, order_cols, value_cols, prefix: str = "p
     )
 
 
-def running_max(df: DataFrame, order_cols, value_col: str, out_col: str) -> DataFrame:
+def running_max(df: DataFrame, order_cols, value_col: str, out_col: str, chunk: Column) -> DataFrame:
     """Adds ``out_col``: the maximum of ``value_col`` over all rows up to this one in
     ``order_cols`` order (NULLs ignored).
 
-    Rows are range-partitioned into contiguous chunks that are scanned in
-    parallel; each chunk then adds the maximum carried from all earlier chunks
+    ``chunk`` must be computed from the row and never fall in ``order_cols`` order.
+    Chunks are scanned in parallel; each then adds the maximum carried from all earlier chunks
     (a table of one row per chunk), so no single task sees every row.
     """
     order_cols = list(order_cols)
-    chunked = df.repartitionByRange(*[F.col(c) for c in order_cols]).withColumn("__chunk", F.spark_partition_id())
+    chunked = df.withColumn("__chunk", chunk)
     w = Window.partitionBy("__chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     within = chunked.withColumn("__run", F.max(value_col).over(w))
     per_chunk = within.groupBy("__chunk").agg(F.max(value_col).alias("__chunk_max"))
@@ -80,7 +83,7 @@ def running_max(df: DataFrame, order_cols, value_col: str, out_col: str) -> Data
 def status_changes(raw: DataFrame) -> DataFrame:
     """Every switch of an event's status code between consecutive landed versions."""
     per_file = _per_event_file(raw, F.col("dates_status_code"), "status")
-    lagged = lag_by_key(per_file, "event_id", _ORDER, ["status"])
+    lagged = lag_by_key(per_file, "event_id", _ORDER, ["status"], _landing_day())
     return lagged.where(F.col("has_prev") & ~F.col("status").eqNullSafe(F.col("prev_status"))).select(
         "event_id", "landed_file", derive.landing_hour().alias("landed_hour"),
         F.col("prev_status").alias("previous_status"), F.col("status").alias("new_status"),
@@ -107,7 +110,7 @@ def price_changes(raw: DataFrame) -> DataFrame:
     """Every change of an event's price list between consecutive landed versions,
     with the top price before and after."""
     per_file = _per_event_file(raw, sorted_price_list(F.col("priceRanges")), "prices")
-    lagged = lag_by_key(per_file, "event_id", _ORDER, ["prices"])
+    lagged = lag_by_key(per_file, "event_id", _ORDER, ["prices"], _landing_day())
     # Array equality treats NULL fields and NaN as equal to themselves.
     return lagged.where(F.col("has_prev") & ~F.col("prices").eqNullSafe(F.col("prev_prices"))).select(
         "event_id", "landed_file",

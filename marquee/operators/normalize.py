@@ -155,12 +155,14 @@ def json_column_profile(df: DataFrame, columns=None, exclude=("landed_file",)) -
 
 def _spark_type_of_variant_schema(text: str) -> str | None:
     """Turn a variant schema string into a cast target; None when it has no single type."""
-    if "VARIANT" in text:
+    if any(part in text for part in ("VARIANT", "VOID", "OBJECT<>")):
         return None
     import re
 
     out = text.replace("OBJECT<", "STRUCT<")
-    out = re.sub(r"DECIMAL\(\d+,\d+\)", "DOUBLE", out)
+    # Fractions become doubles, also beside 64-bit integers, which count as 20 digits;
+    # integers beyond that, and columns that hold some, stay decimals.
+    out = re.sub(r"DECIMAL\((\d+),(\d+)\)", lambda m: "DOUBLE" if m[2] != "0" and int(m[1]) - int(m[2]) <= 20 else m[0], out)
     return out
 
 
@@ -169,7 +171,8 @@ def decode_json_columns(df: DataFrame, columns=None, exclude=("landed_file",)) -
 
     The decision and the type are taken per column over the whole data set
     (one aggregate pass), never per file or page. Columns with no values, or
-    whose values have no common type, stay text. Decimal numbers widen to double.
+    whose values have no common type (only ``null``, ``[]`` or ``{}``), stay text.
+    Fractions become doubles; integers over 64 bits stay exact decimals.
     """
     columns = columns or string_columns(df, exclude)
     marker = parsing.new_marker()

@@ -135,15 +135,9 @@ def ingest_event_pages(spark: SparkSession, pages: DataFrame, state: DataFrame,
     rows = raw.withColumn("landed_file", landing.landed_file_name("events", ingested_at))
     landing.sink_hourly_parquet(rows.drop("page_id"), landing_path, ingested_at)
 
-    # The bookmark covers this run's landed rows: its hour partition (pruned)
-    # and its file names.
-    parts = landing.hourly_columns(ingested_at)
-    landed = landing.read_landed(spark, landing_path).where(
-        (F.col("year") == int(parts["year"])) & (F.col("month") == int(parts["month"]))
-        & (F.col("day") == int(parts["day"])) & (F.col("hour") == int(parts["hour"]))
-    )
-    starts = landed.select(staging.event_start().alias("start"))
-    new_state = bookmarks.bookmark_advance(starts, state, "events", updated_at=ingested_at)
+    # The bookmark covers every usable page of the batch, repeats included, so a
+    # retry after a crash between landing and saving still moves it.
+    new_state = bookmarks.bookmark_advance(bookmarks.page_starts(events), state, "events", updated_at=ingested_at)
     state_version = bookmarks.save_bookmarks(new_state.select("feed", "cursor", "updated_at"), state_path)
     return {"landing_path": landing_path, "state_version": state_version}
 

@@ -20,6 +20,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Chained joins on one key are split too, at the price of another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON with a repeated key is still one JSON text; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Whole page bodies cross to Python in the content-digest helper; a small

@@ -27,12 +27,12 @@ def hourly_columns(ingested_at: dt.datetime) -> dict[str, str]:
 
 
 def landed_file_name(feed: str, ingested_at: dt.datetime, digest_col: str = "content_digest"):
-    """The logical landed-file name of each page: its partition path, time and digest prefix."""
+    """The logical landed-file name of each page: its partition path, time and content digest."""
     t = ingested_at.astimezone(dt.timezone.utc)
     parts = hourly_columns(t)
     prefix = (f"{feed}/year={parts['year']}/month={parts['month']}/day={parts['day']}/hour={parts['hour']}/"
               f"data_{t.strftime('%Y%m%d_%H%M%S')}_")
-    return F.concat(F.lit(prefix), F.substring(F.col(digest_col), 1, 8), F.lit(".parquet"))
+    return F.concat(F.lit(prefix), F.col(digest_col), F.lit(".parquet"))
 
 
 def sink_hourly_parquet(df: DataFrame, path: str, ingested_at: dt.datetime) -> str:

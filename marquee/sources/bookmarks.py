@@ -121,7 +121,8 @@ def bookmark_history(pages: DataFrame, state: DataFrame, feed: str = "events") -
     # The saved cursor is one value (feed names are unique).
     saved = F.lit(saved_cursor(state, feed)).cast("timestamp")
     # The running maximum over runs in order, computed chunk-wise in parallel.
-    running = history.running_max(per_run, ["first_fetched_at", "crawl_id"], "max_start", "__run")
+    running = history.running_max(per_run, ["first_fetched_at", "crawl_id"], "max_start", "__run",
+                                  F.to_date("first_fetched_at"))
     after = F.greatest(saved, F.col("__run"))
     return running.select("crawl_id", "first_fetched_at", "max_start", after.alias("cursor_after"))
 

@@ -147,16 +147,8 @@ def test_lag_by_key_splits_a_hot_key(spark):
     cold = spark.range(0, 50).select((F.col("id") % 5).cast("string").alias("k"), F.col("id").alias("o"),
                                      F.when(F.col("id") % 3 == 0, None).otherwise(F.lit("x")).alias("v"))
     df = hot.unionByName(cold)
-    # Keep the range partitions apart (small test data would be coalesced), so
-    # the hot key spans several chunks and the carried predecessors are used.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        got = Counter(tuple(r) for r in history.lag_by_key(df, "k", ["o"], ["v"]).collect())
-        chunks = df.repartitionByRange(F.col("k"), F.col("o")).where("k = 'hot'") \
-            .select(F.spark_partition_id()).distinct().count()
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert chunks > 1
+    chunk = F.floor(F.col("o") / 3000)
+    got = Counter(tuple(r) for r in history.lag_by_key(df, "k", ["o"], ["v"], chunk).collect())
     w = Window.partitionBy("k").orderBy("o")
     want = df.select("k", "o", "v", F.lag("v").over(w).alias("prev_v"),
                      (F.row_number().over(w) > 1).alias("has_prev"))
@@ -168,11 +160,7 @@ def test_running_max_over_chunks(spark):
 
     df = spark.range(0, 5000).select(F.col("id").alias("o"),
                                      F.when(F.col("id") % 97 == 0, None).otherwise((F.col("id") * 7919) % 1000).alias("v"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        got = {r.o: r.m for r in history.running_max(df, ["o"], "v", "m").collect()}
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    got = {r.o: r.m for r in history.running_max(df, ["o"], "v", "m", F.floor(F.col("o") / 700)).collect()}
     w = Window.orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
     want = {r.o: r.m for r in df.select("o", F.max("v").over(w).alias("m")).collect()}
     assert got == want

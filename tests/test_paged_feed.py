@@ -8,7 +8,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marquee import jobs
 from marquee.sources import paged_feed, pages, tables
 
 from sample_feed import SAMPLE_PAGE, with_page_number
@@ -32,10 +31,28 @@ def test_time_slices_cover_the_range():
     assert all(a[1] == b[0] for a, b in zip(s, s[1:]))
 
 
+def replayed_slices(spark, root):
+    """The events feed read again by parallel time slices, from stored responses."""
+    stored = tables.read_feed_pages(spark, root)
+    starts = [r[0] for r in stored.where((F.col("feed") == "events") & (F.col("request_page") == 0)
+                                          & F.col("request_start").isNotNull())
+              .select("request_start").distinct().orderBy("request_start").collect()]
+    slices = list(zip(starts, starts[1:] + [None]))
+    responses = paged_feed.source_paged_feed(spark, slices, "events", transport="replay",
+                                             replay_path=tables.table_path(root, "feed_pages"))
+    recs = pages.scan_page_records(responses, "events", pages.RECORD_HEAD,
+                                   keep=("slice_lo", "request_start", "request_page", "fetched_at"))
+    return recs.select(
+        "slice_lo", "request_start", "request_page", "position",
+        F.col("record.id").alias("event_id"),
+        F.col("record.dates.start.dateTime").alias("start_datetime_text"), "fetched_at",
+    )
+
+
 @pytest.mark.parametrize("folder", ["sf0.1"])
 def test_slices_read_the_same_records_as_one_cursor(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
-    sliced = jobs.fetch_paged_feed(spark, root)
+    sliced = replayed_slices(spark, root)
     stored = tables.read_feed_pages(spark, root)
     first = stored.where("feed = 'events' and request_page = 0 and request_start is not null") \
         .agg(F.min("request_start")).first()[0]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee.operators.graph import rank_linked_lists
 
 BLOCK_IDS = 1 << 14
-_MARK = "> ?"
+_MARK = "> ?+"
 
 
 def _level(lines: Column, level: int) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marquee.llm.words import WordHasher, character_offsets, utf8
 
 #: At most so many labelled documents of each class are learned from, chosen by a hash of their id.
-TRAINING_TOXIC, TRAINING_CLEAN = 1500, 3500
+TRAINING_TOXIC, TRAINING_CLEAN = 1000, 2000
 #: Bytes of the word beginnings used besides the whole word.
 PREFIXES = (3, 4, 5, 6, 7, 8, 10)
 SLOT_BITS = 20
@@ -51,8 +51,9 @@ def _read(column: pa.Array, hasher: WordHasher) -> Tokens:
     """Feature slots of every word (one row per kind of feature), the n + 1 offsets of the chains, and the words' places."""
     words, start, end, rows, heads = hasher(column, PREFIXES)
     data, _ = utf8(column)
-    slots = np.vstack((words[None], heads))
-    slots = np.where(slots == 0, 0, (slots >> np.uint64(64 - SLOT_BITS)) | np.uint64(1)).astype(np.int32)
+    slots = np.empty((1 + len(heads), len(words)), np.int32)
+    for row, hashes in zip(slots, (words, *heads), strict=True):
+        row[:] = np.where(hashes == 0, 0, (hashes >> np.uint64(64 - SLOT_BITS)) | np.uint64(1))
     stops = np.isin(data, list(b".!?"))[end - 1] | (np.append(data, 10)[end] == 10) if len(end) else np.zeros(0, bool)
     first = np.zeros(len(words) + 1, bool)
     first[rows] = first[0] = first[-1] = True
@@ -96,7 +97,7 @@ def _marks(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     """Which tokens of toxic documents are toxic: those with a feature that these
     documents share by more than chance, then those that explain most of the documents left."""
     doc = np.repeat(np.arange(len(toxic)), np.diff(tokens.rows))
-    pairs = np.unique((doc.astype(np.int64) << SLOT_BITS | tokens.slots).ravel())
+    pairs = np.unique(np.concatenate([np.unique(doc << SLOT_BITS | row) for row in tokens.slots]))
     doc_of, slot = pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
     clean = np.bincount(slot[~toxic[doc_of]], minlength=1 << SLOT_BITS)
     clean[0] = len(pairs)

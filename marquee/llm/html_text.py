@@ -1,11 +1,13 @@
 """Extracts the main text of web pages.
 
 The standard library's parser streams a page's events. Text between two
-block-level tags forms a line; menus, headers, footers, sidebars, notices,
-adverts, forms, scripts and comments are left out as they open. Each line has a
-ratio of its characters to the tags around it. Gaussian smoothing lets short
-lines share their neighbours' ratio, and the lines over the page's mean show
-which regions hold the content. All lines of such a region are kept.
+block-level tags forms a line; scripts and other hidden text never count, and
+menus, headers, footers, sidebars, notices, adverts, forms and comments are left
+out. Each line has a ratio of its
+characters to the tags around it. Gaussian smoothing lets short lines share their
+neighbours' ratio, and the lines over the page's mean show where the content
+lies. All lines under the innermost element around them are kept, and on pages
+without articles also regions elsewhere; lists of links count only inside the content.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,8 @@ SIGMA = 1.5
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr img".split())
-LEFT_OUT = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg "
-                     "canvas dialog menu audio video".split())
+HIDDEN = frozenset("head script style noscript template select textarea iframe object svg canvas audio video".split())
+LEFT_OUT = frozenset("nav footer aside form button dialog menu".split())
 #: Words in class, id or role that mark an element as other than content.
 MARKS = frozenset("ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments "
                   "complementary consent contentinfo cookie cookies dialog disqus footer form header masthead menu modal nav navbar "
@@ -37,31 +40,48 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 _WORDS = re.compile(r"[a-z]+")
 
 
+def _marked(tag: str, attrs: list) -> bool:
+    """Whether a word of the element's names marks it."""
+    names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+    return bool(names) and not MARKS.isdisjoint(_WORDS.findall(names))
+
+
+class _Open(NamedTuple):
+    """An open element: whether its text is hidden, and the innermost mark, region, article and link it lies in."""
+
+    tag: str
+    hidden: bool = False
+    mark: int = 0
+    region: int = 0
+    article: bool = False
+    link: bool = False
+
+
 class _Lines(HTMLParser):
-    """Collects lines with their region, whether an article holds it, and the tags that came before each."""
+    """Collects lines as pieces of text, with their region and the tags that came before each."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
-        self.regions = self.tags = 0
-        self.text: list[str] = []
-        self.lines: list[tuple[str, int, bool, int]] = []
+        self.open = [_Open("")]
+        self.tags = 0
+        #: The region around each region, and whether it is an article; the first is the page.
+        self.regions: list[tuple[int, bool]] = [(0, False)]
+        self.marks = 0
+        self.pieces: list[tuple[str, int, bool]] = []
+        self.lines: list[tuple[list[tuple[str, int, bool]], int, int]] = []
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text.clear()
-        if text:
-            _, _, region, article = self.open[-1]
-            self.lines.append((text, region, article, self.tags))
-            self.tags = 0
+        if self.pieces:
+            self.lines.append((self.pieces, self.open[-1].region, self.tags))
+            self.pieces, self.tags = [], 0
 
     def leave(self, tags, within: frozenset = frozenset()) -> None:
         """Closes the innermost open element of ``tags``, unless one of ``within`` is met first."""
         for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] in tags:
+            if self.open[k].tag in tags:
                 del self.open[k:]
                 return
-            if self.open[k][0] in within:
+            if self.open[k].tag in within:
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -72,18 +92,20 @@ class _Lines(HTMLParser):
             if tag in ENDS:
                 self.leave(ENDS[tag], REGIONS - {"td", "th"} | {"ul", "ol", "dl", "table"})
         if tag == "br":
-            self.text.append(" ")
+            self.handle_data(" ")
         if tag in VOID:
             return
-        _, out, region, article = self.open[-1]
-        if not out:
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            out = (tag in LEFT_OUT or (tag == "header" and not article) or any(k == "hidden" for k, _ in attrs)
-                   or (bool(names) and tag not in ("html", "body") and not MARKS.isdisjoint(_WORDS.findall(names))))
-        if tag in REGIONS and not article:
-            self.regions += 1
-            region, article = self.regions, tag in ARTICLES
-        self.open.append((tag, out, region, article))
+        _, hidden, mark, region, article, link = self.open[-1]
+        hidden = hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
+        if not hidden and tag not in ("html", "body", "main"):
+            if _marked(tag, attrs) or tag in LEFT_OUT or (tag == "header" and not article):
+                self.marks += 1
+                mark = self.marks
+        if tag in REGIONS and tag != "body" and not article:
+            article = tag in ARTICLES
+            self.regions.append((region, article))
+            region = len(self.regions) - 1
+        self.open.append(_Open(tag, hidden, mark, region, article, link or tag == "a"))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -96,26 +118,53 @@ class _Lines(HTMLParser):
             self.leave({tag}, REGIONS if tag in INLINE or tag == "p" else frozenset())
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
-            self.text.append(data)
+        _, hidden, mark, _, _, link = self.open[-1]
+        if not hidden:
+            self.pieces.append((data, mark, link))
+
+
+def _around(regions: list[tuple[int, bool]], some: set[int]) -> int:
+    """The innermost region that holds all of ``some``."""
+    some = set(some)
+    while len(some) > 1:
+        last = max(some)
+        some.remove(last)
+        some.add(regions[last][0])
+    return some.pop()
 
 
 def main_text(html: str | None) -> str:
-    """The lines of the page's content regions, joined by line feeds."""
+    """The lines of the page's content, joined by line feeds."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    lines, passed = [], 0
+    for pieces, region, tags in parser.lines:
+        passed += tags
+        text = " ".join("".join(t for t, mark, _ in pieces if not mark).split())
+        if text:
+            linked = sum(len(t.strip()) for t, mark, link in pieces if link and not mark)
+            lines.append((text, region, passed, linked))
+            passed = 0
+    if not lines:
         return ""
-    texts, regions, articles, tags = zip(*parser.lines, strict=True)
-    ratio = np.array([len(t) for t in texts]) / np.maximum(1, tags)
+    texts, places, tags, linked = zip(*lines, strict=True)
+    sizes = np.array([len(t) for t in texts])
+    ratio = sizes / np.maximum(1, tags)
     reach = np.exp(-0.5 * (np.arange(-4, 5) / SIGMA) ** 2)
     smooth = np.convolve(ratio, reach)[4:-4] / np.convolve(np.ones(len(ratio)), reach)[4:-4]
-    content = {(r, a) for r, a, s in zip(regions, articles, smooth, strict=True) if s >= smooth.mean() * (1 - 1e-9)}
-    if any(a for _, a in content):
-        content = {c for c in content if c[1]}
-    return "\n".join(t for t, r, a in zip(texts, regions, articles, strict=True) if (r, a) in content)
+    dense = smooth >= smooth.mean() * (1 - 1e-9)
+    regions = parser.regions
+    in_article = np.array([regions[r][1] for r in places])
+    articles = 2 * sizes[dense & in_article].sum() >= sizes[dense].sum()
+    content = _around(regions, {r for r, chosen in zip(places, in_article if articles else dense, strict=True) if chosen})
+    inside = [k == content for k in range(len(regions))]
+    for k in range(content + 1, len(regions)):
+        inside[k] = inside[regions[k][0]]
+    plain = np.bincount(places, sizes - 2 * np.array(linked), len(regions)) > 0
+    inside = [a or (i and p) if articles else p or (i and content > 0) for i, p, (_, a) in zip(inside, plain, regions, strict=True)]
+    return "\n".join(t for t, r in zip(texts, places, strict=True) if inside[r])
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", into: str = "text") -> DataFrame:

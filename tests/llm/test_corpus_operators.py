@@ -138,6 +138,18 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_every_paragraph_of_nested_regions_is_main_text():
+    links = "<div><a href=a>Home</a> <a href=b>About</a></div>"
+    texts = [" ".join(words(300 + n, n)) for n in (8, 160, 10, 90, 12, 30, 7)]
+    for tag in ("div", "section", "article"):
+        page = f"<body>{links}" + "".join(f"<{tag}><p>{t}</p></{tag}>" for t in texts) + links
+        assert html_text.main_text(page).split("\n") == texts
+    cells = "<table>" + "".join(f"<tr><td>{t}</td></tr>" for t in texts) + "</table>"
+    assert html_text.main_text(f"<body>{links}<div>{cells}</div>{links}").split("\n") == texts
+    sections = f"<section>{f'<p>{texts[1]}</p>' * 15}</section><section><h2>More</h2><p>{texts[0]}</p></section>"
+    assert html_text.main_text(links + sections).split("\n") == [texts[1]] * 15 + ["More", texts[0]]
+
+
 def test_url_rules(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     given = ["http://A.example.COM/en/x?y", "https://www.example.com/en/", "http://example.com", "http://notexample.com/en/", "example.com/en/", None,

@@ -3,7 +3,7 @@
 The standard library's parser streams a page's events. Text between two
 block-level tags forms a line; scripts and other hidden text never count, and
 menus, headers, footers, sidebars, notices, adverts, forms and comments are left
-out. Each line has a ratio of its
+out unless they turn out to wrap the content. Each line has a ratio of its
 characters to the tags around it. Gaussian smoothing lets short lines share their
 neighbours' ratio, and the lines over the page's mean show where the content
 lies. All lines under the innermost element around them are kept, and on pages
@@ -28,7 +28,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "small span strike strong sub sup time tt u var wbr img".split())
 HIDDEN = frozenset("head script style noscript template select textarea iframe object svg canvas audio video".split())
 LEFT_OUT = frozenset("nav footer aside form button dialog menu".split())
-#: Words in class, id or role that mark an element as other than content.
+#: Names in class, id or role, or their first words, that mark an element as other than content.
 MARKS = frozenset("ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments "
                   "complementary consent contentinfo cookie cookies dialog disqus footer form header masthead menu modal nav navbar "
                   "navigation newsletter notice notices notification popup promo promoted promotion related replies search share "
@@ -37,13 +37,19 @@ ARTICLES = frozenset(("article", "main"))
 REGIONS = ARTICLES | frozenset("body div section td th".split())
 #: A starting tag ends these, if they are open inside the same region.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_WORDS = re.compile(r"[a-z]+")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_FIRST_WORD = re.compile(r"[a-z]*")
 
 
 def _marked(tag: str, attrs: list) -> bool:
-    """Whether a word of the element's names marks it."""
-    names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-    return bool(names) and not MARKS.isdisjoint(_WORDS.findall(names))
+    """Whether a name marks the element. Ids often only name a link's target, so a heading's never
+    counts, and only a div's counts by its first word."""
+    for key, value in attrs:
+        if value and (key in ("class", "role") or (key == "id" and tag not in HEADINGS)):
+            for name in value.lower().split():
+                if name in MARKS or ((key != "id" or tag == "div") and _FIRST_WORD.match(name)[0] in MARKS):
+                    return True
+    return False
 
 
 class _Open(NamedTuple):
@@ -66,7 +72,8 @@ class _Lines(HTMLParser):
         self.tags = 0
         #: The region around each region, and whether it is an article; the first is the page.
         self.regions: list[tuple[int, bool]] = [(0, False)]
-        self.marks = 0
+        #: The mark around each marked element, whether it may wrap most of a page, and whether it holds an article.
+        self.marks: list[list] = [[0, False, False]]
         self.pieces: list[tuple[str, int, bool]] = []
         self.lines: list[tuple[list[tuple[str, int, bool]], int, int]] = []
 
@@ -98,9 +105,14 @@ class _Lines(HTMLParser):
         _, hidden, mark, region, article, link = self.open[-1]
         hidden = hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
         if not hidden and tag not in ("html", "body", "main"):
-            if _marked(tag, attrs) or tag in LEFT_OUT or (tag == "header" and not article):
-                self.marks += 1
-                mark = self.marks
+            named = _marked(tag, attrs)
+            if named or tag in LEFT_OUT or (tag == "header" and not article):
+                self.marks.append([mark, tag == "form" or (named and tag not in LEFT_OUT), False])
+                mark = len(self.marks) - 1
+            elif tag == "article":
+                self.marks[mark][2] = True
+        elif tag == "main" and not hidden:
+            self.marks[mark][2] = True
         if tag in REGIONS and tag != "body" and not article:
             article = tag in ARTICLES
             self.regions.append((region, article))
@@ -122,6 +134,23 @@ class _Lines(HTMLParser):
         if not hidden:
             self.pieces.append((data, mark, link))
 
+    def wrappers(self) -> list[bool]:
+        """Per mark, whether its text counts: it and all marks around it hold the page's only articles or, without any, most of its text."""
+        held = [0] * len(self.marks)
+        for pieces, _, _ in self.lines:
+            for text, mark, _ in pieces:
+                held[mark] += len(text) - text.count(" ")
+        for k in range(len(held) - 1, 0, -1):
+            around = self.marks[k][0]
+            held[around] += held[k]
+            if around:
+                self.marks[around][2] |= self.marks[k][2]
+        any_article, counts = any(m[2] for m in self.marks), [True]
+        for k, (around, may_wrap, article) in enumerate(self.marks[1:], 1):
+            wraps = article and not self.marks[0][2] if any_article else may_wrap and 2 * held[k] > held[0]
+            counts.append(counts[around] and wraps)
+        return counts
+
 
 def _around(regions: list[tuple[int, bool]], some: set[int]) -> int:
     """The innermost region that holds all of ``some``."""
@@ -139,12 +168,12 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines, passed = [], 0
+    counts, lines, passed = parser.wrappers(), [], 0
     for pieces, region, tags in parser.lines:
         passed += tags
-        text = " ".join("".join(t for t, mark, _ in pieces if not mark).split())
+        text = " ".join("".join(t for t, mark, _ in pieces if counts[mark]).split())
         if text:
-            linked = sum(len(t.strip()) for t, mark, link in pieces if link and not mark)
+            linked = sum(len(t.strip()) for t, mark, link in pieces if link and counts[mark])
             lines.append((text, region, passed, linked))
             passed = 0
     if not lines:

@@ -150,6 +150,15 @@ def test_every_paragraph_of_nested_regions_is_main_text():
     assert html_text.main_text(links + sections).split("\n") == [texts[1]] * 15 + ["More", texts[0]]
 
 
+def test_wrappers_named_like_sidebars_keep_the_content():
+    text = " ".join(words(310, 60))
+    for name in ("content-sidebar-wrap", "has-sidebar", "elementor-widget-container", "with-comments", "widget", "sidebar-left"):
+        for tag in ("div", "article", "main"):
+            page = f"<div class='{name}'><{tag}><h2 id=search-trees>Trees</h2><p>{text}</p></{tag}><div class=share>Share this</div></div>"
+            assert html_text.main_text(page) == f"Trees\n{text}"
+    assert html_text.main_text(f"<div class=widget><article>{text[:50]}</article></div><div class=sidebar>{text}</div>") == text[:50]
+
+
 def test_url_rules(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     given = ["http://A.example.COM/en/x?y", "https://www.example.com/en/", "http://example.com", "http://notexample.com/en/", "example.com/en/", None,

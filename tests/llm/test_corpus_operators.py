@@ -85,6 +85,18 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[1].split() == docs[1][:90] + docs[1][170:] and left[0] == " ".join(docs[0]) and left[4] is None and len(left) == 6
 
 
+def found_pairs(spark, docs) -> set[tuple[int, int]]:
+    return {(r.doc_id, r.first_id) for r in passages.repeated_passages(frame(spark, [" ".join(d) for d in docs])).collect()}
+
+
+def test_passages_with_a_short_common_phrase_near_are_found(spark):
+    docs = []
+    for n in range(0, 400, 10):
+        shared, phrase = words(1000 + n, 55), words(1001 + n, 10)
+        docs += [words(k + n, 60) + shared + words(k + n + 1, 25) + phrase + words(k + n + 2, 60) for k in (2000, 3000)]
+    assert found_pairs(spark, docs) == {(i + 1, i) for i in range(0, len(docs), 2)}
+
+
 def test_bpe_agrees_with_tiktoken_and_decodes(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -97,6 +97,14 @@ def test_passages_with_a_short_common_phrase_near_are_found(spark):
     assert found_pairs(spark, docs) == {(i + 1, i) for i in range(0, len(docs), 2)}
 
 
+def test_rows_without_id_hide_no_passage(spark):
+    text = " ".join(words(40, 80))
+    table = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string")
+    found = passages.repeated_passages(table).checkpoint()
+    assert [(r.doc_id, r.first_id) for r in found.collect()] == [(2, 1)]
+    assert {r.doc_id: r.text for r in passages.cut_passages(table, found).collect()} == {None: text, 1: text, 2: ""}
+
+
 def test_bpe_agrees_with_tiktoken_and_decodes(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -97,6 +97,15 @@ def test_passages_with_a_short_common_phrase_near_are_found(spark):
     assert found_pairs(spark, docs) == {(i + 1, i) for i in range(0, len(docs), 2)}
 
 
+def test_passages_whose_parts_occur_earlier_elsewhere_are_found(spark):
+    docs = []
+    for n in range(0, 400, 10):
+        shared = words(4000 + n, 80)
+        docs += [words(5000 + n, 50) + shared[:40], words(5001 + n, 50) + shared[40:]]
+        docs += [words(k + n, 50) + shared + words(k + n + 1, 50) for k in (6000, 7000)]
+    assert found_pairs(spark, docs) == {(i + 3, i + 2) for i in range(0, len(docs), 4)}
+
+
 def test_rows_without_id_hide_no_passage(spark):
     text = " ".join(words(40, 80))
     table = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string")

@@ -106,6 +106,17 @@ def test_passages_whose_parts_occur_earlier_elsewhere_are_found(spark):
     assert found_pairs(spark, docs) == {(i + 3, i + 2) for i in range(0, len(docs), 4)}
 
 
+@pytest.mark.parametrize("every", [8, 7, 6, 5, 4])
+def test_passages_with_evenly_spread_changes_are_found(spark, every):
+    docs = []
+    for n in range(0, 1000, 10):
+        shared = words(10000 + n, 60)
+        changed = [f"new{k}" if k % every == every // 2 else w for k, w in enumerate(shared)]
+        docs += [words(20000 + n, 50) + shared + words(20001 + n, 50), words(30000 + n, 50) + changed + words(30001 + n, 50)]
+    pairs = found_pairs(spark, docs)
+    assert pairs <= {(i + 1, i) for i in range(0, len(docs), 2)} and len(pairs) >= 97
+
+
 def test_rows_without_id_hide_no_passage(spark):
     text = " ".join(words(40, 80))
     table = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string")

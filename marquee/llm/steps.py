@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gc
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_dir
@@ -13,16 +13,20 @@ from marquee.session import checkpoint_dir
 BROADCAST_ROWS = 1_000_000
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read from there.
+def release(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps.
 
-    Shuffle files stay on the executors' disks until the driver's garbage
-    collector finds that nothing refers to them. A collection before each step
-    lets Spark delete those of the steps before.
+    They stay on the executors' disks until the driver's garbage collector finds
+    that nothing refers to them.
     """
-    checkpoint_dir(df.sparkSession)
     gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
+    spark.sparkContext._jvm.System.gc()
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read from there, once the steps before have been released."""
+    checkpoint_dir(df.sparkSession)
+    release(df.sparkSession)
     return df.checkpoint()
 
 

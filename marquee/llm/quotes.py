@@ -3,7 +3,10 @@
 Lines that start with ``>`` are quoted, one level per mark. A message replies to
 the latest earlier message whose own text equals its first quoted level and
 whose first quoted level equals its second; if there is none, the own text
-alone decides. Passages are compared by a hash of their words. Each message is
+alone decides. Replies that quote only parts, or several messages, are matched
+line by line: the latest earlier message with each quoted line is a candidate,
+and the one that shares most lines with the quote is the parent. Passages are
+compared by a hash of their words. Each message is
 matched within a block of ids, or with the latest match of all blocks before,
 so that a text that many messages repeat spreads over many tasks.
 """
@@ -32,6 +35,21 @@ def _key(*passages: str) -> Column:
     return F.xxhash64(*words)
 
 
+def _line_keys(text: str, level: int) -> Column:
+    """Hashes of the distinct lines of ``text`` that have words, each with its level."""
+    lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x: F.btrim(F.regexp_replace(F.lower(x), r"\s+", " ")))
+    return F.array_distinct(F.transform(F.filter(lines, lambda x: x != ""), lambda x: F.xxhash64(F.lit(level), x)))
+
+
+def _most_shared(keys: DataFrame, replies: DataFrame) -> DataFrame:
+    """(id, parent): of the latest messages with a line that the reply quotes, the one that shares most lines with it."""
+    found = _latest(keys.select(F.explode("lines").alias("key"), "id"), replies.select(F.explode("quoted_lines").alias("key"), "id")).distinct()
+    theirs = keys.select(F.col("id").alias("parent"), F.concat("lines", "lines_below").alias("theirs"))
+    ours = replies.select("id", F.concat("quoted_lines", "quoted_below").alias("ours"))
+    shared = F.size(F.array_intersect("theirs", "ours"))
+    return found.join(theirs, "parent").join(ours, "id").groupBy("id").agg(F.max(F.struct(shared.alias("n"), "parent")).alias("best")).select("id", "best.parent")
+
+
 def _latest(originals: DataFrame, replies: DataFrame) -> DataFrame:
     """(id, parent): the greatest id below each reply's among the originals with its key."""
     both = originals.select("key", "id", F.col("id").alias("original"), F.lit(False).alias("asks")).unionByName(
@@ -60,12 +78,13 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str =
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
     parts = messages.select(F.col(id_col).cast("long").alias("id"), *(_level(lines, k).alias(f"p{k}") for k in range(3)))
     keys = parts.select("id", _key("p0", "p1").alias("own"), _key("p0").alias("own_text"), _key("p1", "p2").alias("quoted"),
-                        _key("p1").alias("quoted_text"), F.col("p1").isNotNull().alias("replies")).checkpoint()
+                        _key("p1").alias("quoted_text"), F.col("p1").isNotNull().alias("replies"), _line_keys("p0", 0).alias("lines"), _line_keys("p1", 1).alias("lines_below"),
+                        _line_keys("p1", 0).alias("quoted_lines"), _line_keys("p2", 1).alias("quoted_below")).checkpoint()
     asks = keys.where("replies")
     exact = _latest(keys.select(F.col("own").alias("key"), "id"), asks.select(F.col("quoted").alias("key"), "id")).checkpoint()
     rest = asks.join(exact, "id", "left_anti")
-    loose = _latest(keys.select(F.col("own_text").alias("key"), "id"), rest.select(F.col("quoted_text").alias("key"), "id"))
-    parents = exact.unionByName(loose)
+    loose = _latest(keys.select(F.col("own_text").alias("key"), "id"), rest.select(F.col("quoted_text").alias("key"), "id")).checkpoint()
+    parents = exact.unionByName(loose).unionByName(_most_shared(keys, rest.join(loose, "id", "left_anti")))
     ranked = rank_linked_lists(spark, keys.select("id").join(parents, "id", "left"), "id", "parent")
     places = ranked.select(F.col("id").alias("__id"), F.col("head").alias("conversation_id"), F.col("parent").alias("parent_id"), "position")
     own = F.when(F.col(text_col).isNotNull(), F.btrim(F.coalesce(_level(lines, 0), F.lit("")), F.lit("\n")))

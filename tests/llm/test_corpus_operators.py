@@ -217,6 +217,15 @@ def test_quotes_link_replies(spark):
     assert [got[i].text for i in (3, 4, 5, 6)] == ["Hi!", "And?", None, "alone"]
 
 
+def test_partial_quotes_link_replies(spark):
+    # Made-up messages: a trimmed quote, answers between quoted lines, and a quote of two messages.
+    rows = [(1, "Shall we meet?\n\nI can do Monday.\nBring the plans."), (2, "Bring the plans."), (3, "> I can do Monday.\nMe too."),
+            (4, "> Shall we meet?\nYes.\n> Bring the plans.\nWill do."), (5, "> Me too.\n> Yes.\n> Will do.\nGreat, all agreed."), (6, "> Nobody wrote this.\nOh.")]
+    got = {r.message_id: r for r in quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert [got[i].parent_id for i in range(1, 7)] == [None, None, 1, 1, 4, None]
+    assert got[5].conversation_id == 1 and got[4].text == "Yes.\nWill do."
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).where("doc_id < 0")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

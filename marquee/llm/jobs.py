@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, html_text, jaccard, packing, passages, quality, toxicity, urls, vectors
+from marquee.llm import bpe, html_text, infill, jaccard, packing, passages, pieces, quality, toxicity, urls, vectors
 
 #: Hosts and paths to leave out of a crawl or keep in it; the longest rule that fits decides.
 URL_RULES = (
@@ -94,3 +94,25 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which web pages the URL rules allow."""
     return urls.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece counts of all documents, with digests of their ids and of the texts decoded from them."""
+    model = pieces.read_model(model_path or tokenizer_file("piece_bpe_32k.model"))
+    decoded = pieces.decode(pieces.encode(read_table(spark, tables_dir, "documents"), model), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        _digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _digest(F.col("decoded")).alias("decoded_sha256"))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document is cut for fill-in-the-middle training, with digests of the rewritten and restored text."""
+    rewritten = infill.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    restored = infill.restored_text(F.col("output"), F.col("form"))
+    return rewritten.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                            _digest(F.col("output")).alias("output_sha256"), _digest(restored).alias("restored_sha256"))

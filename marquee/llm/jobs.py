@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, html_text, infill, jaccard, packing, passages, pieces, quality, toxicity, urls, vectors
+from marquee.llm import bpe, html_text, infill, jaccard, packing, passages, pieces, quality, toxicity, urls, vectors, whitening
 
 #: Hosts and paths to leave out of a crawl or keep in it; the longest rule that fits decides.
 URL_RULES = (
@@ -116,3 +116,8 @@ def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     restored = infill.restored_text(F.col("output"), F.col("form"))
     return rewritten.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                             _digest(F.col("output")).alias("output_sha256"), _digest(restored).alias("restored_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along their strongest components, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))

@@ -15,7 +15,7 @@ satisfy the eigenvalue equation and are as many as the inertia counts say.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,7 @@ GAP = 0.002
 #: Residuals of the eigenvalue equation, as a share of the largest eigenvalue, at most.
 RESIDUAL = 1e-13
 SLICE_VALUES = 1 << 20
+MERGERS = 16
 
 
 class Components(NamedTuple):
@@ -125,20 +126,26 @@ def _read(column: pa.Array, size: int) -> np.ndarray:
 
 
 def _added_up(fit: DataFrame, size: int, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all vectors of the fit list of ``part``, which adds up a block of them."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in sliced(batches, "x", limit=8 * SLICE_VALUES):
-            block = part(_read(batch["x"], size))
-            total = block if total is None else total + block
-        if total is not None:
-            yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    kind = "long" if part(np.zeros((0, size), np.int64)).dtype == np.int64 else "double"
-    cells = fit.mapInArrow(run, f"cell long, value {kind}").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(len(cells), np.int64 if kind == "long" else np.float64)
-    total[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return total
+    """The sum over all vectors of the fit list of ``part``, which adds up a block of them.
+
+    Each task makes one row of its sum; MERGERS tasks add these up, and one task their sums.
+    """
+    none = part(np.zeros((0, size), np.int64))
+
+    def added(blocks: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        total = sum(blocks, start=none)
+        yield pa.record_batch({"total": pa.array([total.tobytes()], pa.binary())})
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return added(part(_read(batch["x"], size)) for batch in sliced(batches, "x", limit=8 * SLICE_VALUES))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return added(np.frombuffer(total.as_buffer(), none.dtype).reshape(none.shape) for batch in batches for total in batch["total"])
+
+    totals = fit.mapInArrow(first, "total binary")
+    for tasks in (MERGERS, 1):
+        totals = totals.repartition(tasks).mapInArrow(merge, "total binary")
+    return np.frombuffer(totals.first()["total"], none.dtype).reshape(none.shape)
 
 
 def _deviations(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
@@ -184,7 +191,7 @@ def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
         centred = x - mean
         return centred.T @ centred
 
-    covariance = _added_up(fit, size, products).reshape(size, size) / n if n > 1 else np.zeros((size, size))
+    covariance = _added_up(fit, size, products) / n if n > 1 else np.zeros((size, size))
     found = strongest_components(covariance, most)
     turn = found.vectors / np.sqrt(found.values)
     count = len(found.values)
@@ -195,7 +202,7 @@ def whiten(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
 
     error = 0.0
     if count:
-        moments = _added_up(fit, size, whitened_products).reshape(count + 1, count + 1) / n
+        moments = _added_up(fit, size, whitened_products) / n
         error = float(np.abs(moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1]) - np.eye(count)).max())
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

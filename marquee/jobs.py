@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.functions import derive
 from marquee.operators import digests, history, normalize, sketches
+from marquee.plans import event_history as event_versions_table
 from marquee.plans import incremental, marts, refresh, reports, staging
 from marquee.session import prepare, size_shuffles, work_dir
 from marquee.sinks import publish
@@ -54,8 +56,20 @@ def event_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_events(spark: SparkSession, root: str) -> DataFrame:
-    """Current-state event table: each event's most recently landed version."""
-    return reports.current_events(_raw(spark, root), _regions(spark, root)).drop("landing_order")
+    """Current-state event table, kept by merging: each event's most recently landed version."""
+    work = work_dir(spark, "current_events")
+    return reports.merge_current_events(_raw(spark, root), _regions(spark, root), work).drop("landing_order")
+
+
+def event_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every event and how long it held; files landed from the
+    split on extend the history of those before it."""
+    work = work_dir(spark, "event_history")
+    raw = _raw(spark, root)
+    earlier = derive.landed_before(INCREMENTAL_SPLIT)
+    for part in (raw.where(earlier), raw.where(~earlier)):
+        event_versions_table.extend_history(part, _regions(spark, root), work)
+    return event_versions_table.read_history(spark, work)
 
 
 def status_changes(spark: SparkSession, root: str) -> DataFrame:

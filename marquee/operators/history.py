@@ -30,9 +30,11 @@ def _per_event_file(raw: DataFrame, value: Column, value_alias: str) -> DataFram
     )
 
 
-def lag_by_key(df: DataFrame, key: str, order_cols, value_cols, chunk: Column, prefix: str = "prev_") -> DataFrame:
+def lag_by_key(df: DataFrame, key: str, order_cols, value_cols, chunk: Column, prefix: str = "prev_",
+               following: bool = False) -> DataFrame:
     """Adds, per row, the values of the previous row of the same key in ``order_cols``
-    order (``prefix`` + name) and ``has_prev``.
+    order (``prefix`` + name) and ``has_prev``; with ``following``, those of the next
+    row and ``has_next``.
 
     ``chunk`` must be computed from the row and never fall in ``order_cols`` order
     (a landing day, say). A hot key is not gathered into one task: each (key,
@@ -42,24 +44,40 @@ def lag_by_key(df: DataFrame, key: str, order_cols, value_cols, chunk: Column, p
     order_cols = list(order_cols)
     value_cols = list(value_cols)
     order = F.struct(*[F.col(c) for c in order_cols])
+    turn = F.desc if following else F.asc
     chunked = df.withColumn("__chunk", chunk)
-    w = Window.partitionBy(key, "__chunk").orderBy(*order_cols)
+    w = Window.partitionBy(key, "__chunk").orderBy(*[turn(c) for c in order_cols])
     within = chunked.select(
         "*", *[F.lag(v).over(w).alias(f"__lag_{v}") for v in value_cols], F.row_number().over(w).alias("__pos"),
     )
     lasts = within.groupBy(key, "__chunk").agg(
-        F.max_by(F.struct(*[F.col(v) for v in value_cols]), order).alias("__last"))
-    carry = lasts.select(key, "__chunk", F.lag("__last").over(Window.partitionBy(key).orderBy("__chunk"))
+        (F.min_by if following else F.max_by)(F.struct(*[F.col(v) for v in value_cols]), order).alias("__last"))
+    carry = lasts.select(key, "__chunk", F.lag("__last").over(Window.partitionBy(key).orderBy(turn("__chunk")))
                          .alias("__carry"))
     joined = within.join(carry, [key, "__chunk"], "left")
     first = F.col("__pos") == 1
     return joined.select(
         *df.columns,
         *[F.when(first, F.col("__carry")[v]).otherwise(F.col(f"__lag_{v}")).alias(prefix + v) for v in value_cols],
-        (~first | F.col("__carry").isNotNull()).alias("has_prev"),
+        (~first | F.col("__carry").isNotNull()).alias("has_next" if following else "has_prev"),
     )
 
 
+def number_by_key(df: DataFrame, key: str, order_cols, chunk: Column, out_col: str) -> DataFrame:
+    """Adds ``out_col``: 1, 2, ... for the rows of each key in ``order_cols`` order.
+
+    ``chunk`` must be computed from the row and never fall in ``order_cols`` order.
+    Each (key, chunk) is numbered on its own and starts after the rows of the
+    key's earlier chunks, so a hot key is spread over many tasks.
+    """
+    chunked = df.withColumn("__chunk", chunk)
+    within = chunked.withColumn("__pos", F.row_number().over(Window.partitionBy(key, "__chunk").orderBy(*order_cols)))
+    earlier = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = within.groupBy(key, "__chunk").agg(F.count(F.lit(1)).alias("__n")) \
+        .select(key, "__chunk", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    return within.join(before, [key, "__chunk"]).select(*df.columns, (F.col("__before") + F.col("__pos")).alias(out_col))
+
+
 def running_max(df: DataFrame, order_cols, value_col: str, out_col: str, chunk: Column) -> DataFrame:
     """Adds ``out_col``: the maximum of ``value_col`` over all rows up to this one in
     ``order_cols`` order (NULLs ignored).

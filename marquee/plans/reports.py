@@ -143,7 +143,9 @@ def current_events(raw: DataFrame, regions: DataFrame | None = None,
     """
     from marquee.operators import history
 
-    content = [c for c in raw.columns if c not in ("year", "month", "day", "hour")]
+    # Lists are no part of an event's own columns; they stay out of the aggregate.
+    content = [f.name for f in raw.schema.fields
+               if f.dataType.typeName() != "array" and f.name not in ("year", "month", "day", "hour")]
     latest = history.latest_by_key(raw, "id", derive.landing_order(), content).withColumnRenamed(
         "__order", "landing_order")
     typed = staging.stg_event_rows(latest, regions, keep=["landed_file", "landing_order"]) \
@@ -153,6 +155,19 @@ def current_events(raw: DataFrame, regions: DataFrame | None = None,
     return history.upsert_latest(current, typed, "event_id", "landing_order")
 
 
+def merge_current_events(raw: DataFrame, regions: DataFrame | None, root: str) -> DataFrame:
+    """Merge newly landed rows into the stored current-event table under ``root`` and read it.
+
+    Only buckets of events with a newer landing are rewritten; files may be merged
+    in any order and more than once.
+    """
+    from marquee.sinks import keyed
+
+    updates = current_events(raw, regions)
+    keyed.merge_latest(updates, root, "current_events", "event_id", ["landing_order"])
+    return keyed.read_keyed(raw.sparkSession, root, "current_events", updates.schema)
+
+
 # ---- prices -------------------------------------------------------------------
 
 def currency_mix(raw: DataFrame, rates: dict[str, float] | None = None) -> DataFrame:

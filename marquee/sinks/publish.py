@@ -171,17 +171,26 @@ def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return written
 
 
-def read_committed(spark: SparkSession, root: str, name: str, ddl: str | None = None) -> DataFrame:
-    """A table as of the newest committed version of its set that contains it."""
+def committed_folders(spark: SparkSession, root: str, name: str) -> list[str] | None:
+    """The folders of a table as of the newest committed version of its set that
+    contains it; None when there is none."""
     for version in reversed(committed_versions(spark, root)):
         parts = committed_parts(spark, root, version)
         if name in parts:
-            return read_parts(spark, parts[name], ddl)
+            return parts[name]
         path = f"{root.rstrip('/')}/{name}/{version}"
         fs, hpath, jvm = _fs(spark, f"{path}/_SUCCESS")
         if fs.exists(hpath):
-            return read_parts(spark, path, ddl)
-    raise FileNotFoundError(f"no committed version of {name} under {root}")
+            return [path]
+    return None
+
+
+def read_committed(spark: SparkSession, root: str, name: str, ddl: str | None = None) -> DataFrame:
+    """A table as of the newest committed version of its set that contains it."""
+    folders = committed_folders(spark, root, name)
+    if folders is None:
+        raise FileNotFoundError(f"no committed version of {name} under {root}")
+    return read_parts(spark, folders, ddl)
 
 
 def register_current_views(spark: SparkSession, root: str, names) -> None:

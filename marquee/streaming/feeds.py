@@ -8,8 +8,8 @@ driven to completion with ``availableNow`` triggers for scheduled runs.
   watermark: a response that arrives after later hours still counts in its
   own hour. The state holds one row per hour and feed.
 * ``stream_current_event_status``: the latest status of every event, upserted
-  into a versioned current-status table; an older record never replaces a
-  newer one, whatever the arrival order.
+  into a stored table of which each batch rewrites only the buckets it changes;
+  an older record never replaces a newer one, whatever the arrival order.
 * ``stream_ingest``: lands new usable events pages batch by batch, skipping
   repeated content, and saves the bookmark after each batch's data.
 """
@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
-from marquee.operators import history
-from marquee.sinks import publish
+from marquee.sinks import keyed, publish
 from marquee.sources import pages as page_src
 
 
@@ -111,15 +110,6 @@ def latest_status(pages: DataFrame) -> DataFrame:
                          F.col("l.position").alias("position"))
 
 
-def merge_status(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert by event id: the record later by (as_of, page_id, position) wins."""
-    keyed = updates.withColumn("__order", F.struct("as_of", "page_id", "position"))
-    if current is not None:
-        current = current.withColumn("__order", F.struct("as_of", "page_id", "position"))
-    merged = history.upsert_latest(current, keyed, "event_id", "__order")
-    return merged.drop("__order")
-
-
 def stream_current_event_status(spark: SparkSession, pages_path: str, checkpoint: str, table_path: str,
                                 max_files_per_trigger: int | None = None, every: str | None = None):
     """Keep the current-status table up to date from the response stream; returns
@@ -127,18 +117,15 @@ def stream_current_event_status(spark: SparkSession, pages_path: str, checkpoint
     latest = latest_status(read_pages_stream(spark, pages_path, max_files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_version(batch_id)
-        previous = [v for v in publish.complete_versions(spark, table_path) if v < batch_version_prefix(batch_id)]
-        current = (spark.read.schema(STATUS_TABLE).parquet(f"{table_path}/{previous[-1]}")
-                   if previous else None)
-        merged = merge_status(current, batch.select(*schemas.column_names(STATUS_TABLE)))
-        publish.publish_table(merged, table_path, version=version)
+        keyed.merge_latest(batch.select(*schemas.column_names(STATUS_TABLE)), table_path, "event_status", "event_id",
+                           ["as_of", "page_id", "position"])
 
     query = _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
     if every:
         return query
     query.awaitTermination()
-    return publish.read_current(spark, table_path).select("event_id", "status_code", "as_of", "page_id")
+    stored = keyed.read_keyed(spark, table_path, "event_status", schemas.struct_type(STATUS_TABLE))
+    return stored.select("event_id", "status_code", "as_of", "page_id")
 
 
 def ingest_stream(spark: SparkSession, responses: DataFrame, checkpoint: str, work: str, state: DataFrame,
@@ -183,7 +170,7 @@ def stream_feed_ingest(spark: SparkSession, checkpoint: str, work: str, state: D
 
 
 __all__ = [
-    "read_pages_stream", "landing_counts", "stream_landing_counts", "latest_status", "merge_status",
+    "read_pages_stream", "landing_counts", "stream_landing_counts", "latest_status",
     "stream_current_event_status", "ingest_stream", "stream_ingest", "stream_feed_ingest",
 ]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions import derive
-from marquee.operators import digests, history, normalize, sketches
+from marquee.operators import digests, history, normalize, schema_profile, sketches
 from marquee.plans import event_history as event_versions_table
 from marquee.plans import incremental, marts, refresh, reports, staging
 from marquee.session import prepare, size_shuffles, work_dir
@@ -295,6 +295,11 @@ def page_chains(spark: SparkSession, root: str) -> DataFrame:
     return pages.page_chains(spark, _pages(spark, root))
 
 
+def feed_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that the records of each feed carry, with their JSON kinds."""
+    return schema_profile.schema_profile(_pages(spark, root))
+
+
 def crawl_summary(spark: SparkSession, root: str) -> DataFrame:
     """Responses, errors, retries and records per extractor run."""
     return pages.crawl_summary(_pages(spark, root))

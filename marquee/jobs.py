@@ -311,8 +311,11 @@ def duplicate_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advance_bookmark(spark: SparkSession, root: str) -> DataFrame:
-    """The bookmark table after ingesting the stored events pages."""
-    return bookmarks.advance_bookmark(_pages(spark, root), tables.read_feed_state(spark, root))
+    """Land the stored events pages; the bookmarks committed with them, and which of them moved."""
+    work = work_dir(spark, "advance_bookmark")
+    state = tables.read_feed_state(spark, root)
+    saved = refresh.ingest_event_pages(spark, _pages(spark, root), state, f"{work}/landing", f"{work}/quarantine")
+    return bookmarks.bookmark_changes(state, saved)
 
 
 def bookmark_history(spark: SparkSession, root: str) -> DataFrame:
@@ -408,10 +411,10 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_event_pages(spark: SparkSession, root: str) -> DataFrame:
     """Land the stored events pages with new content under the ingestion hour,
-    quarantine unusable responses and save the bookmark; the landed raw rows."""
+    with the bookmark, and quarantine unusable responses; the landed raw rows."""
     from marquee.sinks import landing
 
     work = work_dir(spark, "ingest_event_pages")
     refresh.ingest_event_pages(spark, _pages(spark, root), tables.read_feed_state(spark, root),
-                               f"{work}/landing", f"{work}/feed_state", f"{work}/quarantine")
+                               f"{work}/landing", f"{work}/quarantine")
     return landing.read_landed(spark, f"{work}/landing")

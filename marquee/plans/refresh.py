@@ -17,7 +17,7 @@ from marquee import schemas
 from marquee.operators import digests, normalize
 from marquee.plans import marts, staging
 from marquee.session import materialize
-from marquee.sinks import landing, publish
+from marquee.sinks import content_ledger, landing, publish
 from marquee.sources import bookmarks
 from marquee.sources import pages as page_src
 
@@ -100,18 +100,20 @@ def refresh_one(spark: SparkSession, name: str, raw: DataFrame, regions: DataFra
 
 
 def ingest_event_pages(spark: SparkSession, pages: DataFrame, state: DataFrame, landing_path: str,
-                       state_path: str, quarantine_path: str,
-                       ingested_at: dt.datetime | None = None) -> dict[str, object]:
-    """Land the stored events pages that carry new content, then save the bookmark.
+                       quarantine_path: str, ingested_at: dt.datetime | None = None) -> DataFrame:
+    """Land the stored events pages that carry new content, with the bookmark they lead to; returns the bookmarks.
 
     Unusable responses are written apart to ``quarantine_path``. Usable pages
     with records are digested; a page repeating an earlier page of the batch
     or content already landed is skipped. Records are normalized to the raw
-    layout and appended under the ingestion hour. Only after the data has
-    committed is the new bookmark table written.
+    layout and written under the ingestion hour. Rows, digests and bookmarks
+    then count from one commit on. ``state`` gives the bookmarks for a first run;
+    later ones go on from those that the landing folder holds.
     """
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
     events = pages.where(F.col("feed") == "events")
+    batches = publish.committed_versions(spark, landing_path)
+    batch, ledger = landing.new_batch_name(), landing.ledger_path(landing_path)
 
     # One pass over the bodies classifies every response and digests the usable
     # ones; the small result is materialized and serves both the quarantine and
@@ -125,7 +127,7 @@ def ingest_event_pages(spark: SparkSession, pages: DataFrame, state: DataFrame,
     publish.publish_table(quarantined, quarantine_path)
     usable = keys.where(F.col("is_valid") & F.col("content_digest").isNotNull()) \
         .select("page_id", "fetched_at", "content_digest")
-    winners = landing.skip_landed_content(usable, landing.read_ledger(spark, landing_path))
+    winners = materialize(spark, content_ledger.unseen(landing.skip_landed_content(usable, None), ledger, batches))
     new_pages = events.join(winners.select("page_id", "content_digest"), "page_id")
     parsed = new_pages.withColumn("page", F.from_json("body", page_src.page_schema())).select(
         "page_id", "content_digest", F.explode_outer(F.col("page")["_embedded"]["events"]).alias("record")
@@ -133,13 +135,14 @@ def ingest_event_pages(spark: SparkSession, pages: DataFrame, state: DataFrame,
     records = parsed.select("page_id", "content_digest", "record.*")
     raw = normalize.raw_events(records, extra=("page_id", "content_digest"))
     rows = raw.withColumn("landed_file", landing.landed_file_name("events", ingested_at))
-    landing.sink_hourly_parquet(rows.drop("page_id"), landing_path, ingested_at)
+    landing.sink_hourly_parquet(rows.drop("page_id"), f"{landing_path.rstrip('/')}/batch={batch}", ingested_at)
+    content_ledger.record(winners, ledger, batch)
 
-    # The bookmark covers every usable page of the batch, repeats included, so a
-    # retry after a crash between landing and saving still moves it.
-    new_state = bookmarks.bookmark_advance(bookmarks.page_starts(events), state, "events", updated_at=ingested_at)
-    state_version = bookmarks.save_bookmarks(new_state.select("feed", "cursor", "updated_at"), state_path)
-    return {"landing_path": landing_path, "state_version": state_version}
+    # The bookmark covers every usable page of the batch, repeats included.
+    known = landing.saved_state(spark, landing_path) if batches else state
+    new_state = bookmarks.bookmark_advance(bookmarks.page_starts(events), known, "events", updated_at=ingested_at)
+    landing.commit_batch(spark, landing_path, batch, new_state)
+    return landing.saved_state(spark, landing_path)
 
 
 def pages_to_marts(spark: SparkSession, pages: DataFrame, landed_events: DataFrame, state: DataFrame,
@@ -150,8 +153,7 @@ def pages_to_marts(spark: SparkSession, pages: DataFrame, landed_events: DataFra
     eight written tables.
     """
     landing_path = f"{work}/landing"
-    ingest_event_pages(spark, pages, state, landing_path, f"{work}/feed_state", f"{work}/quarantine",
-                       ingested_at)
+    ingest_event_pages(spark, pages, state, landing_path, f"{work}/quarantine", ingested_at)
     raw = landed_events.select(*schemas.column_names(schemas.RAW_EVENTS)).unionByName(
         landing.read_landed(spark, landing_path)
     )

@@ -1,21 +1,23 @@
 """Landing normalized page records as hourly-partitioned Parquet, without repeats.
 
-Rows land under ``year=YYYY/month=MM/day=DD/hour=HH`` of the ingestion time
-(zero-padded folder names; the values read back as integers). Each landed row
-carries its page's content digest, and the digests already present under the
-landing folder form the ledger: a page whose content is in the ledger, or that
-repeats an earlier page of the same batch, is skipped. The ledger is derived
-from the landed data itself, so landing and ledger commit together.
+Every run lands a batch: its rows go under ``batch=.../year=YYYY/month=MM/day=DD/hour=HH``
+of the ingestion time (zero-padded folder names; the values read back as integers),
+and the digests of its pages join the content ledger. The batch then counts from one
+small commit file on, which also holds the bookmarks that the run reached. A run
+that stops before leaves the earlier rows, ledger and bookmarks as they were. A page
+whose content has landed, or that repeats an earlier page of its batch, is skipped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.sinks import publish
 
 PARTITIONS = ["year", "month", "day", "hour"]
 
@@ -45,16 +47,6 @@ def sink_hourly_parquet(df: DataFrame, path: str, ingested_at: dt.datetime) -> s
     return path
 
 
-def read_ledger(spark: SparkSession, landing_path: str, digest_col: str = "content_digest") -> DataFrame | None:
-    """Distinct content digests already landed, or None when nothing has landed yet."""
-    from marquee.sinks.publish import _fs
-
-    fs, hpath, _ = _fs(spark, landing_path)
-    if not fs.exists(hpath):
-        return None
-    return spark.read.schema(f"{digest_col} string").parquet(landing_path).select(digest_col).distinct()
-
-
 def skip_landed_content(pages: DataFrame, ledger: DataFrame | None, digest_col: str = "content_digest",
                         order_cols=("fetched_at", "page_id")) -> DataFrame:
     """Keep the first page of each content in the batch, minus contents already landed."""
@@ -68,9 +60,43 @@ def skip_landed_content(pages: DataFrame, ledger: DataFrame | None, digest_col:
     return kept
 
 
+def ledger_path(landing_path: str) -> str:
+    """Where the content ledger of a landing folder lies; Parquet readers of the landing folder pass it over."""
+    return f"{landing_path.rstrip('/')}/_ledger"
+
+
+def new_batch_name() -> str:
+    """A batch name that sorts by creation time."""
+    return publish.new_version_name().removeprefix(publish.VERSION_PREFIX)
+
+
+def commit_batch(spark: SparkSession, landing_path: str, batch: str, state: DataFrame) -> None:
+    """Make a landed batch and the bookmarks it reached (feed, cursor, updated_at) count, both at once.
+
+    The commit file gets its name only when it is complete. Bookmarks are a row per feed.
+    """
+    rows = state.select("feed", F.unix_micros("cursor"), F.unix_micros("updated_at")).collect()
+    publish.write_whole(spark, f"{landing_path.rstrip('/')}/{publish.COMMITS}/{batch}", json.dumps({"state": [list(r) for r in rows]}))
+
+
+def saved_state(spark: SparkSession, landing_path: str) -> DataFrame | None:
+    """The bookmarks of the last committed batch, or None before the first one."""
+    batches = publish.committed_versions(spark, landing_path)
+    if not batches:
+        return None
+    rows = json.loads(publish.read_whole(spark, f"{landing_path.rstrip('/')}/{publish.COMMITS}/{batches[-1]}"))["state"]
+    table = spark.createDataFrame([tuple(r) for r in rows], "feed string, cursor bigint, updated_at bigint")
+    return table.select("feed", F.timestamp_micros("cursor").alias("cursor"), F.timestamp_micros("updated_at").alias("updated_at"))
+
+
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:
-    """Rows landed under ``landing_path`` in the raw layout (partitions as integers)."""
-    return spark.read.schema(schemas.RAW_EVENTS).parquet(landing_path)
+    """Rows of the committed batches in the raw layout (partitions as integers)."""
+    committed = publish.committed_versions(spark, landing_path)
+    if not committed:
+        return spark.createDataFrame([], schemas.struct_type(schemas.RAW_EVENTS))
+    stopped = publish.folder_values(spark, landing_path, "batch") - set(committed)
+    rows = spark.read.schema(f"{schemas.RAW_EVENTS}, batch string").parquet(landing_path)
+    return (rows.where(~F.col("batch").isin(*stopped)) if stopped else rows).drop("batch")
 
 
 def sink_skip_duplicate_batches(df: DataFrame, ledger: DataFrame | None, batch_col: str = "content_digest",

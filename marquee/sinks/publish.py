@@ -15,6 +15,7 @@ same code works on HDFS, object stores and local disks.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,36 @@ def read_current(spark: SparkSession, table_path: str, ddl: str | None = None) -
 COMMITS = "_commits"
 
 
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """A new small file that appears under its name only once it is complete."""
+    fs, target, jvm = _fs(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def read_whole(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath, jvm = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def folder_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """The values of the ``column=value`` folders right under ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return {n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")}
+
+
 def commit_version(spark: SparkSession, root: str, version: str,
                    parts: dict[str, list[str]] | None = None) -> None:
     """Mark a version of a set of tables as complete.
@@ -102,27 +133,12 @@ def commit_version(spark: SparkSession, root: str, version: str,
     the rows added by this run); other tables are read from their own folder
     of this version.
     """
-    import json
-
-    fs, hpath, jvm = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
-    out = fs.create(hpath, False)
-    try:
-        if parts:
-            out.write(bytearray(json.dumps({"parts": parts}, sort_keys=True).encode("utf-8")))
-    finally:
-        out.close()
+    write_whole(spark, f"{root.rstrip('/')}/{COMMITS}/{version}", json.dumps({"parts": parts}, sort_keys=True) if parts else "")
 
 
 def committed_parts(spark: SparkSession, root: str, version: str) -> dict[str, list[str]]:
     """The per-table folder lists recorded by a commit (empty when none)."""
-    import json
-
-    fs, hpath, jvm = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
-    stream = fs.open(hpath)
-    try:
-        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+    text = read_whole(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
     return json.loads(text)["parts"] if text else {}
 
 
@@ -138,7 +154,8 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     fs, hpath, _ = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not fs.exists(hpath):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+    names = (s.getPath().getName() for s in fs.listStatus(hpath))
+    return sorted(n for n in names if not n.startswith("."))
 
 
 def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],

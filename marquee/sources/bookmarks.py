@@ -3,7 +3,7 @@
 The bookmark table holds one row per feed (feed, cursor, updated_at). A run
 reads records at or after the cursor, and afterwards the cursor moves to the
 latest start it saw; it never moves back, NULL starts are ignored, and the new
-table is written only after the data it covers has landed.
+cursor is committed together with the data it covers (see ``sinks.landing``).
 """
 
 from __future__ import annotations
@@ -127,11 +127,10 @@ def bookmark_history(pages: DataFrame, state: DataFrame, feed: str = "events") -
     return running.select("crawl_id", "first_fetched_at", "max_start", after.alias("cursor_after"))
 
 
-def save_bookmarks(state: DataFrame, path: str) -> str:
-    """Write the bookmark table as a new complete version under ``path`` (see sinks.publish)."""
-    from marquee.sinks.publish import publish_table
-
-    return publish_table(state, path)
+def bookmark_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each feed's saved cursor, and whether it differs from the one before."""
+    old = before.select("feed", F.col("cursor").alias("old"))
+    return after.join(old, "feed", "left").select("feed", "cursor", (~F.col("cursor").eqNullSafe(F.col("old"))).alias("changed"))
 
 
 # Reference SQL (DuckDB) for the bookmark steps.

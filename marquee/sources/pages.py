@@ -183,6 +183,12 @@ def page_manifest(pages: DataFrame) -> DataFrame:
     )
 
 
+def _query_value(link: Column, name: str) -> Column:
+    """The text of a link's query value, also where the link breaks URL rules (a brace or a space in it); NULL without one."""
+    pattern = rf"(?s)^[^?#]*\?(?:[^#]*&)?{name}=([^&#]*)"
+    return F.when(link.rlike(pattern), F.regexp_extract(link, pattern, 1))
+
+
 def next_request(page: Column, max_pages: int = 5, lookback: int = 20) -> Column:
     """The (start, page) request that should follow an events page, as a struct
     (next_start, next_page, stalled, has_next).
@@ -193,8 +199,9 @@ def next_request(page: Column, max_pages: int = 5, lookback: int = 20) -> Column
     the cursor is stalled.
     """
     href = page["_links"]["next"]["href"]
-    start = F.try_url_decode(F.try_parse_url(href, F.lit("QUERY"), F.lit("startDateTime")))
-    number = F.try_parse_url(href, F.lit("QUERY"), F.lit("page")).try_cast("int")
+    given = _query_value(href, "startDateTime")
+    start = F.coalesce(F.try_url_decode(given), given)
+    number = _query_value(href, "page").try_cast("int")
     starts = F.transform(page["_embedded"]["events"], lambda r: r["dates"]["start"]["dateTime"])
     tail = F.slice(F.reverse(F.coalesce(starts, F.array().cast("array<string>"))), 1, lookback)
     anchor = F.try_element_at(F.filter(tail, lambda s: s.isNotNull() & (s != "")), F.lit(1))

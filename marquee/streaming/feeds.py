@@ -11,13 +11,11 @@ driven to completion with ``availableNow`` triggers for scheduled runs.
   into a stored table of which each batch rewrites only the buckets it changes;
   an older record never replaces a newer one, whatever the arrival order.
 * ``stream_ingest``: lands new usable events pages batch by batch, skipping
-  repeated content, and saves the bookmark after each batch's data.
+  repeated content; each batch's rows and bookmark count from one commit on.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,19 +129,15 @@ def stream_current_event_status(spark: SparkSession, pages_path: str, checkpoint
 def ingest_stream(spark: SparkSession, responses: DataFrame, checkpoint: str, work: str, state: DataFrame,
                   every: str | None = None):
     """Land a stream of responses (stored-response layout) batch by batch: each
-    micro-batch is landed with repeats skipped and the bookmark saved after it.
+    micro-batch is landed with repeats skipped, together with the bookmark.
     Returns the landed raw rows, or the running query with ``every``."""
     from marquee.plans.refresh import ingest_event_pages
     from marquee.sinks import landing
 
     landing_path = f"{work}/landing"
-    state_path = f"{work}/feed_state"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        versions = publish.complete_versions(spark, state_path)
-        current_state = publish.read_current(spark, state_path) if versions else state
-        ingest_event_pages(spark, batch, current_state, landing_path, state_path,
-                           f"{work}/quarantine", dt.datetime.now(dt.timezone.utc))
+        ingest_event_pages(spark, batch, state, landing_path, f"{work}/quarantine")
 
     query = _run(responses.writeStream.foreachBatch(land), checkpoint, every)
     if every:

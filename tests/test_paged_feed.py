@@ -86,6 +86,6 @@ def test_feed_stream_lands_like_stored_ingest(spark, data_dir, scratch):
     from marquee.plans import refresh
     from marquee.sinks import landing
 
-    refresh.ingest_event_pages(spark, stored, state, f"{scratch}/batch", f"{scratch}/bs", f"{scratch}/bq",
+    refresh.ingest_event_pages(spark, stored, state, f"{scratch}/batch", f"{scratch}/bq",
                                dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc))
     assert landed.count() == landing.read_landed(spark, f"{scratch}/batch").count()

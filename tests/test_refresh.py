@@ -85,19 +85,21 @@ def test_incremental_equals_full_rebuild(spark, data_dir, scratch, folder):
 
 
 def test_pages_to_marts_rerun_lands_nothing(spark, data_dir, scratch):
+    from marquee.sinks import landing as land
+
     root = os.path.join(data_dir, "sf0.01")
     pages = tables.read_feed_pages(spark, root)
     state = tables.read_feed_state(spark, root)
     landing = f"{scratch}/landing"
     t = dt.datetime(2026, 9, 1, 10, tzinfo=UTC)
-    refresh.ingest_event_pages(spark, pages, state, landing, f"{scratch}/state", f"{scratch}/q", t)
+    refresh.ingest_event_pages(spark, pages, state, landing, f"{scratch}/q", t)
     first = spark.read.schema(schemas.RAW_EVENTS).parquet(landing).count()
-    refresh.ingest_event_pages(spark, pages, state, landing, f"{scratch}/state", f"{scratch}/q",
+    refresh.ingest_event_pages(spark, pages, state, landing, f"{scratch}/q",
                                t + dt.timedelta(hours=1))
     assert spark.read.schema(schemas.RAW_EVENTS).parquet(landing).count() == first
     landed = spark.read.schema(schemas.RAW_EVENTS).parquet(landing)
     assert landed.select("year", "month", "day", "hour").distinct().collect()[0] == (2026, 9, 1, 10)
-    saved = publish.read_current(spark, f"{scratch}/state").where("feed = 'events'").first()
+    saved = land.saved_state(spark, landing).where("feed = 'events'").first()
     assert saved["cursor"] is not None
 
 
@@ -190,7 +192,7 @@ def test_raw_scan_prunes_landing_partitions(spark, data_dir, scratch):
     path = f"{scratch}/landing"
     for hour in (9, 10):
         refresh.ingest_event_pages(spark, pages.where(F.col("crawl_id") == (5000 if hour == 9 else 5074)), state,
-                                   path, f"{scratch}/s{hour}", f"{scratch}/q{hour}",
+                                   path, f"{scratch}/q{hour}",
                                    dt.datetime(2026, 9, 1, hour, tzinfo=UTC))
     late = tables.scan_raw_table(spark, path, landed_from=dt.datetime(2026, 9, 1, 10, tzinfo=UTC))
     assert late.select("hour").distinct().collect() == [(10,)]

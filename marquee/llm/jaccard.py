@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import sliced
 from marquee.llm.components import connected_components
 from marquee.llm.steps import bounded, settle, with_texts
 from marquee.llm.words import WordHasher, shingle_sets
@@ -38,7 +39,7 @@ FREQUENCY_SLOTS = 1 << 20
 def _profiles(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     turns = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 62, KEYS, np.uint64) * np.uint64(2) + np.uint64(1)
-    for batch in batches:
+    for batch in sliced(batches, "text"):
         sets = shingle_sets(batch["text"], n, hasher)
         keys = [(s[None, :] * turns[:, None]).min(1).view(np.int64).tolist() if len(s) else [] for s in sets]
         yield pa.record_batch({
@@ -52,7 +53,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
 def _repeats(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """How often each slot's tokens repeat within a batch; tokens met once say nothing and are left out."""
     hasher = WordHasher()
-    for batch in batches:
+    for batch in sliced(batches, "text"):
         sets = shingle_sets(batch["text"], n, hasher)
         tokens = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
         again = tokens[1:][tokens[1:] == tokens[:-1]] % np.uint64(FREQUENCY_SLOTS)
@@ -63,7 +64,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBat
 def _leading(batches: Iterator[pa.RecordBatch], n: int, percent: int, level) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     levels = level.value
-    for batch in batches:
+    for batch in sliced(batches, "text"):
         sets = shingle_sets(batch["text"], n, hasher)
         kept = []
         for s in sets:
@@ -83,7 +84,7 @@ def _leading(batches: Iterator[pa.RecordBatch], n: int, percent: int, level) ->
 
 def _similar(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
-    for batch in batches:
+    for batch in sliced(batches, "text_a", "text_b"):
         left = shingle_sets(batch["text_a"], n, hasher)
         right = shingle_sets(batch["text_b"], n, hasher)
         linked = []

@@ -36,8 +36,7 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def toxicity_tagger(documents: DataFrame, labels: DataFrame) -> toxicity.Tagger:
     """A tagger that has learnt from the labelled documents outside the held-out fifth."""
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return toxicity.learn_tagger(documents.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.learn_tagger(documents, labels.where(~held_out()))
 
 
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

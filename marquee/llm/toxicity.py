@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import sliced
 from marquee.llm.words import WordHasher, character_offsets, utf8
 
 #: At most so many labelled documents of each class are learned from, chosen by a hash of their id.
@@ -29,7 +30,6 @@ SLOT_BITS = 20
 #: A chain ends with a sentence or a line, or after so many words.
 CHAIN_WORDS = 64
 STEPS, RATE, DECAY = 80, 0.3, 1e-4
-BATCH_ROWS = 1000
 
 
 class Tagger(NamedTuple):
@@ -97,7 +97,9 @@ def _marks(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     """Which tokens of toxic documents are toxic: those with a feature that these
     documents share by more than chance, then those that explain most of the documents left."""
     doc = np.repeat(np.arange(len(toxic)), np.diff(tokens.rows))
-    pairs = np.unique(np.concatenate([np.unique(doc << SLOT_BITS | row) for row in tokens.slots]))
+    pairs = np.zeros(0, np.int64)
+    for row in tokens.slots:
+        pairs = np.union1d(pairs, doc << SLOT_BITS | row)
     doc_of, slot = pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
     clean = np.bincount(slot[~toxic[doc_of]], minlength=1 << SLOT_BITS)
     clean[0] = len(pairs)
@@ -160,16 +162,19 @@ def _tag(tokens: Tokens, tagger: Tagger) -> tuple[np.ndarray, np.ndarray]:
     return toxic, np.log(np.maximum(np.diff(total), 0) + 1e-3)
 
 
-def learn_tagger(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Tagger:
-    """A tagger from labelled documents (1 toxic, 0 clean; rows with another label or no text are left out).
+def learn_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Tagger:
+    """A tagger from the documents that ``labels`` names (1 toxic, 0 clean; other labels and documents without text are left out).
 
-    It learns from TRAINING_TOXIC and TRAINING_CLEAN documents at most. Without
-    toxic examples every document scores low.
+    It learns from TRAINING_TOXIC and TRAINING_CLEAN documents at most. They are
+    chosen by id, so that only their texts are fetched. Without toxic examples
+    every document scores low.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.xxhash64(id_col).alias("turn"))
-    rows = rows.where("text is not null and label in (0, 1)")
-    part = lambda label, n: rows.where(F.col("label") == label).orderBy("turn", "text").limit(n)
-    sample = part(1, TRAINING_TOXIC).unionByName(part(0, TRAINING_CLEAN)).toArrow()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("label in (0, 1)")
+    present = known.join(texts.select("id"), "id", "left_semi")
+    part = lambda label, n: present.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(n)
+    chosen = part(1, TRAINING_TOXIC).unionByName(part(0, TRAINING_CLEAN))
+    sample = texts.join(F.broadcast(chosen), "id").select("text", "label").toArrow()
     toxic = sample["label"].to_numpy().astype(bool)
     if not toxic.any():
         return Tagger(np.zeros(1 << SLOT_BITS, np.float32), -9.0, np.zeros((2, 2)), (1.0, 0.0))
@@ -187,22 +192,20 @@ def learn_tagger(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def _score(batches: Iterator[pa.RecordBatch], tagger) -> Iterator[pa.RecordBatch]:
     hasher, model = WordHasher(), Tagger(*tagger.value)
-    for whole in batches:
-        for at in range(0, len(whole), BATCH_ROWS):
-            batch = whole.slice(at, BATCH_ROWS)
-            tokens = _read(batch["text"], hasher)
-            toxic, evidence = _tag(tokens, model)
-            chars, base = character_offsets(batch["text"])
-            hit = np.flatnonzero(toxic >= 0.5)
-            doc = np.searchsorted(tokens.rows, hit, "right") - 1
-            origin = base[doc]
-            spans = pa.StructArray.from_arrays(
-                [pa.array(chars[tokens.start[hit]] - origin), pa.array(chars[tokens.end[hit]] - origin)], ["start", "end"])
-            ends = np.searchsorted(hit, tokens.rows).astype(np.int32)
-            yield pa.record_batch({
-                "id": batch["id"], "score": _sigmoid(model.scale[0] * evidence + model.scale[1]),
-                "spans": pa.ListArray.from_arrays(pa.array(ends), spans),
-            })
+    for batch in sliced(batches, "text"):
+        tokens = _read(batch["text"], hasher)
+        toxic, evidence = _tag(tokens, model)
+        chars, base = character_offsets(batch["text"])
+        hit = np.flatnonzero(toxic >= 0.5)
+        doc = np.searchsorted(tokens.rows, hit, "right") - 1
+        origin = base[doc]
+        spans = pa.StructArray.from_arrays(
+            [pa.array(chars[tokens.start[hit]] - origin), pa.array(chars[tokens.end[hit]] - origin)], ["start", "end"])
+        ends = np.searchsorted(hit, tokens.rows).astype(np.int32)
+        yield pa.record_batch({
+            "id": batch["id"], "score": _sigmoid(model.scale[0] * evidence + model.scale[1]),
+            "spans": pa.ListArray.from_arrays(pa.array(ends), spans),
+        })
 
 
 def tag_documents(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

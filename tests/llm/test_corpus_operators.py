@@ -163,7 +163,8 @@ def test_toxic_words_are_learnt_and_found(spark):
         return " ".join(w[:30] + (["grumblefoot"] if i % 3 == 0 else []) + w[30:])
 
     rows = [(i, text(i), int(i % 3 == 0)) for i in range(240)]
-    tagger = toxicity.learn_tagger(spark.createDataFrame(rows[:180], "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame(rows[:180], "doc_id long, text string, toxic int")
+    tagger = toxicity.learn_tagger(known, known)
     got = {r.doc_id: r for r in toxicity.tag_documents(frame(spark, [r[1] for r in rows] + [None, ""]), tagger).collect()}
     assert all((got[i].score >= 0.5) == (i % 3 == 0) for i in range(180, 240))
     span = got[180].spans[0]
@@ -233,5 +234,28 @@ def test_empty_tables(spark):
     assert quality.judge_quality(none).count() == 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_vectors(empty).count() == 0
-    tagger = toxicity.learn_tagger(none.select("doc_id", "text", F.lit(1).alias("toxic")))
+    tagger = toxicity.learn_tagger(none, none.select("doc_id", F.lit(1).alias("toxic")))
     assert toxicity.tag_documents(none, tagger).count() == 0
+
+
+def test_odd_markup_does_not_stop_a_page(spark):
+    unclosed = "<b><i><span>x" * 30_000
+    pages = ["<p>a</p><![foo[x]]><p>b</p>", "<![if !ie]><p>a<![endif]>", "<![", f"<p>a{unclosed}<p>b"]
+    assert html_text.main_text(pages[0]) == "a\nb" and html_text.main_text(pages[3]).endswith("\nb")
+    table = spark.createDataFrame([(k, p, "old") for k, p in enumerate(pages)], "page_id long, html string, text string")
+    got = html_text.extract_text(table)
+    assert got.columns == ["page_id", "text"] and got.where("text = 'old'").count() == 0
+
+
+def test_word_ids_with_dotted_capitals(spark):
+    """Made-up words of letters that change when their case is lowered, marks and combining characters."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    draw = random.Random(8)
+    words = ["GEÇTİ.", "TARİHİ,", "İ", "İ!", *("".join(draw.choices(["İ", "I", "ı", "a", "É", "E\u0301", "ß", ".", ",", "!", "\u0307", "'s"], k=draw.randint(1, 6))) for _ in range(600))]
+    texts = [" ".join(draw.choices(words, k=9)) for _ in range(300)]
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    rows = packing.pack_documents(frame(spark, texts), path, length=1 << 20).collect()
+    got = {}
+    for r in sorted(rows, key=lambda r: r.start):
+        got.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert [got[k][:-1] for k in range(len(texts))] == want

@@ -13,6 +13,7 @@ without articles also regions elsewhere; lists of links count only inside the co
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -69,6 +70,8 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [_Open("")]
+        #: Where in ``open`` the elements of each tag are.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.tags = 0
         #: The region around each region, and whether it is an article; the first is the page.
         self.regions: list[tuple[int, bool]] = [(0, False)]
@@ -84,12 +87,19 @@ class _Lines(HTMLParser):
 
     def leave(self, tags, within: frozenset = frozenset()) -> None:
         """Closes the innermost open element of ``tags``, unless one of ``within`` is met first."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in tags:
-                del self.open[k:]
-                return
-            if self.open[k].tag in within:
-                return
+        last = lambda names: max((self.places[t][-1] for t in names if self.places[t]), default=0)
+        at = last(tags)
+        if at and at >= last(within):
+            for element in self.open[at:]:
+                self.places[element.tag].pop()
+            del self.open[at:]
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections of unknown kinds, such as ``<![x[...]]>``, are comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
@@ -117,6 +127,7 @@ class _Lines(HTMLParser):
             article = tag in ARTICLES
             self.regions.append((region, article))
             region = len(self.regions) - 1
+        self.places[tag].append(len(self.open))
         self.open.append(_Open(tag, hidden, mark, region, article, link or tag == "a"))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -202,8 +213,9 @@ def extract_text(pages: DataFrame, html_col: str = "html", into: str = "text") -
     Character references are decoded, white space inside a line becomes one
     space, and lines are joined by one line feed. Null pages, empty pages and
     pages without content give an empty text. An empty table stays empty.
-    ``into`` must not name another column of ``pages``.
+    A column of ``pages`` that is already named ``into`` is replaced.
     """
+    pages = pages.drop(into) if into != html_col else pages
     at = pages.columns.index(html_col)
     kept = [f for f in pages.schema.fields if f.name != html_col]
 

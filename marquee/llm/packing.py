@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,11 @@ JOINED = 2000
 MARKS = b".,;:!?%$#*&()[]\"|"
 
 
+def _ends_in_letter(stem: str) -> bool:
+    """Whether letters alone are left when the tokenizer has lowered their case; ``İ`` leaves a combining dot."""
+    return stem.isalpha() and normalize("NFC", stem.lower())[-1].isalpha()
+
+
 class _WordTokenizer:
     """Ids of whole texts, for a tokenizer that drops white space and ignores the case of A-Z."""
 
@@ -75,7 +81,7 @@ class _WordTokenizer:
         codes, counts = [], []
         for word in words:
             stem = word.rstrip(MARKS)
-            if stem and len(stem) < len(word) and stem.decode().isalpha():
+            if stem and len(stem) < len(word) and _ends_in_letter(stem.decode()):
                 codes += self.parts[stem.lower()], self.parts[word[len(stem):]]
                 counts.append(2)
             else:

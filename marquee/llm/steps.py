@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,17 @@ from marquee.session import checkpoint_dir
 BROADCAST_ROWS = 1_000_000
 
 
-def release(spark: SparkSession) -> None:
+def release(spark: SparkSession, last_too: bool = False) -> None:
     """Lets Spark delete the shuffle files of finished steps.
 
     They stay on the executors' disks until the driver's garbage collector finds
-    that nothing refers to them.
+    that nothing refers to them. Spark's event queue holds the step that ended last
+    for about a second more; ``last_too`` waits for it, which pays after large shuffles.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for turn in range(1 + 2 * last_too):
+        time.sleep(turn and 1)
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from marquee import schemas
 from marquee.functions import derive
 from marquee.operators import digests, history, normalize, schema_profile, sketches
 from marquee.plans import event_history as event_versions_table
-from marquee.plans import incremental, marts, refresh, reports, staging
+from marquee.plans import incremental, itineraries, marts, refresh, reports, staging
 from marquee.session import prepare, size_shuffles, work_dir
 from marquee.sinks import publish
 from marquee.sources import bookmarks, pages, tables
@@ -249,6 +249,11 @@ def attraction_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.attraction_event_counts(staging.stg_event_attractions(_raw(spark, root)))
 
 
+def attraction_itineraries(spark: SparkSession, root: str) -> DataFrame:
+    """Each performer's shows in order, with hours and km between them."""
+    return itineraries.attraction_itineraries(_raw(spark, root))
+
+
 def top_attractions_per_segment(spark: SparkSession, root: str) -> DataFrame:
     """Top five performers per segment by distinct events."""
     raw = _raw(spark, root)

@@ -18,6 +18,7 @@ from marquee import schemas
 from marquee.functions import derive
 from marquee.operators import digests, history, normalize, schema_profile, sketches
 from marquee.plans import event_history as event_versions_table
+from marquee.plans import mart_changes as changes
 from marquee.plans import incremental, itineraries, marts, refresh, reports, staging
 from marquee.session import prepare, size_shuffles, work_dir
 from marquee.sinks import publish
@@ -399,6 +400,12 @@ def pages_to_marts(spark: SparkSession, root: str) -> DataFrame:
                                   tables.read_feed_state(spark, root), _regions(spark, root), work)
 
 
+def mart_changes(spark: SparkSession, root: str, since: dt.datetime = INCREMENTAL_SPLIT) -> DataFrame:
+    """Rows that files landed from an instant on add to and remove from the event mart, as a stored table."""
+    target = work_dir(spark, "mart_changes")
+    return spark.read.parquet(publish.publish_table(changes.mart_changes(_raw(spark, root), _regions(spark, root), since), target))
+
+
 def incremental_refresh_staging(spark: SparkSession, root: str) -> DataFrame:
     """Process raw rows landed from the split on top of tables built before it; row counts."""
     work = work_dir(spark, "incremental")

@@ -26,6 +26,7 @@ from marquee import schemas
 from marquee.functions import derive
 from marquee.operators.relational import broadcast_if_small
 from marquee.plans import marts, refresh, staging
+from marquee.session import materialize
 from marquee.sinks import publish
 
 SIDE_TABLES = {
@@ -99,8 +100,9 @@ def incremental_refresh(spark: SparkSession, current: dict, new_raw: DataFrame,
     cur = {name: _read(spark, current, name) for name in current}
     built = staging.build_staging(new_raw, regions)
 
-    added = {name: _null_safe_anti(built[name] if name != "stg_event_venues"
-                                   else staging.stg_event_venues(new_raw, sort=False), cur[name], "event_id")
+    # What is new is compared once and kept; tables, side tables and marts all build on it.
+    added = {name: materialize(spark, _null_safe_anti(built[name] if name != "stg_event_venues"
+                                                      else staging.stg_event_venues(new_raw, sort=False), cur[name], "event_id"))
              for name in SIMPLE_STAGING}
     merged = {name: cur[name].unionByName(added[name]) for name in SIMPLE_STAGING}
     merged["stg_event_venues"] = merged["stg_event_venues"].orderBy(
@@ -109,8 +111,9 @@ def incremental_refresh(spark: SparkSession, current: dict, new_raw: DataFrame,
     # Performers: new items and classes. New items join all classes; old items
     # of performers that gained classes join the new classes; a performer's
     # first class replaces its class-less rows.
-    new_items = _null_safe_anti(staging.attraction_items(new_raw), cur["attraction_items"], "event_id")
-    new_classes = _null_safe_anti(staging.attraction_classes(new_raw), cur["attraction_classes"], "attraction_id")
+    new_items = materialize(spark, _null_safe_anti(staging.attraction_items(new_raw), cur["attraction_items"], "event_id"))
+    new_classes = materialize(
+        spark, _null_safe_anti(staging.attraction_classes(new_raw), cur["attraction_classes"], "attraction_id"))
     all_classes = cur["attraction_classes"].unionByName(new_classes)
     gained = new_classes.select("attraction_id").distinct()
     first_time = gained.join(cur["attraction_classes"].select("attraction_id").distinct(), "attraction_id",
@@ -118,7 +121,8 @@ def incremental_refresh(spark: SparkSession, current: dict, new_raw: DataFrame,
     rows_new_items = staging.join_attraction_classes(new_items, all_classes)
     rows_old_items = staging.join_attraction_classes(
         cur["attraction_items"].join(gained, "attraction_id", "left_semi"), new_classes)
-    attr_rows = staging.to_schema(rows_new_items.unionByName(rows_old_items), schemas.STG_EVENT_ATTRACTIONS)
+    attr_rows = materialize(
+        spark, staging.to_schema(rows_new_items.unionByName(rows_old_items), schemas.STG_EVENT_ATTRACTIONS))
     replaced = cur["stg_event_attractions"].join(first_time, "attraction_id", "left_semi")
     kept_attr = cur["stg_event_attractions"].join(first_time, "attraction_id", "left_anti")
     merged["stg_event_attractions"] = kept_attr.unionByName(_null_safe_anti(attr_rows, kept_attr, "event_id"))

@@ -29,6 +29,7 @@ PREFIXES = (3, 4, 5, 6, 7, 8, 10)
 SLOT_BITS = 20
 #: A chain ends with a sentence or a line, or after so many words.
 CHAIN_WORDS = 64
+TRAINING_SLICE = 1 << 19
 STEPS, RATE, DECAY = 80, 0.3, 1e-4
 
 
@@ -64,6 +65,16 @@ def _read(column: pa.Array, hasher: WordHasher) -> Tokens:
     return Tokens(slots, np.append(chain, len(words)), start, end, rows)
 
 
+def _read_slices(table: pa.Table) -> Tokens:
+    """The tokens of many texts, read slice by slice: the driver holds their features, not what finding them takes."""
+    hasher = WordHasher()
+    parts = [_read(batch["text"], hasher) for batch in sliced(table.to_batches(), "text", limit=TRAINING_SLICE)]
+    sizes = np.cumsum([0, *(p.slots.shape[1] for p in parts)])
+    joined = lambda lists: np.concatenate([*(x[:-1] + at for x, at in zip(lists, sizes[:-1], strict=True)), sizes[-1:]])
+    place = lambda k: np.concatenate([p[k] for p in parts])
+    return Tokens(np.concatenate([p.slots for p in parts], axis=1), joined([p.chain for p in parts]), place(2), place(3), joined([p.rows for p in parts]))
+
+
 def _passes(emission: np.ndarray, chain: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log odds of toxic against ordinary from the tokens up to each one, and from those after it."""
     e = np.exp(change)
@@ -96,11 +107,12 @@ def _emission(slots: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray
 def _marks(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     """Which tokens of toxic documents are toxic: those with a feature that these
     documents share by more than chance, then those that explain most of the documents left."""
-    doc = np.repeat(np.arange(len(toxic)), np.diff(tokens.rows))
-    pairs = np.zeros(0, np.int64)
+    kind = np.uint32 if len(toxic) < 1 << 32 - SLOT_BITS else np.int64
+    doc = np.repeat(np.arange(len(toxic), dtype=kind), np.diff(tokens.rows))
+    pairs = np.zeros(0, kind)
     for row in tokens.slots:
-        pairs = np.union1d(pairs, doc << SLOT_BITS | row)
-    doc_of, slot = pairs >> SLOT_BITS, pairs & ((1 << SLOT_BITS) - 1)
+        pairs = np.union1d(pairs, doc << kind(SLOT_BITS) | row.astype(kind))
+    doc_of, slot = pairs >> kind(SLOT_BITS), pairs & kind((1 << SLOT_BITS) - 1)
     clean = np.bincount(slot[~toxic[doc_of]], minlength=1 << SLOT_BITS)
     clean[0] = len(pairs)
     doc_of, slot = doc_of[toxic[doc_of]], slot[toxic[doc_of]]
@@ -178,7 +190,7 @@ def learn_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     toxic = sample["label"].to_numpy().astype(bool)
     if not toxic.any():
         return Tagger(np.zeros(1 << SLOT_BITS, np.float32), -9.0, np.zeros((2, 2)), (1.0, 0.0))
-    tokens = _read(sample["text"].combine_chunks(), WordHasher())
+    tokens = _read_slices(sample)
     tagger = _fit(tokens, toxic)
     _, evidence = _tag(tokens, tagger)
     scale = np.array([1.0, 0.0])

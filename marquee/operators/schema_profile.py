@@ -76,6 +76,10 @@ def schema_profile(pages: DataFrame) -> DataFrame:
     mixed tells whether there are several besides null, and records counts the
     records that hold the path.
     """
+    # A few files of many large pages would leave most tasks without work.
+    tasks = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < tasks:
+        pages = pages.repartition(tasks)
     records, steps = feed_records(pages), STEPS
     while True:
         found = materialize(pages.sparkSession, _path_counts(records, steps))

@@ -19,7 +19,7 @@ from marquee.functions import derive
 from marquee.operators import digests, history, normalize, schema_profile, sketches
 from marquee.plans import event_history as event_versions_table
 from marquee.plans import mart_changes as changes
-from marquee.plans import incremental, itineraries, marts, refresh, reports, staging
+from marquee.plans import incremental, itineraries, marts, refresh, reports, shows, staging
 from marquee.session import prepare, size_shuffles, work_dir
 from marquee.sinks import publish
 from marquee.sources import bookmarks, pages, tables
@@ -255,6 +255,11 @@ def attraction_itineraries(spark: SparkSession, root: str) -> DataFrame:
     return itineraries.attraction_itineraries(_raw(spark, root))
 
 
+def same_shows(spark: SparkSession, root: str) -> DataFrame:
+    """Events that list one show under several ids, each with its show."""
+    return shows.same_shows(_raw(spark, root))
+
+
 def top_attractions_per_segment(spark: SparkSession, root: str) -> DataFrame:
     """Top five performers per segment by distinct events."""
     raw = _raw(spark, root)

@@ -19,7 +19,7 @@ from marquee.functions import derive
 from marquee.operators import digests, history, normalize, schema_profile, sketches
 from marquee.plans import event_history as event_versions_table
 from marquee.plans import mart_changes as changes
-from marquee.plans import incremental, itineraries, marts, refresh, reports, shows, staging
+from marquee.plans import compaction, incremental, itineraries, marts, refresh, reports, shows, staging
 from marquee.session import prepare, size_shuffles, work_dir
 from marquee.sinks import publish
 from marquee.sources import bookmarks, pages, tables
@@ -73,6 +73,11 @@ def event_history(spark: SparkSession, root: str) -> DataFrame:
     return event_versions_table.read_history(spark, work)
 
 
+def compact_raw_table(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the raw table with only the listings that changed; these, and the raw rows each stands for."""
+    return compaction.compact_raw_table(_raw(spark, root), work_dir(spark, "compact_raw_table"))
+
+
 def status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every switch of an event's status between consecutive landed versions."""
     return history.status_changes(_raw(spark, root))

@@ -7,6 +7,7 @@ import random
 
 import pytest
 from oracle_compare import assert_same, duck
+from pyspark.sql import functions as F
 
 from marquee.operators.graph import connected_components
 from marquee.plans import shows
@@ -19,6 +20,16 @@ def test_same_shows_match_sql(spark, data_dir, folder):
     assert_same(shows.same_shows(tables.read_landed_events(spark, root)), duck(root), shows.SAME_SHOWS_SQL)
 
 
+def test_second_listings_join_their_show(spark, small):
+    """Every event gets a second, made-up id."""
+    con = duck(small)
+    con.execute(f"CREATE OR REPLACE VIEW landed_events AS SELECT * REPLACE (unnest([id, id || '-b']) AS id) FROM read_parquet('{small}/landed_events.parquet')")
+    raw = tables.read_landed_events(spark, small).withColumn("id", F.explode(F.array("id", F.concat("id", F.lit("-b")))))
+    got = shows.same_shows(raw)
+    assert_same(got, con, shows.SAME_SHOWS_SQL)
+    assert got.where("listings > 1").count() > 0
+
+
 def test_groups_equal_a_walk(spark):
     draw = random.Random(4)
     names = draw.sample(range(1000), 300)

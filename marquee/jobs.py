@@ -19,7 +19,7 @@ from marquee.functions import derive
 from marquee.operators import digests, history, normalize, schema_profile, sketches
 from marquee.plans import event_history as event_versions_table
 from marquee.plans import mart_changes as changes
-from marquee.plans import compaction, incremental, itineraries, marts, refresh, reports, shows, staging
+from marquee.plans import compaction, incremental, itineraries, marts, refresh, reports, shows, staging, table_profile
 from marquee.session import prepare, size_shuffles, work_dir
 from marquee.sinks import publish
 from marquee.sources import bookmarks, pages, tables
@@ -403,6 +403,14 @@ def refresh_all_tables(spark: SparkSession, root: str) -> DataFrame:
     return refresh.table_counts(spark, written)
 
 
+def publish_named_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild all tables, make them readable under their names, and profile every column."""
+    work = work_dir(spark, "tables")
+    refresh.refresh_all_tables(spark, _raw(spark, root), _regions(spark, root), work)
+    publish.register_current_views(spark, work, schemas.TABLE_SCHEMAS)
+    return table_profile.profile_tables(spark, schemas.TABLE_SCHEMAS)
+
+
 def pages_to_marts(spark: SparkSession, root: str) -> DataFrame:
     """Land the stored events pages, rebuild staging and marts; row counts."""
     work = work_dir(spark, "pages_to_marts")

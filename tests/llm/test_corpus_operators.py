@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -171,6 +172,16 @@ def test_toxic_words_are_learnt_and_found(spark):
     assert rows[180][1][span.start:span.end] == "grumblefoot" and got[240].score < 0.5 and got[241].spans == []
 
 
+def test_learning_takes_little_memory_outside_tasks(spark):
+    rows = [(i, " ".join(words(i, 60) + ["grumblefoot"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(90)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    tracemalloc.start()
+    tagger = toxicity.learn_tagger(known, known)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert tagger.weights.any() and peak < 6 * tagger.weights.nbytes
+
+
 def test_main_text_of_pages():
     page = ("<html><head><title>no</title></head><body><header>Site</header><nav><a>Menu</a></nav><div class='cookie-notice'>Accept</div>"
             "<article><h1>Title &amp; more</h1><p>A long first paragraph of the\n article, with <b>bold</b> text.<p>Short.</article>"

@@ -23,11 +23,11 @@ import json
 import sys
 from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
 from marquee.functions import derive
@@ -119,9 +119,10 @@ def canonical_items_digest(body: str | None, feed: str | None) -> str | None:
     return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 
 
-@pandas_udf(StringType())
-def _page_digest_udf(body: pd.Series, feed: pd.Series) -> pd.Series:
-    return pd.Series([canonical_items_digest(b, f) for b, f in zip(body, feed)], dtype=object)
+@arrow_udf(StringType())
+def _page_digest_udf(body: pa.Array, feed: pa.Array) -> pa.Array:
+    # One page at a time becomes Python text; the others stay in their batch.
+    return pa.array([canonical_items_digest(b.as_py(), f.as_py()) for b, f in zip(body, feed)], pa.string())
 
 
 def page_content_digest(body="body", feed="feed") -> Column:

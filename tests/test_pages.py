@@ -7,7 +7,9 @@ import json
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import digests
 from marquee.sources import pages, tables
@@ -87,6 +89,15 @@ def test_duplicate_pages_content_rules(spark):
     assert got == {1: (1, False), 2: (1, True), 3: (3, False), 4: (4, False)}
 
 
+def test_large_pages_reach_python_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(body: pa.Array) -> pa.Array:
+        return pa.array([body.nbytes] * len(body))
+
+    large = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("body"))
+    assert large.select(batch_bytes("body").alias("n")).agg(F.max("n")).first()[0] < 8 << 20
+
+
 def test_page_chains_follow_cursors(spark):
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 

@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from marquee.operators import schema_profile as schema_profiles
 from marquee.operators.schema_profile import schema_profile
 from marquee.sources import tables
 from marquee.sources.pages import classify_responses
@@ -64,3 +65,12 @@ def test_odd_records(spark):
     got = _check(pages)
     assert got["events", "a"][:3] == (["array", "object"], True, 4)
     assert schema_profile(pages.limit(0)).count() == 0
+
+
+def test_large_tables_are_dealt_out_over_more_tasks(spark, data_dir, monkeypatch):
+    pages = tables.read_feed_pages(spark, os.path.join(data_dir, "sf0.001"))
+    dealt = []
+    repartition = type(pages).repartition
+    monkeypatch.setattr(type(pages), "repartition", lambda self, n, *by: dealt.append(n) or repartition(self, n, *by))
+    monkeypatch.setattr(schema_profiles, "TASK_BYTES", schema_profiles.input_bytes(spark, pages.inputFiles()) // 9)
+    assert schema_profile(pages).count() > 50 and dealt[0] >= 9 > spark.sparkContext.defaultParallelism

@@ -75,7 +75,9 @@ def event_history(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_raw_table(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the raw table with only the listings that changed; these, and the raw rows each stands for."""
-    return compaction.compact_raw_table(_raw(spark, root), work_dir(spark, "compact_raw_table"))
+    raw = _raw(spark, root)
+    size_shuffles(spark, tables.table_path(root, "landed_events"), compaction.TASK_BYTES)
+    return compaction.compact_raw_table(raw, work_dir(spark, "compact_raw_table"))
 
 
 def status_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import history
-from marquee.session import checkpoint_dir
+from marquee.session import materialize
 from marquee.sinks import publish
 
 LANDING = ["year", "month", "day", "hour", "landed_file"]
+#: Stored bytes of the raw table per task, few enough for a task to sort its whole rows in memory.
+TASK_BYTES = 16 << 20
 
 
 def _content(raw: DataFrame) -> Column:
@@ -22,25 +24,53 @@ def _content(raw: DataFrame) -> Column:
     return F.sha2(F.to_json(F.struct(*named), {"ignoreNullFields": "false"}), 256)
 
 
+def _kept_with_landing(raw: DataFrame) -> DataFrame:
+    """The kept listings as (id, raw_rows) with their landing columns.
+
+    Listings are dealt out once by event and month of landing; within a month they are
+    compared and counted in place, and only one short row per month is exchanged between months.
+    """
+    month = (F.col("year") * 100 + F.col("month")).alias("period")
+    content = F.unhex(_content(raw)).alias("content")
+    listings = raw.select("id", *LANDING, month, content).repartition("id", "period").groupBy("id", "period", "landed_file").agg(
+        *(F.first(c).alias(c) for c in [*LANDING[:-1], "content"]), F.count("*").alias("copies"))
+    inside = Window.partitionBy("id", "period").orderBy(*LANDING)
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    compared = listings.select("*", F.lag("content").over(inside).alias("previous"), F.sum("copies").over(earlier(inside)).alias("month_before"))
+    event = Window.partitionBy("id")
+    months = listings.groupBy("id", "period").agg(F.max_by("content", F.struct(*LANDING)).alias("last"), F.sum("copies").alias("n")).select(
+        "id", "period", F.lag("last").over(event.orderBy("period")).alias("last_before"),
+        F.sum("n").over(earlier(event.orderBy("period"))).alias("months_before"), F.sum("n").over(event).alias("all"))
+    # The first listing of a month has none before it there, so it is compared with the last one of the month before.
+    changed = ~F.col("content").eqNullSafe(F.coalesce("previous", "last_before"))
+    kept = materialize(raw.sparkSession, compared.join(months, ["id", "period"]).where(changed).select(
+        "id", "period", *LANDING, "all", (F.coalesce("months_before", F.lit(0)) + F.coalesce("month_before", F.lit(0))).alias("before")))
+    ended = history.lag_by_key(kept, "id", LANDING, ["before"], F.col("period"), prefix="next_", following=True)
+    return ended.select("id", *LANDING, (F.coalesce("next_before", "all") - F.col("before")).alias("raw_rows"))
+
+
 def kept_listings(raw: DataFrame) -> DataFrame:
     """(id, landed_file, raw_rows): the listings that differ from the same event's one
     before, and the raw rows each stands for: its own and those of unchanged ones after it.
 
-    Listings are compared and counted day by day, so an event with a large share
-    of all listings is spread over many tasks.
+    An event with a large share of all listings is spread over many tasks, month by month.
     """
-    day = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
-    listings = raw.select("id", *LANDING, _content(raw).alias("content")).groupBy("id", "landed_file").agg(
-        *(F.first(c).alias(c) for c in [*LANDING[:-1], "content"]), F.count("*").alias("copies"))
-    compared = history.lag_by_key(listings, "id", LANDING, ["content"], day).withColumn("date", day)
-    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    days = compared.groupBy("id", "date").agg(F.sum("copies").alias("n")).select(
-        "id", "date", F.sum("n").over(earlier("id").orderBy("date")).alias("days_before"), F.sum("n").over(Window.partitionBy("id")).alias("all"))
-    counted = compared.withColumn("day_before", F.sum("copies").over(earlier("id", "date").orderBy(*LANDING))).join(days, ["id", "date"])
-    kept = counted.where(~F.col("content").eqNullSafe(F.col("prev_content"))).select(
-        "id", *LANDING, "all", (F.coalesce("days_before", F.lit(0)) + F.coalesce("day_before", F.lit(0))).alias("before"))
-    ended = history.lag_by_key(kept, "id", LANDING, ["before"], day, prefix="next_", following=True)
-    return ended.select("id", "landed_file", (F.coalesce("next_before", "all") - F.col("before")).alias("raw_rows"))
+    return _kept_with_landing(raw).select("id", "landed_file", "raw_rows")
+
+
+def rows_of(kept: DataFrame, raw: DataFrame) -> DataFrame:
+    """One whole raw row per kept listing, in landing order.
+
+    Whole rows are exchanged once: each kept listing joins them as a row without
+    content, and both are dealt out in landing order, where they meet.
+    """
+    place = [*LANDING, "id"]
+    listed = [c for c in raw.columns if c not in place]
+    rows = raw.select(*place, F.struct(*listed).alias("listing"))
+    marks = kept.select(*place, F.lit(None).cast(rows.schema["listing"].dataType).alias("listing"))
+    met = rows.unionByName(marks).repartitionByRange(*place).groupBy(*place).agg(
+        F.first("listing", ignorenulls=True).alias("listing"), F.bool_or(F.col("listing").isNull()).alias("kept"))
+    return met.where("kept").select(*(c if c in place else F.col("listing")[c].alias(c) for c in raw.columns))
 
 
 def compact_raw_table(raw: DataFrame, root: str) -> DataFrame:
@@ -50,10 +80,8 @@ def compact_raw_table(raw: DataFrame, root: str) -> DataFrame:
     Readers see the version before until both tables are complete.
     """
     spark = raw.sparkSession
-    checkpoint_dir(spark)
-    kept = kept_listings(raw).checkpoint()
-    rows = raw.join(kept.select("id", "landed_file"), ["id", "landed_file"], "left_semi").dropDuplicates(["id", "landed_file"])
-    publish.publish_tables(spark, root, {"landed_events": rows.select(*raw.columns).repartitionByRange(*LANDING, "id"), "kept_listings": kept})
+    kept = materialize(spark, _kept_with_landing(raw))
+    publish.publish_tables(spark, root, {"landed_events": rows_of(kept, raw), "kept_listings": kept.select("id", "landed_file", "raw_rows")})
     return publish.read_committed(spark, root, "kept_listings")
 
 

@@ -26,3 +26,12 @@ def test_compacted_table(spark, data_dir, scratch, folder):
     for report in (history.status_changes, history.price_changes):
         assert multiset(report(compact).collect()) == multiset(report(raw).collect())
     assert compaction.kept_listings(compact).where("raw_rows = 1").count() == compact.count()
+
+
+def test_whole_rows_are_exchanged_once(spark, small):
+    raw = tables.read_landed_events(spark, small)
+    kept = compaction.kept_listings(raw).join(raw.select("id", *compaction.LANDING).distinct(), ["id", "landed_file"])
+    rows = compaction.rows_of(kept.checkpoint(), raw)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning") == 1 and "Join" not in plan
+    assert rows.count() == kept.count() and rows.columns == raw.columns

@@ -7,6 +7,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -126,6 +127,25 @@ def test_rows_without_id_hide_no_passage(spark):
     assert {r.doc_id: r.text for r in passages.cut_passages(table, found).collect()} == {None: text, 1: text, 2: ""}
 
 
+def test_passages_of_long_texts_take_little_memory():
+    shared = words(50, 1000)
+    texts = [" ".join(words(51 + k % 7, 20 * (k % 7)) + shared) for k in range(1000)]
+    ties = [[{"at": 20 * (k % 7) + n, "first_at": n} for n in range(0, 990, 30 + k % 5)] for k in range(1000)]
+    ids = pa.array(range(1000))
+    docs = pa.record_batch({"id": ids, "text": pa.array(texts)})
+    pairs = pa.record_batch({"a": ids, "b": pa.array([0] * 1000), "ties": pa.array(ties), "text_a": pa.array(texts), "text_b": pa.array(texts[:1] * 1000)})
+    tracemalloc.start()
+    seeded = {i for batch in passages._seeds([docs]) for i in batch["id"].unique().to_pylist()}
+    _, seeding = tracemalloc.get_traced_memory()
+    tracemalloc.reset_peak()
+    found = [r for batch in passages._passages([pairs], 50, 0.75) for r in batch.to_pylist()]
+    _, aligning = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert seeded == set(range(1000)) and [(r["id"], r["words"], r["first_start"]) for r in found] == [(k, 1000, 0) for k in range(1000)]
+    assert all(texts[r["id"]][r["start"]:r["end"]] == texts[0] for r in found)
+    assert max(seeding, aligning) < 10 * docs.nbytes
+
+
 def test_bpe_agrees_with_tiktoken_and_decodes(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

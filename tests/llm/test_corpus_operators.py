@@ -146,6 +146,18 @@ def test_passages_of_long_texts_take_little_memory():
     assert max(seeding, aligning) < 10 * docs.nbytes
 
 
+def test_chains_too_short_for_a_passage_are_told_as_by_extending_them():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1000, 400)
+    a, b = (np.where(rng.random(400) < 0.12, rng.integers(1000, 9000, 400), base) for _ in "ab")
+    chains = [np.array([[k, k], [k + 9, k + 9]]) for k in range(0, 390, 3)] + [np.array([[k, 399 - k]]) for k in range(400)]
+    reach = [chain[-1][0] - chain[0][0] + max(passages._extend(a[:i][::-1], b[:j][::-1]) for i, j in chain)
+             + max(passages._extend(a[i:], b[j:]) for i, j in chain) for chain in chains]
+    enough = passages._long_enough(a, b, chains, np.tile([0, 0, 400, 400], (len(chains), 1)), 50)
+    assert 0 < sum(enough) < len(chains) and all(enough[np.array(reach) >= 50])
+    assert sum(enough) - sum(np.array(reach) >= 50) < 20
+
+
 def test_bpe_agrees_with_tiktoken_and_decodes(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
